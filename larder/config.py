@@ -91,7 +91,8 @@ class ModelConfig:
     trailing_rows: int = 7
     forest_trees: int = 100
     forest_depth: int = 10
-    forest_bins: int = 256
+    forest_bins: int = 32
+    forest_memory_mb: int = 1024
     seed: int = 42
     features: tuple[str, ...] = field(default=DEMAND_FEATURES)
 

@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from larder import config
 from larder.functions import coverage_ratio, month_end, month_start, risk_note, risk_tier
+from larder.functions import sql_text as _q
 from larder.operators.common import collect_bounded
+from larder.operators.contracts import CONTRACT_STAGE_CTE
+from larder.operators.loading import STORED_MEALS_CTE
+from larder.operators.meals import MEAL_STAGE_CTE
 
 BALANCE_KEY = ("school_id", "category_id", "log_date")
 MONEY = "decimal(38,2)"
@@ -109,3 +114,42 @@ def grade_risk(balance: DataFrame) -> DataFrame:
         coverage_ratio("estimated_stock", "demand_cost").alias("demand_ratio"),
         level.alias("stockout_risk_level"),
     ).withColumn("note", risk_note("stockout_risk_level"))
+
+
+# Reference SQL (DuckDB) restating the balance and the grading; tests compare with it.
+BALANCE_CTE = f"""{MEAL_STAGE_CTE},{STORED_MEALS_CTE},{CONTRACT_STAGE_CTE},
+supply AS (
+  SELECT school_id, category_id, date_trunc('month', delivery_start)::DATE AS m, sum(contract_amount) AS supply_cost
+  FROM stored_contracts GROUP BY ALL),
+heads AS (
+  SELECT school_id, date_trunc('month', meal_date)::DATE AS m, sum(actual_meal_cnt) AS cnt
+  FROM stored_meals GROUP BY ALL),
+demand AS (
+  SELECT h.school_id, c.category_id, h.m, h.cnt, h.cnt * c.cost_per_person AS demand_cost
+  FROM heads h, food_categories c WHERE c.cost_per_person > 0),
+aligned AS (
+  SELECT coalesce(s.school_id, d.school_id) AS school_id, coalesce(s.category_id, d.category_id) AS category_id,
+         coalesce(s.m, d.m) AS m, coalesce(s.supply_cost, 0) AS supply_cost, d.cnt AS actual_meal_cnt,
+         coalesce(d.demand_cost, 0) AS demand_cost
+  FROM supply s FULL JOIN demand d ON s.school_id = d.school_id AND s.category_id = d.category_id AND s.m = d.m),
+running AS (
+  SELECT *, sum(supply_cost) OVER w AS cum_supply, sum(demand_cost) OVER w AS cum_demand
+  FROM aligned WINDOW w AS (PARTITION BY school_id, category_id ORDER BY m
+                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+balance AS (
+  SELECT school_id, category_id, last_day(m) AS log_date, supply_cost::DECIMAL(38,2) AS supply_cost,
+         actual_meal_cnt::BIGINT AS actual_meal_cnt, demand_cost::DECIMAL(38,2) AS demand_cost,
+         cum_supply::DECIMAL(38,2) AS cum_supply, cum_demand::DECIMAL(38,2) AS cum_demand,
+         (cum_supply - cum_demand)::DECIMAL(38,2) AS stock_diff,
+         greatest(cum_supply - cum_demand, 0)::DECIMAL(38,2) AS estimated_stock
+  FROM running),
+risk AS (
+  SELECT *, CASE WHEN demand_cost > 0 THEN estimated_stock::DOUBLE / demand_cost::DOUBLE
+                 ELSE 'Infinity'::DOUBLE END AS demand_ratio,
+         CASE WHEN estimated_stock < 0.8 * demand_cost THEN 2 WHEN estimated_stock < 1.2 * demand_cost THEN 1
+              ELSE 0 END AS stockout_risk_level
+  FROM balance),
+graded AS (SELECT *, {_q.labels('stockout_risk_level', config.RISK_NOTES)} AS note FROM risk)"""
+
+MONTHLY_BALANCE_SQL = f"WITH {BALANCE_CTE} SELECT * FROM balance"
+STOCKOUT_RISK_SQL = f"WITH {BALANCE_CTE} SELECT * FROM graded"

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
+from larder.functions import sql_text as _q
 from larder.operators.common import first_by_order, require_columns, require_rows
 
 CONTRACT_FEED_COLUMNS = ("src_file", "line_no", "school_name", "supplier_name", "contract_date",
@@ -143,3 +144,73 @@ def contract_cleaning_audit(feed: DataFrame, schools: DataFrame, categories: Dat
     kept = stack_counts(keys, {"same_store_key": -F.count(F.lit(1)), "kept": F.count(F.lit(1))})
     out = reason_counts([stages, per_reason, kept], CONTRACT_AUDIT_REASONS + ("read",))
     return out.filter((F.col("reason") != "unknown_category") | (F.col("rows") != 0))
+
+
+# Reference SQL (DuckDB) restating the cleaning rules; tests compare with it.
+_KEY = ", ".join(CONTRACT_KEY)
+
+CONTRACT_STAGE_CTE = f"""
+contract_parsed AS (
+  SELECT src_file, line_no,
+         {_q.trim('school_name')} AS school_name,
+         {_q.trim('supplier_name')} AS supplier_name,
+         {_q.flexible_date('contract_date')} AS contract_date,
+         {_q.flexible_date('delivery_start')} AS delivery_start,
+         {_q.flexible_date('delivery_end')} AS delivery_end,
+         {_q.decimal_amount('contract_amount')} AS contract_amount,
+         raw_contract_name, school_region, supplier_region,
+         school_name IS NULL AS _no_school
+  FROM contract_feed),
+contract_staged AS (
+  SELECT *, CASE WHEN _no_school OR contract_date IS NULL OR delivery_start IS NULL OR delivery_end IS NULL
+                 THEN 'missing_field'
+                 WHEN contract_amount IS NULL OR contract_amount <= 0 THEN 'bad_amount' ELSE 'valid' END AS stage,
+            {_q.classify('raw_contract_name')} AS category
+  FROM contract_parsed),
+clean_contracts AS (
+  SELECT {_KEY}, category, src_file, line_no FROM contract_staged WHERE stage = 'valid'
+  QUALIFY row_number() OVER (PARTITION BY {_KEY} ORDER BY src_file, line_no) = 1),
+resolved_contracts AS (
+  SELECT c.*, s.school_id, k.category_id,
+         CASE WHEN s.school_id IS NULL THEN 'unknown_school' WHEN c.supplier_name IS NULL THEN 'no_supplier'
+              WHEN k.category_id IS NULL THEN 'unknown_category' END AS reason
+  FROM clean_contracts c LEFT JOIN schools s ON s.school_name = c.school_name
+       LEFT JOIN food_categories k ON k.category_name = c.category),
+stored_contracts AS (
+  SELECT school_id, supplier_name, category_id, contract_date, delivery_start, delivery_end, contract_amount,
+         substring(raw_contract_name, 1, 255) AS raw_contract_name, src_file, line_no
+  FROM resolved_contracts WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY school_id, supplier_name, category_id, contract_date, delivery_start,
+                                          delivery_end, contract_amount ORDER BY src_file, line_no) = 1)"""
+
+CONTRACT_FEED_CLEAN_SQL = f"WITH {CONTRACT_STAGE_CTE} SELECT * FROM clean_contracts"
+
+CONTRACT_CATEGORIES_SQL = f"""
+SELECT raw_contract_name, {_q.classify('raw_contract_name')} AS category, count(*) AS rows
+FROM contract_feed GROUP BY raw_contract_name"""
+
+NEW_SUPPLIER_NAMES_SQL = f"""WITH {CONTRACT_STAGE_CTE}
+SELECT supplier_name, count(*) AS contract_rows FROM clean_contracts
+WHERE supplier_name IS NOT NULL AND supplier_name NOT IN (SELECT supplier_name FROM supplier_master)
+GROUP BY supplier_name"""
+
+CONTRACT_KEY_COLLISIONS_SQL = f"""WITH {CONTRACT_STAGE_CTE}
+SELECT school_id, supplier_name, category_id, contract_date, delivery_start, delivery_end, contract_amount,
+       count(*) AS clean_rows, count(DISTINCT raw_contract_name) AS names,
+       substring(arg_min({{'n': raw_contract_name}}, (src_file, line_no)).n, 1, 255) AS kept_name
+FROM resolved_contracts WHERE reason IS NULL
+GROUP BY ALL HAVING count(*) >= 2"""
+
+CONTRACT_CLEANING_AUDIT_SQL = f"""WITH {CONTRACT_STAGE_CTE},
+counts AS (
+  SELECT 'read' AS reason, (SELECT count(*) FROM contract_feed) AS rows
+  UNION ALL SELECT 'missing_field', (SELECT count(*) FROM contract_staged WHERE stage = 'missing_field')
+  UNION ALL SELECT 'bad_amount', (SELECT count(*) FROM contract_staged WHERE stage = 'bad_amount')
+  UNION ALL SELECT 'duplicate', (SELECT count(*) FROM contract_staged WHERE stage = 'valid')
+                                - (SELECT count(*) FROM clean_contracts)
+  UNION ALL SELECT 'unknown_school', (SELECT count(*) FROM resolved_contracts WHERE reason = 'unknown_school')
+  UNION ALL SELECT 'no_supplier', (SELECT count(*) FROM resolved_contracts WHERE reason = 'no_supplier')
+  UNION ALL SELECT 'same_store_key', (SELECT count(*) FROM resolved_contracts WHERE reason IS NULL)
+                                     - (SELECT count(*) FROM stored_contracts)
+  UNION ALL SELECT 'kept', (SELECT count(*) FROM stored_contracts))
+SELECT reason, rows::BIGINT AS rows FROM counts"""

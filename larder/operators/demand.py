@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from larder.config import ModelConfig
 from larder.functions import day_of_week, strip_text
+from larder.functions import sql_text as _q
 from larder.operators.common import require_rows
+from larder.operators.meals import MEAL_STAGE_CTE
 
 SERIES = ("school_id", "ingredient_id")
 
@@ -113,3 +115,55 @@ def manual_date_split(features: DataFrame, train_end: dt.date, test_start: dt.da
     key = [*SERIES, "base_date"]
     return (train.select(*key, F.lit("train").alias("split"))
                  .unionByName(test.select(*key, F.lit("test").alias("split"))))
+
+
+# Reference SQL (DuckDB) for demand, features and splits; tests compare with it.
+DEMAND_CTE = f"""{MEAL_STAGE_CTE},
+recipes AS (SELECT {_q.trim('menu_type')} AS menu_type, ingredient_id, qty_per_meal FROM menu_recipe
+            WHERE qty_per_meal > 0),
+daily AS (
+  SELECT m.school_name, m.meal_date, r.ingredient_id, max(m.actual_meal_cnt) AS actual_meal_cnt,
+         sum(m.actual_meal_cnt * r.qty_per_meal) AS demand
+  FROM clean_meals m JOIN recipes r ON r.menu_type = m.menu_type GROUP BY ALL),
+demand AS (
+  SELECT s.school_id, d.ingredient_id, d.meal_date AS base_date, d.actual_meal_cnt, s.student_cnt,
+         d.demand::DOUBLE AS estimated_demand, month(d.meal_date) AS month, isodow(d.meal_date) - 1 AS day_of_week
+  FROM daily d JOIN schools s ON s.school_name = d.school_name),
+lagged AS (
+  SELECT *, lag(estimated_demand, 1) OVER w AS lag_1, lag(estimated_demand, 3) OVER w AS lag_3,
+         avg(estimated_demand) OVER (w ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS rolling_7_mean,
+         CASE WHEN day_of_week >= 5 THEN 1 ELSE 0 END AS is_weekend
+  FROM demand WINDOW w AS (PARTITION BY school_id, ingredient_id ORDER BY base_date)),
+features AS (SELECT * FROM lagged WHERE lag_1 IS NOT NULL AND lag_3 IS NOT NULL),
+dates AS (SELECT base_date, row_number() OVER (ORDER BY base_date) - 1 AS i, count(*) OVER () AS n
+          FROM (SELECT DISTINCT base_date FROM features)),
+cut AS (SELECT greatest(0, least(floor(n * 0.8)::BIGINT - 1, n - 2)) AS i, n FROM dates LIMIT 1),
+split AS (SELECT c.n, (SELECT base_date FROM dates WHERE dates.i = c.i) AS train_end,
+                 (SELECT base_date FROM dates WHERE dates.i = c.i + 1) AS test_start FROM cut c)"""
+
+INGREDIENT_DEMAND_SQL = f"WITH {DEMAND_CTE} SELECT * FROM demand"
+
+MEALS_WITHOUT_RECIPE_SQL = f"""WITH {DEMAND_CTE}
+SELECT menu_type, count(*) AS meal_rows FROM clean_meals
+WHERE menu_type NOT IN (SELECT menu_type FROM recipes) GROUP BY menu_type"""
+
+DEMAND_FEATURES_SQL = f"WITH {DEMAND_CTE} SELECT * FROM features"
+
+TRAIN_TEST_SPLIT_DATES_SQL = f"""WITH {DEMAND_CTE}
+SELECT s.n AS n_dates, s.train_end, s.test_start,
+       (SELECT count(*) FROM features WHERE base_date <= s.train_end) AS train_rows,
+       (SELECT count(*) FROM features WHERE base_date >= s.test_start) AS test_rows
+FROM split s"""
+
+MANUAL_DATE_SPLIT_SQL = f"""WITH {DEMAND_CTE}
+SELECT school_id, ingredient_id, base_date, 'train' AS split FROM features WHERE base_date <= DATE '2024-10-31'
+UNION ALL
+SELECT school_id, ingredient_id, base_date, 'test' AS split FROM features WHERE base_date >= DATE '2024-11-01'"""
+
+LAG_BASELINE_METRICS_SQL = f"""WITH {DEMAND_CTE},
+scored AS (SELECT estimated_demand AS y, greatest(lag_1, 0) AS p FROM features, split WHERE base_date >= test_start),
+agg AS (SELECT avg(abs(y - p)) AS mae, sqrt(avg((y - p) * (y - p))) AS rmse, sum((y - p) * (y - p)) AS sse,
+               sum((y - (SELECT avg(y) FROM scored)) * (y - (SELECT avg(y) FROM scored))) AS sst,
+               min(y) AS lo, max(y) AS hi FROM scored)
+SELECT mae, rmse, CASE WHEN lo = hi THEN (CASE WHEN sse = 0 THEN 1.0 ELSE 0.0 END) ELSE 1 - sse / sst END AS r2
+FROM agg"""

@@ -193,3 +193,12 @@ def load_contracts(store: TableStore, clean_contracts: DataFrame, schools: DataF
                      schemas.CONTRACTS, load_time)
     rejects = contract_rejects(clean_contracts, schools, categories, suppliers_now)
     return store.read("contracts", schemas.CONTRACTS), rejects, suppliers_now
+
+
+# Reference SQL (DuckDB): meals as a load into an empty table stores them
+# (without the generated id and load time).
+STORED_MEALS_CTE = """
+stored_meals AS (
+  SELECT s.school_id, m.meal_date, m.actual_meal_cnt, m.menu_type,
+         round(m.waste_rate::DECIMAL(20,10), 2)::DECIMAL(5,2) AS waste_rate, m.src_file, m.line_no
+  FROM clean_meals m JOIN schools s ON s.school_name = m.school_name)"""

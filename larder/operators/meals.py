@@ -14,6 +14,7 @@ from larder.functions import (
     clip_column, day_of_week, parse_compact_date, parse_plain_number,
     parse_positive_whole, strip_text,
 )
+from larder.functions import sql_text as _q
 from larder.operators.common import (
     first_by_order, reason_counts, require_columns, require_rows, stack_counts,
 )
@@ -120,3 +121,54 @@ def meal_cleaning_audit(feed: DataFrame, schools: DataFrame) -> DataFrame:
         "kept": F.count_if(F.col("_known").isNotNull()),
     })
     return reason_counts([stage_counts, key_counts], MEAL_AUDIT_REASONS + ("read",))
+
+
+# Reference SQL (DuckDB) restating the cleaning rules; tests compare with it.
+MEAL_STAGE_CTE = f"""
+meal_parsed AS (
+  SELECT src_file, line_no,
+         {_q.trim('school_name')} AS school_name,
+         {_q.compact_date('meal_date')} AS meal_date,
+         {_q.positive_whole('actual_meal_cnt')} AS actual_meal_cnt,
+         {_q.trim('menu_type')} AS menu_type,
+         (CASE WHEN {_q.plain_number('waste_rate')} < 0 THEN 0
+               WHEN {_q.plain_number('waste_rate')} > 100 THEN 100
+               ELSE {_q.plain_number('waste_rate')} END)::DOUBLE AS waste_rate,
+         (school_name IS NULL OR menu_type IS NULL) AS _nulls
+  FROM meal_feed),
+meal_staged AS (
+  SELECT *, CASE WHEN _nulls OR meal_date IS NULL THEN 'missing_field'
+                 WHEN actual_meal_cnt IS NULL THEN 'bad_count' ELSE 'valid' END AS stage
+  FROM meal_parsed),
+clean_meals AS (
+  SELECT school_name, meal_date, actual_meal_cnt, menu_type, waste_rate,
+         month(meal_date) AS month, isodow(meal_date) - 1 AS day_of_week, src_file, line_no
+  FROM meal_staged WHERE stage = 'valid'
+  QUALIFY row_number() OVER (PARTITION BY school_name, meal_date, menu_type ORDER BY src_file, line_no) = 1)"""
+
+MEAL_FEED_CLEAN_SQL = f"WITH {MEAL_STAGE_CTE} SELECT * FROM clean_meals"
+
+DUPLICATE_MEAL_KEYS_SQL = f"""WITH {MEAL_STAGE_CTE}
+SELECT school_name, meal_date, menu_type, count(*) AS rows, count(DISTINCT src_file) AS files,
+       count(DISTINCT actual_meal_cnt) AS distinct_counts, arg_min(actual_meal_cnt, (src_file, line_no)) AS kept_count
+FROM meal_staged WHERE stage = 'valid' GROUP BY ALL HAVING count(*) >= 2"""
+
+LATE_MEAL_ARRIVALS_SQL = f"""
+SELECT src_file, file_month, count(*) AS rows, count(d) AS dated_rows,
+       count(*) FILTER (WHERE d < file_month) AS late_rows, min(d) AS oldest_meal_date
+FROM (SELECT src_file, {_q.compact_date('meal_date')} AS d,
+             try_strptime(regexp_extract(src_file, 'meal_records_([0-9]{{6}})', 1), '%Y%m')::DATE AS file_month
+      FROM meal_feed)
+GROUP BY ALL"""
+
+MEAL_CLEANING_AUDIT_SQL = f"""WITH {MEAL_STAGE_CTE},
+firsts AS (SELECT m.*, s.school_id FROM clean_meals m LEFT JOIN (SELECT DISTINCT school_name, school_id FROM schools) s
+           ON s.school_name = m.school_name),
+counts AS (
+  SELECT 'read' AS reason, (SELECT count(*) FROM meal_feed) AS rows
+  UNION ALL SELECT 'missing_field', (SELECT count(*) FROM meal_staged WHERE stage = 'missing_field')
+  UNION ALL SELECT 'bad_count', (SELECT count(*) FROM meal_staged WHERE stage = 'bad_count')
+  UNION ALL SELECT 'duplicate', (SELECT count(*) FROM meal_staged WHERE stage = 'valid') - (SELECT count(*) FROM clean_meals)
+  UNION ALL SELECT 'unknown_school', (SELECT count(*) FROM firsts WHERE school_id IS NULL)
+  UNION ALL SELECT 'kept', (SELECT count(*) FROM firsts WHERE school_id IS NOT NULL))
+SELECT reason, rows::BIGINT AS rows FROM counts"""

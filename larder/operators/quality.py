@@ -153,3 +153,12 @@ def constraint_violations(tables: dict[str, DataFrame], rules: list[Rule] | None
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the orphan counts; tests compare with it.
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{r.child_table}.{r.child_column}' AS child, '{r.parent_table}.{r.parent_column}' AS parent,
+       count(*) AS orphan_rows, count(DISTINCT c.{r.child_column}) AS orphan_values
+FROM {r.child_table} c WHERE c.{r.child_column} IS NOT NULL
+  AND c.{r.child_column} NOT IN (SELECT {r.parent_column} FROM {r.parent_table} WHERE {r.parent_column} IS NOT NULL)"""
+    for r in FOREIGN_KEYS)

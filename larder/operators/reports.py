@@ -8,8 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from larder import config
 from larder.functions import month_label, month_start, risk_status, strip_text
-from larder.operators.balance import category_demand, monthly_headcount, monthly_supply
+from larder.functions import sql_text as _q
+from larder.operators.balance import BALANCE_CTE, category_demand, monthly_headcount, monthly_supply
+from larder.operators.loading import STORED_MEALS_CTE
+from larder.operators.meals import MEAL_STAGE_CTE
 
 
 def report_ingredient_demand(meal_records: DataFrame, schools: DataFrame, menu_recipe: DataFrame,
@@ -114,3 +118,45 @@ def supplier_category_supply(contracts: DataFrame, categories: DataFrame) -> Dat
         F.sum("contract_amount").cast("decimal(38,2)").alias("total_amount"))
     named = per.join(categories.select("category_id", "category_name"), "category_id")
     return named.select("supplier_name", "category_name", "month", "contracts", "schools", "total_amount")
+
+
+# Reference SQL (DuckDB) for the reports; tests compare with it.
+REPORT_INGREDIENT_DEMAND_SQL = f"""WITH {MEAL_STAGE_CTE},{STORED_MEALS_CTE}
+SELECT s.school_name, m.meal_date, m.menu_type, m.actual_meal_cnt, i.ingredient_name, i.category,
+       round(m.actual_meal_cnt * r.qty_per_meal, 2)::DECIMAL(20,2) AS estimated_demand, i.unit
+FROM stored_meals m JOIN menu_recipe r ON {_q.trim('r.menu_type')} = {_q.trim('m.menu_type')}
+     JOIN schools s ON s.school_id = m.school_id JOIN ingredients i ON i.ingredient_id = r.ingredient_id"""
+
+REPORT_SUPPLY_VS_DEMAND_SQL = f"""WITH {BALANCE_CTE}
+SELECT s.school_name, c.category_name, strftime(p.m, '%Y-%m') AS month,
+       round(p.supply_cost, 0)::DECIMAL(38,0) AS supply_cost,
+       round(coalesce(d.demand_cost, 0), 0)::DECIMAL(38,0) AS demand_cost,
+       CASE WHEN d.demand_cost > 0 THEN round(p.supply_cost::DECIMAL(20,2) * 100 / d.demand_cost::DECIMAL(20,2), 1)
+       END::DECIMAL(38,1) AS ratio_pct
+FROM supply p LEFT JOIN demand d ON d.school_id = p.school_id AND d.category_id = p.category_id AND d.m = p.m
+     JOIN schools s ON s.school_id = p.school_id JOIN food_categories c ON c.category_id = p.category_id"""
+
+REPORT_OPEN_RISKS_SQL = f"""
+SELECT s.school_name, s.region, c.category_name, l.estimated_stock, l.predicted_demand,
+       {_q.labels('l.stockout_risk_level', config.RISK_STATUS)} AS risk_status, l.note, l.log_date
+FROM risk_log l JOIN schools s USING (school_id) JOIN food_categories c USING (category_id)
+WHERE l.stockout_risk_level >= 1"""
+
+REPORT_MONTHLY_DELIVERIES_SQL = """
+SELECT s.school_name, s.region, strftime(d.delivery_date, '%Y-%m') AS month,
+       sum(round(d.quantity * d.unit_price, 2))::DECIMAL(38,2) AS total_amount, count(*) AS delivery_count
+FROM deliveries d JOIN schools s USING (school_id) GROUP BY d.school_id, s.school_name, s.region, month"""
+
+REPORT_SUPPLIER_PERFORMANCE_SQL = """
+SELECT p.supplier_name, p.region, count(DISTINCT d.school_id) AS school_count, count(*) AS delivery_count,
+       sum(round(d.quantity * d.unit_price, 2))::DECIMAL(38,2) AS total_revenue
+FROM deliveries d JOIN supplier_master p USING (supplier_id) GROUP BY d.supplier_id, p.supplier_name, p.region"""
+
+REPORT_LATEST_RISK_SQL = f"""
+SELECT stockout_risk_level, {_q.labels('stockout_risk_level', config.RISK_STATUS)} AS risk_status, count(*) AS count
+FROM risk_log WHERE log_date = (SELECT max(log_date) FROM risk_log) GROUP BY stockout_risk_level"""
+
+SUPPLIER_CATEGORY_SUPPLY_SQL = f"""WITH {BALANCE_CTE}
+SELECT p.supplier_name, c.category_name, date_trunc('month', p.delivery_start)::DATE AS month, count(*) AS contracts,
+       count(DISTINCT p.school_id) AS schools, sum(p.contract_amount)::DECIMAL(38,2) AS total_amount
+FROM stored_contracts p JOIN food_categories c USING (category_id) GROUP BY ALL"""

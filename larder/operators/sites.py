@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from larder import schemas
 from larder.functions import map_school_type, parse_whole_number, strip_text
+from larder.functions import sql_text as _q
 from larder.operators.common import (
     assign_dense_ids, next_id, reason_counts, require_columns, require_rows, stack_counts,
 )
@@ -132,3 +133,44 @@ def add_new_schools(schools: DataFrame, sites: DataFrame, load_time: dt.datetime
     with_ids = assign_dense_ids(new.withColumn("created_at", F.lit(stamp).cast("timestamp")),
                                 "school_id", next_id(schools, "school_id"))
     return schools.select(*cols).unionByName(with_ids.select(*cols))
+
+
+# Reference SQL (DuckDB) for the site master; tests compare with it.
+SITE_CTE = f"""
+reg AS (SELECT {_q.trim('school_name')} AS school_name, school_kind, region, src_file AS r_file, line_no AS r_line
+        FROM school_info),
+enr AS (SELECT {_q.trim('school_name')} AS e_name, {_q.whole_number('student_total')} AS students,
+               src_file AS e_file, line_no AS e_line FROM enrolment WHERE excluded = 'N'),
+joined AS (SELECT r.*, e.*, {_q.school_type('r.school_kind')} AS school_type,
+                  coalesce(e.students, 0)::INTEGER AS student_cnt
+           FROM reg r LEFT JOIN enr e ON e.e_name = r.school_name),
+built AS (SELECT school_name, region, student_cnt, school_type, r_file, r_line FROM joined
+          WHERE school_type IS NOT NULL
+          QUALIFY row_number() OVER (PARTITION BY school_name ORDER BY r_file, r_line, e_file, e_line) = 1)"""
+
+SITE_MASTER_BUILD_SQL = f"WITH {SITE_CTE} SELECT school_name, region, student_cnt, school_type FROM built"
+
+SITE_MASTER_PREVIEW_SQL = f"""WITH {SITE_CTE}
+SELECT row_number() OVER (ORDER BY r_file, r_line)::INTEGER AS position, school_name, region, student_cnt,
+       school_type, (SELECT count(*) FROM built) AS total_schools
+FROM built ORDER BY r_file, r_line LIMIT 5"""
+
+SITE_MASTER_AUDIT_SQL = f"""WITH {SITE_CTE}
+SELECT 'enrolment_excluded' AS "check", (SELECT count(*) FROM enrolment WHERE excluded IS DISTINCT FROM 'N') AS rows,
+       []::VARCHAR[] AS unmapped_kinds
+UNION ALL SELECT 'no_enrolment', (SELECT count(*) FROM joined WHERE e_name IS NULL), []::VARCHAR[]
+UNION ALL SELECT 'unmapped_kind', (SELECT count(*) FROM joined WHERE school_type IS NULL),
+          (SELECT coalesce(list_sort(list(DISTINCT school_kind)), []::VARCHAR[]) FROM joined
+           WHERE school_type IS NULL AND school_kind IS NOT NULL)
+UNION ALL SELECT 'duplicate_name', (SELECT count(*) FROM joined WHERE school_type IS NOT NULL)
+                                   - (SELECT count(*) FROM built), []::VARCHAR[]
+UNION ALL SELECT 'kept', (SELECT count(*) FROM built), []::VARCHAR[]"""
+
+SITE_MASTER_DIFF_SQL = f"""WITH {SITE_CTE}
+SELECT coalesce(b.school_name, s.school_name) AS school_name, s.school_id,
+       CASE WHEN s.school_name IS NULL THEN 'new' WHEN b.school_name IS NULL THEN 'gone'
+            WHEN s.region IS DISTINCT FROM b.region OR s.student_cnt IS DISTINCT FROM b.student_cnt
+              OR s.school_type IS DISTINCT FROM b.school_type THEN 'changed' ELSE 'same' END AS change,
+       s.region AS old_region, b.region AS new_region, s.student_cnt AS old_student_cnt,
+       b.student_cnt AS new_student_cnt, s.school_type AS old_school_type, b.school_type AS new_school_type
+FROM built b FULL JOIN schools s ON s.school_name = b.school_name"""

@@ -19,15 +19,18 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "larder", extra: dict[str, str] | None = None) -> SparkSession:
+                  app_name: str = "larder", extra: dict[str, str] | None = None,
+                  driver_memory: str = "16g") -> SparkSession:
     """Create or get a session with the recommended settings.
 
     On a cluster, pass the cluster's master and a shuffle partition count
-    that keeps each partition near 128-256 MB.
+    that keeps each partition near 128-256 MB. ``driver_memory`` matters in
+    local mode, where the driver JVM also runs every task.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
