@@ -21,16 +21,22 @@ def parse_flexible_date(col: Column | str) -> Column:
     """A date in any accepted layout, after trimming; null when invalid.
 
     Accepted: yyyy-MM-dd and yyyy-M-d, yyyy-MM-dd HH:mm:ss (date part kept),
-    yyyyMMdd, yyyy/MM/dd and yyyy.MM.dd. Impossible dates give null.
+    yyyyMMdd, yyyy/MM/dd and yyyy.MM.dd. Impossible dates give null. The
+    length and the fifth character pick the one layout to try, so each
+    value meets a single pattern test.
     """
     c = strip_text(_c(col))
+    n = F.length(c)
+    sep = F.substring(c, 5, 1)
     return (
-        F.when(c.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(c, "yyyy-M-d"))
-        .when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
+        F.when((sep == "-") & (n <= 10) & c.rlike("^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"),
+               F.try_to_date(c, "yyyy-M-d"))
+        .when((sep == "-") & (n == 19) & c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"),
               F.to_date(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))))
-        .when(c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
-        .when(c.rlike("^[0-9]{4}/[0-9]{2}/[0-9]{2}$"), F.try_to_date(c, "yyyy/MM/dd"))
-        .when(c.rlike("^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$"), F.try_to_date(c, "yyyy.MM.dd"))
+        .when((n == 8) & c.rlike("^[0-9]{8}$"), F.try_to_date(c, "yyyyMMdd"))
+        .when((sep == "/") & (n == 10) & c.rlike("^[0-9]{4}/[0-9]{2}/[0-9]{2}$"), F.try_to_date(c, "yyyy/MM/dd"))
+        .when((sep == ".") & (n == 10) & c.rlike("^[0-9]{4}\\.[0-9]{2}\\.[0-9]{2}$"),
+              F.try_to_date(c, "yyyy.MM.dd"))
     )
 
 

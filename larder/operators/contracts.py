@@ -61,12 +61,11 @@ def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFra
     before start dates are kept. Fails when no row survives.
     """
     staged = stage_contract_feed(feed).filter(F.col("stage") == "valid").drop("stage")
-    firsts = first_by_order(staged, CONTRACT_KEY, FILE_ORDER, keep=list(FILE_ORDER))
-    out = firsts.select(*CONTRACT_KEY, classify_contract("raw_contract_name").alias("category"),
-                        *FILE_ORDER)
     if check_nonempty:
-        require_rows(out, "contract feed cleaning")
-    return out
+        require_rows(staged, "contract feed cleaning")
+    firsts = first_by_order(staged, CONTRACT_KEY, FILE_ORDER, keep=list(FILE_ORDER))
+    return firsts.select(*CONTRACT_KEY, classify_contract("raw_contract_name").alias("category"),
+                         *FILE_ORDER)
 
 
 def contract_categories(feed: DataFrame) -> DataFrame:

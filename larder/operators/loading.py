@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from larder import schemas
-from larder.operators.common import assign_dense_ids, first_by_order, next_id, require_columns
+from larder.operators.common import assign_dense_ids, first_by_order, materialize, next_id, require_columns
 from larder.sources.store import TableStore
 
 FILE_ORDER = ("src_file", "line_no")
@@ -62,7 +62,13 @@ def meal_rejects(clean_meals: DataFrame, schools: DataFrame) -> DataFrame:
 
 def load_meal_records(store: TableStore, clean_meals: DataFrame, schools: DataFrame,
                       load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """Insert meals whose store key is new; return (stored table, rejects)."""
+    """Insert meals whose store key is new; return (stored table, rejects).
+
+    The cleaned input is checkpointed first, so the several small actions
+    of a load (emptiness, next id, id offsets, write) do not each re-run the
+    cleaning.
+    """
+    clean_meals = materialize(clean_meals)
     existing = store.read("meal_records", schemas.MEAL_RECORDS)
     candidates = meal_rows_to_store(clean_meals, schools)
     new = candidates.join(existing.select(*schemas.MEAL_STORE_KEY), list(schemas.MEAL_STORE_KEY),
@@ -178,6 +184,7 @@ def load_contracts(store: TableStore, clean_contracts: DataFrame, schools: DataF
     is written before any contract that refers to it.
     """
     load_time = load_time or _now()
+    clean_contracts = materialize(clean_contracts)
     if not store.exists("suppliers"):
         store.replace("suppliers", suppliers.select(*[f.name for f in schemas.SUPPLIERS.fields]), token="seed")
         suppliers = store.read("suppliers", schemas.SUPPLIERS)

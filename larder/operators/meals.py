@@ -62,14 +62,17 @@ def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
     The surviving row is the first in file order (src_file, then line_no)
     and keeps its src_file and line_no. Fails when no row survives.
     """
-    firsts = first_by_order(valid_meal_rows(feed), MEAL_KEY, FILE_ORDER)
+    valid = valid_meal_rows(feed)
+    if check_nonempty:
+        # A key survives whenever one of its rows is valid, so testing the
+        # valid rows stops at the first one instead of running the shuffle.
+        require_rows(valid, "meal feed cleaning")
+    firsts = first_by_order(valid, MEAL_KEY, FILE_ORDER)
     out = firsts.select(
         "school_name", "meal_date", "actual_meal_cnt", "menu_type", "waste_rate",
         F.month("meal_date").alias("month"), day_of_week("meal_date").alias("day_of_week"),
         "src_file", "line_no",
     )
-    if check_nonempty:
-        require_rows(out, "meal feed cleaning")
     return out
 
 

@@ -16,6 +16,7 @@ from larder.operators import balance as bal
 from larder.operators import contracts as con
 from larder.operators import loading as load
 from larder.operators import meals as mea
+from larder.operators.common import spread_input
 from larder.sources.tables import read_table
 
 
@@ -43,13 +44,13 @@ class Inputs:
         return self.table("food_categories")
 
     # feeds
-    @property
+    @cached_property
     def meal_feed(self) -> DataFrame:
-        return self.table("meal_feed", *mea.MEAL_FEED_COLUMNS)
+        return spread_input(self.table("meal_feed", *mea.MEAL_FEED_COLUMNS))
 
-    @property
+    @cached_property
     def contract_feed(self) -> DataFrame:
-        return self.table("contract_feed", *con.CONTRACT_FEED_COLUMNS)
+        return spread_input(self.table("contract_feed", *con.CONTRACT_FEED_COLUMNS))
 
     @cached_property
     def clean_meals(self) -> DataFrame:
