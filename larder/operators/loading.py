@@ -180,14 +180,16 @@ def load_contracts(store: TableStore, clean_contracts: DataFrame, schools: DataF
                    load_time: dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Register suppliers, then insert contracts whose store key is new.
 
-    Returns (stored contracts, rejects, supplier table). The supplier table
-    is written before any contract that refers to it.
+    ``suppliers`` seeds the store's supplier table when it has none yet;
+    afterwards the stored table is the one extended. Returns (stored
+    contracts, rejects, supplier table). New suppliers are written before
+    any contract that refers to them.
     """
     load_time = load_time or _now()
     clean_contracts = materialize(clean_contracts)
     if not store.exists("suppliers"):
         store.replace("suppliers", suppliers.select(*[f.name for f in schemas.SUPPLIERS.fields]), token="seed")
-        suppliers = store.read("suppliers", schemas.SUPPLIERS)
+    suppliers = store.read("suppliers", schemas.SUPPLIERS)
     new_suppliers = new_supplier_rows(clean_contracts, suppliers, load_time)
     if not new_suppliers.isEmpty():
         store.append("suppliers", new_suppliers, token="register")
