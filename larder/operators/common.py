@@ -54,6 +54,23 @@ def first_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return df.groupBy(*keys).agg(picked).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in keep])
 
 
+def first_valid_by_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], valid: Column,
+                         keep: Sequence[str] | None = None) -> DataFrame:
+    """One row per key: the first row by ``order`` among rows where ``valid``.
+
+    Keys without a valid row are dropped. Validity is part of the aggregate
+    rather than a filter in front of it: a filter on parsed columns would be
+    pushed into the scan and parse every value a second time.
+    """
+    keep = [c for c in (keep if keep is not None else df.columns) if c not in keys]
+    ordered = F.struct(F.when(valid, F.lit(0)).otherwise(F.lit(1)).alias("_invalid"),
+                       *[F.col(c) for c in order])
+    picked = F.min_by(F.struct(*[F.col(c) for c in keep]), ordered).alias("_first")
+    return (df.groupBy(*keys).agg(picked, F.max(F.coalesce(valid, F.lit(False))).alias("_any_valid"))
+              .filter(F.col("_any_valid"))
+              .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in keep]))
+
+
 def assign_dense_ids(df: DataFrame, id_col: str, start: Column | int) -> DataFrame:
     """Give every row a unique id ``start, start + 1, ...`` without gaps.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
 from larder.functions import sql_text as _q
-from larder.operators.common import first_by_order, require_columns, require_rows
+from larder.operators.common import first_valid_by_order, require_columns, require_rows
 
 CONTRACT_FEED_COLUMNS = ("src_file", "line_no", "school_name", "supplier_name", "contract_date",
                          "delivery_start", "delivery_end", "contract_amount", "raw_contract_name",
@@ -54,16 +54,24 @@ def valid_contract_rows(feed: DataFrame) -> DataFrame:
             .withColumn("category", classify_contract("raw_contract_name")))
 
 
+def classified_contract_rows(feed: DataFrame) -> DataFrame:
+    """Every raw row parsed, with its stage and category (no filtering)."""
+    return stage_contract_feed(feed).withColumn("category", classify_contract("raw_contract_name"))
+
+
 def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
     """The cleaned contract feed: one row per distinct nine-field contract.
 
     The first row in file order supplies src_file and line_no. End dates
     before start dates are kept. Fails when no row survives.
     """
-    staged = stage_contract_feed(feed).filter(F.col("stage") == "valid").drop("stage")
+    staged = stage_contract_feed(feed)
     if check_nonempty:
-        require_rows(staged, "contract feed cleaning")
-    firsts = first_by_order(staged, CONTRACT_KEY, FILE_ORDER, keep=list(FILE_ORDER))
+        require_rows(staged.filter(F.col("stage") == "valid"), "contract feed cleaning")
+    # Invalid rows never share all nine fields with a valid one, but keeping
+    # validity inside the aggregate spares a second parse of every value.
+    firsts = first_valid_by_order(staged, CONTRACT_KEY, FILE_ORDER, F.col("stage") == "valid",
+                                  keep=list(FILE_ORDER))
     return firsts.select(*CONTRACT_KEY, classify_contract("raw_contract_name").alias("category"),
                          *FILE_ORDER)
 
@@ -127,9 +135,8 @@ def contract_cleaning_audit(feed: DataFrame, schools: DataFrame, categories: Dat
         "bad_amount": F.count_if(F.col("stage") == "bad_amount"),
         "duplicate": F.count_if(F.col("stage") == "valid"),
     })
-    valid = staged.filter(F.col("stage") == "valid").drop("stage")
-    clean = first_by_order(valid, CONTRACT_KEY, FILE_ORDER, keep=list(FILE_ORDER)).withColumn(
-        "category", classify_contract("raw_contract_name"))
+    clean = first_valid_by_order(staged, CONTRACT_KEY, FILE_ORDER, F.col("stage") == "valid",
+                                 keep=list(FILE_ORDER)).withColumn("category", classify_contract("raw_contract_name"))
     resolved = resolve_contracts(clean, schools, categories)
     rs = F.col("reason")
     per_reason = stack_counts(resolved, {

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, functions as F
 
 from larder import schemas
-from larder.operators.common import assign_dense_ids, first_by_order, materialize, next_id, require_columns
+from larder.operators.common import assign_dense_ids, first_valid_by_order, materialize, next_id, require_columns
 from larder.sources.store import TableStore
 
 FILE_ORDER = ("src_file", "line_no")
@@ -156,15 +156,17 @@ def contract_rows_to_store(contract_rows: DataFrame, schools: DataFrame, categor
                            suppliers: DataFrame | None = None) -> DataFrame:
     """One row per contract store key, the first in file order.
 
-    Works on cleaned rows or on valid raw rows alike: the store key is a
-    coarsening of the nine-field contract key, so the first valid row of a
-    store key is also the first cleaned row of it. The stored name is the
+    Works on cleaned rows or on raw rows with a ``stage`` column alike: the
+    store key is a coarsening of the nine-field contract key, so the first
+    valid row of a store key is also the first cleaned row of it. The stored name is the
     first row's, cut to 255 characters.
     """
     resolved = resolve_contracts(contract_rows, schools, categories, suppliers)
     keep = ["raw_contract_name", *FILE_ORDER] + (["supplier_id"] if suppliers is not None else [])
-    firsts = first_by_order(resolved.filter(F.col("reason").isNull()), schemas.CONTRACT_STORE_KEY,
-                            FILE_ORDER, keep=keep)
+    valid = F.col("reason").isNull()
+    if "stage" in contract_rows.columns:
+        valid = valid & (F.col("stage") == "valid")
+    firsts = first_valid_by_order(resolved, schemas.CONTRACT_STORE_KEY, FILE_ORDER, valid, keep=keep)
     return firsts.withColumn("raw_contract_name", F.substring("raw_contract_name", 1, 255))
 
 

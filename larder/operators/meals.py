@@ -16,7 +16,7 @@ from larder.functions import (
 )
 from larder.functions import sql_text as _q
 from larder.operators.common import (
-    first_by_order, reason_counts, require_columns, require_rows, stack_counts,
+    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts,
 )
 
 MEAL_FEED_COLUMNS = ("src_file", "line_no", "school_name", "meal_date", "actual_meal_cnt",
@@ -59,33 +59,40 @@ def valid_meal_rows(feed: DataFrame) -> DataFrame:
 def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
     """The cleaned meal feed: one row per (school_name, meal_date, menu_type).
 
-    The surviving row is the first in file order (src_file, then line_no)
-    and keeps its src_file and line_no. Fails when no row survives.
+    The surviving row is the first valid one in file order (src_file, then
+    line_no) and keeps its src_file and line_no. Fails when no row survives.
     """
-    valid = valid_meal_rows(feed)
     if check_nonempty:
         # A key survives whenever one of its rows is valid, so testing the
         # valid rows stops at the first one instead of running the shuffle.
-        require_rows(valid, "meal feed cleaning")
-    firsts = first_by_order(valid, MEAL_KEY, FILE_ORDER)
-    out = firsts.select(
+        require_rows(valid_meal_rows(feed), "meal feed cleaning")
+    staged = stage_meal_feed(feed)
+    firsts = first_valid_by_order(staged, MEAL_KEY, FILE_ORDER, F.col("stage") == "valid",
+                                  keep=["actual_meal_cnt", "waste_rate", *FILE_ORDER])
+    return firsts.select(
         "school_name", "meal_date", "actual_meal_cnt", "menu_type", "waste_rate",
         F.month("meal_date").alias("month"), day_of_week("meal_date").alias("day_of_week"),
         "src_file", "line_no",
     )
-    return out
 
 
 def duplicate_meal_keys(feed: DataFrame) -> DataFrame:
-    """Keys sent more than once, how their headcounts disagree, which one wins."""
-    valid = valid_meal_rows(feed)
-    order = F.struct(*[F.col(c) for c in FILE_ORDER])
-    return (valid.groupBy(*MEAL_KEY)
-                 .agg(F.count(F.lit(1)).alias("rows"),
-                      F.count_distinct("src_file").alias("files"),
-                      F.count_distinct("actual_meal_cnt").alias("distinct_counts"),
-                      F.min_by("actual_meal_cnt", order).alias("kept_count"))
-                 .filter(F.col("rows") >= 2))
+    """Keys sent more than once, how their headcounts disagree, which one wins.
+
+    Only rows passing the date and headcount rules count; the condition is
+    applied inside the aggregates so the parsing runs once per row.
+    """
+    staged = stage_meal_feed(feed)
+    ok = F.col("stage") == "valid"
+    order = F.struct(F.when(ok, 0).otherwise(1), *[F.col(c) for c in FILE_ORDER])
+    return (staged.groupBy(*MEAL_KEY)
+                  .agg(F.count_if(ok).alias("rows"),
+                       F.count_distinct(F.when(ok, F.col("src_file"))).alias("files"),
+                       F.count_distinct(F.when(ok, F.col("actual_meal_cnt"))).alias("distinct_counts"),
+                       F.min_by("actual_meal_cnt", order).alias("kept_count"))
+                  .filter(F.col("rows") >= 2)
+                  .select(*MEAL_KEY, F.col("rows").cast("long").alias("rows"), "files", "distinct_counts",
+                          "kept_count"))
 
 
 def late_meal_arrivals(feed: DataFrame) -> DataFrame:
@@ -115,7 +122,8 @@ def meal_cleaning_audit(feed: DataFrame, schools: DataFrame) -> DataFrame:
         "bad_count": F.count_if(F.col("stage") == "bad_count"),
         "duplicate": F.count_if(F.col("stage") == "valid"),
     })
-    keys = staged.filter(F.col("stage") == "valid").select(*MEAL_KEY).distinct()
+    keys = (staged.groupBy(*MEAL_KEY).agg(F.max(F.col("stage") == "valid").alias("_ok"))
+                  .filter(F.col("_ok")).select(*MEAL_KEY))
     known = schools.select(F.col("school_name").alias("_known")).distinct()
     resolved = keys.join(known, keys.school_name == known._known, "left")
     key_counts = stack_counts(resolved, {

@@ -67,8 +67,8 @@ class Inputs:
 
     @cached_property
     def stored_contracts(self) -> DataFrame:
-        valid = con.valid_contract_rows(self.contract_feed)
-        return load.contract_rows_to_store(valid, self.schools, self.categories)
+        rows = con.classified_contract_rows(self.contract_feed)
+        return load.contract_rows_to_store(rows, self.schools, self.categories)
 
     @cached_property
     def balance(self) -> DataFrame:
