@@ -91,13 +91,14 @@ def site_master_audit(register: DataFrame, enrolment: DataFrame) -> DataFrame:
         "kept": F.count(F.lit(1)),
     })
     counts = reason_counts([excluded, stage, names], AUDIT_CHECKS)
+    # The distinct unmapped kinds, as one sorted array (a scalar subquery).
     kinds = (joined.filter(F.col("school_type").isNull() & F.col("school_kind").isNotNull())
                    .select("school_kind").distinct()
-                   .agg(F.array_sort(F.collect_list("school_kind")).alias("kinds"))
-                   .select(F.lit("unmapped_kind").alias("reason"), "kinds"))
-    out = counts.join(F.broadcast(kinds), "reason", "left")
-    return out.select(F.col("reason").alias("check"), "rows",
-                      F.coalesce("kinds", F.array().cast("array<string>")).alias("unmapped_kinds"))
+                   .agg(F.array_sort(F.collect_list("school_kind"))).scalar())
+    empty = F.array().cast("array<string>")
+    return counts.select(F.col("reason").alias("check"), "rows",
+                         F.when(F.col("reason") == "unmapped_kind", F.coalesce(kinds, empty))
+                          .otherwise(empty).alias("unmapped_kinds"))
 
 
 def site_master_diff(sites: DataFrame, schools: DataFrame) -> DataFrame:
