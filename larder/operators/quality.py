@@ -141,7 +141,8 @@ def constraint_violations(tables: dict[str, DataFrame], rules: list[Rule] | None
         failed = F.array_compact(F.array(*[F.when(~r.ok, F.lit(r.name)) for r in rules if r.table == table]))
         parts.append(df.select(F.lit(table).alias("table"), F.col(idc).cast("long").alias("row_id"),
                                F.explode(failed).alias("rule"), F.lit(None).cast("string").alias("detail")))
-    for table, key in unique_keys.items():
+    keys = [(t, (c,)) for t, c in ID_COLUMNS.items() if t in tables] + list(unique_keys.items())
+    for table, key in keys:
         df = tables[table]
         idc = ID_COLUMNS[table]
         dupes = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
