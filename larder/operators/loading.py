@@ -37,6 +37,20 @@ def resolve_meals(clean_meals: DataFrame, schools: DataFrame) -> DataFrame:
     return clean_meals.join(ids, clean_meals.school_name == ids._school_name, "left").drop("_school_name")
 
 
+def stored_keys_in_range(existing: DataFrame, candidates: DataFrame, date_col: str, keys) -> DataFrame:
+    """Stored keys dated within the candidates' date range.
+
+    A load only collides with stored rows of the days it carries. Bounding
+    the stored side by date lets Parquet min/max statistics skip the row
+    groups of other periods, so a load's cost follows its own size rather
+    than the size of everything stored before.
+    """
+    lo, hi = candidates.agg(F.min(date_col), F.max(date_col)).first()
+    if lo is None:
+        return existing.select(*keys).limit(0)
+    return existing.filter(F.col(date_col).between(F.lit(lo), F.lit(hi))).select(*keys)
+
+
 def meal_rows_to_store(clean_meals: DataFrame, schools: DataFrame) -> DataFrame:
     """Meals of known schools shaped as stored rows, without id and load time.
 
@@ -71,21 +85,29 @@ def load_meal_records(store: TableStore, clean_meals: DataFrame, schools: DataFr
     clean_meals = materialize(clean_meals)
     existing = store.read("meal_records", schemas.MEAL_RECORDS)
     candidates = meal_rows_to_store(clean_meals, schools)
-    new = candidates.join(existing.select(*schemas.MEAL_STORE_KEY), list(schemas.MEAL_STORE_KEY),
-                          "left_anti")
+    stored = stored_keys_in_range(existing, candidates, "meal_date", schemas.MEAL_STORE_KEY)
+    new = candidates.join(stored, list(schemas.MEAL_STORE_KEY), "left_anti")
     append_with_ids(store, "meal_records", new, existing, "meal_record_id", schemas.MEAL_RECORDS,
-                     load_time)
+                    load_time, sort_by="meal_date")
     return store.read("meal_records", schemas.MEAL_RECORDS), meal_rejects(clean_meals, schools)
 
 
 def append_with_ids(store: TableStore, table: str, new: DataFrame, existing: DataFrame,
-                     id_col: str, schema, load_time: dt.datetime | None, token: str = "load") -> bool:
+                    id_col: str, schema, load_time: dt.datetime | None, token: str = "load",
+                    sort_by: str | None = None) -> bool:
+    """Stamp new rows with dense ids and the load time and append them.
+
+    With ``sort_by`` each written file is sorted by that date, which keeps
+    its Parquet statistics narrow for later range-bounded reads.
+    """
     if new.isEmpty():
         return False
     start = next_id(existing, id_col)
     stamped = new.withColumn("created_at", F.lit(load_time or _now()).cast("timestamp"))
-    with_ids = assign_dense_ids(stamped, id_col, start)
-    store.append(table, with_ids.select(*[f.name for f in schema.fields]), token=token)
+    with_ids = assign_dense_ids(stamped, id_col, start).select(*[f.name for f in schema.fields])
+    if sort_by:
+        with_ids = with_ids.sortWithinPartitions(sort_by)
+    store.append(table, with_ids, token=token)
     return True
 
 
@@ -198,10 +220,10 @@ def load_contracts(store: TableStore, clean_contracts: DataFrame, schools: DataF
     suppliers_now = store.read("suppliers", schemas.SUPPLIERS)
     existing = store.read("contracts", schemas.CONTRACTS)
     candidates = contract_rows_to_store(clean_contracts, schools, categories, suppliers_now)
-    new = candidates.join(existing.select(*schemas.CONTRACT_STORE_KEY),
-                          list(schemas.CONTRACT_STORE_KEY), "left_anti")
+    stored = stored_keys_in_range(existing, candidates, "delivery_start", schemas.CONTRACT_STORE_KEY)
+    new = candidates.join(stored, list(schemas.CONTRACT_STORE_KEY), "left_anti")
     append_with_ids(store, "contracts", new.drop(*FILE_ORDER), existing, "contract_id",
-                     schemas.CONTRACTS, load_time)
+                    schemas.CONTRACTS, load_time, sort_by="delivery_start")
     rejects = contract_rejects(clean_contracts, schools, categories, suppliers_now)
     return store.read("contracts", schemas.CONTRACTS), rejects, suppliers_now
 

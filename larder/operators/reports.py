@@ -160,3 +160,37 @@ SUPPLIER_CATEGORY_SUPPLY_SQL = f"""WITH {BALANCE_CTE}
 SELECT p.supplier_name, c.category_name, date_trunc('month', p.delivery_start)::DATE AS month, count(*) AS contracts,
        count(DISTINCT p.school_id) AS schools, sum(p.contract_amount)::DECIMAL(38,2) AS total_amount
 FROM stored_contracts p JOIN food_categories c USING (category_id) GROUP BY ALL"""
+
+
+def supplier_dependency(contracts: DataFrame) -> DataFrame:
+    """How much of each school's supply in a category rests on one supplier.
+
+    Per (school_id, category_id) over stored contracts: total supply, the
+    number of suppliers, the largest supplier (ties to the smaller name) and
+    its share of the total. A share near 1 flags single-supplier risk.
+    Supplier totals are aggregated first, so a dominant supplier is one row
+    per group by the time groups are compared.
+    """
+    per_supplier = contracts.groupBy("school_id", "category_id", "supplier_name").agg(
+        F.sum("contract_amount").cast("decimal(38,2)").alias("_amount"))
+    order = F.struct((-F.col("_amount")).alias("_neg"), F.col("supplier_name"))
+    grouped = per_supplier.groupBy("school_id", "category_id").agg(
+        F.sum("_amount").cast("decimal(38,2)").alias("total_supply"),
+        F.count(F.lit(1)).alias("suppliers"),
+        F.min_by(F.struct("supplier_name", "_amount"), order).alias("_top"))
+    return grouped.select(
+        "school_id", "category_id", "total_supply", "suppliers",
+        F.col("_top.supplier_name").alias("top_supplier"),
+        (F.col("_top._amount").cast("double") / F.col("total_supply").cast("double")).alias("top_share"))
+
+
+SUPPLIER_DEPENDENCY_SQL = f"""WITH {BALANCE_CTE},
+per_supplier AS (SELECT school_id, category_id, supplier_name, sum(contract_amount)::DECIMAL(38,2) AS amount
+                 FROM stored_contracts GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY school_id, category_id ORDER BY amount DESC, supplier_name) AS rn,
+                  sum(amount) OVER (PARTITION BY school_id, category_id) AS total,
+                  count(*) OVER (PARTITION BY school_id, category_id) AS n
+           FROM per_supplier)
+SELECT school_id, category_id, total::DECIMAL(38,2) AS total_supply, n AS suppliers, supplier_name AS top_supplier,
+       amount::DOUBLE / total::DOUBLE AS top_share
+FROM ranked WHERE rn = 1"""

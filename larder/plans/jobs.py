@@ -366,6 +366,11 @@ def supplier_category_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.supplier_category_supply(inp.stored_contracts, inp.categories)
 
 
+def supplier_dependency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest supplier's share of each school's contracted supply per category."""
+    return rep.supplier_dependency(Inputs(spark, data_dir).stored_contracts)
+
+
 def supplier_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct schools per supplier, exact delivery counts."""
     inp = Inputs(spark, data_dir)
