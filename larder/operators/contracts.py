@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
 from larder.functions import sql_text as _q
-from larder.operators.common import first_valid_by_order, require_columns, require_rows
+from larder.operators.common import first_valid_by_order, require_columns, require_rows, spread_input
 
 CONTRACT_FEED_COLUMNS = ("src_file", "line_no", "school_name", "supplier_name", "contract_date",
                          "delivery_start", "delivery_end", "contract_amount", "raw_contract_name",
@@ -23,14 +23,17 @@ CONTRACT_AUDIT_REASONS = ("missing_field", "bad_amount", "duplicate", "unknown_s
                           "no_supplier", "same_store_key", "kept")
 
 
-def stage_contract_feed(feed: DataFrame) -> DataFrame:
+def stage_contract_feed(feed: DataFrame, spread: bool = True) -> DataFrame:
     """Parse every raw row and tag the first rule it fails.
 
     ``stage`` is 'missing_field' (no school name or an invalid date),
     'bad_amount' or 'valid'. Names are trimmed; the contract name and both
-    regions keep their text as sent.
+    regions keep their text as sent. With ``spread`` a scan with fewer
+    splits than cores is spread over all of them first.
     """
     require_columns(feed, CONTRACT_FEED_COLUMNS, "contract feed")
+    if spread:
+        feed = spread_input(feed)
     dates = {c: parse_flexible_date(c) for c in ("contract_date", "delivery_start", "delivery_end")}
     amount = parse_decimal_amount("contract_amount", "decimal(15,2)")
     missing = F.col("school_name").isNull()
@@ -65,9 +68,11 @@ def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFra
     The first row in file order supplies src_file and line_no. End dates
     before start dates are kept. Fails when no row survives.
     """
-    staged = stage_contract_feed(feed)
     if check_nonempty:
-        require_rows(staged.filter(F.col("stage") == "valid"), "contract feed cleaning")
+        # Testing the plain scan stops at the first valid row.
+        require_rows(stage_contract_feed(feed, spread=False).filter(F.col("stage") == "valid"),
+                     "contract feed cleaning")
+    staged = stage_contract_feed(feed)
     # Invalid rows never share all nine fields with a valid one, but keeping
     # validity inside the aggregate spares a second parse of every value.
     firsts = first_valid_by_order(staged, CONTRACT_KEY, FILE_ORDER, F.col("stage") == "valid",

@@ -84,7 +84,7 @@ def load_meal_records(store: TableStore, clean_meals: DataFrame, schools: DataFr
     """
     clean_meals = materialize(clean_meals)
     existing = store.read("meal_records", schemas.MEAL_RECORDS)
-    candidates = meal_rows_to_store(clean_meals, schools)
+    candidates = materialize(meal_rows_to_store(clean_meals, schools))
     stored = stored_keys_in_range(existing, candidates, "meal_date", schemas.MEAL_STORE_KEY)
     new = candidates.join(stored, list(schemas.MEAL_STORE_KEY), "left_anti")
     append_with_ids(store, "meal_records", new, existing, "meal_record_id", schemas.MEAL_RECORDS,
@@ -219,7 +219,7 @@ def load_contracts(store: TableStore, clean_contracts: DataFrame, schools: DataF
         store.append("suppliers", new_suppliers, token="register")
     suppliers_now = store.read("suppliers", schemas.SUPPLIERS)
     existing = store.read("contracts", schemas.CONTRACTS)
-    candidates = contract_rows_to_store(clean_contracts, schools, categories, suppliers_now)
+    candidates = materialize(contract_rows_to_store(clean_contracts, schools, categories, suppliers_now))
     stored = stored_keys_in_range(existing, candidates, "delivery_start", schemas.CONTRACT_STORE_KEY)
     new = candidates.join(stored, list(schemas.CONTRACT_STORE_KEY), "left_anti")
     append_with_ids(store, "contracts", new.drop(*FILE_ORDER), existing, "contract_id",

@@ -16,7 +16,6 @@ from larder.operators import balance as bal
 from larder.operators import contracts as con
 from larder.operators import loading as load
 from larder.operators import meals as mea
-from larder.operators.common import spread_input
 from larder.sources.tables import read_table
 
 
@@ -44,13 +43,13 @@ class Inputs:
         return self.table("food_categories")
 
     # feeds
-    @cached_property
+    @property
     def meal_feed(self) -> DataFrame:
-        return spread_input(self.table("meal_feed", *mea.MEAL_FEED_COLUMNS))
+        return self.table("meal_feed", *mea.MEAL_FEED_COLUMNS)
 
-    @cached_property
+    @property
     def contract_feed(self) -> DataFrame:
-        return spread_input(self.table("contract_feed", *con.CONTRACT_FEED_COLUMNS))
+        return self.table("contract_feed", *con.CONTRACT_FEED_COLUMNS)
 
     @cached_property
     def clean_meals(self) -> DataFrame:
