@@ -253,30 +253,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row scored with the winning model."""
-    models = _models(spark, data_dir)
-    return forecast_all(models)
-
-
-def forecast_all(models: fc.DemandModels) -> DataFrame:
-    scored = models.predictions(models.best, models.features)
-    return scored.withColumnRenamed("predicted", "predicted_demand")
+    return fc.forecast_all(_models(spark, data_dir))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test actual and predicted values of both models, with rmse and axis limit."""
-    return chart_actual_vs_predicted(_models(spark, data_dir))
-
-
-def chart_actual_vs_predicted(models: fc.DemandModels) -> DataFrame:
-    parts = []
-    for name in (fc.LINEAR, fc.FOREST):
-        preds = models.test_predictions(name).select(F.lit(name).alias("model"), "*")
-        parts.append(preds)
-    both = parts[0].unionByName(parts[1])
-    stats = both.groupBy("model").agg(
-        F.sqrt(F.avg((F.col("actual") - F.col("predicted")) ** 2)).alias("rmse"),
-        (F.greatest(F.max("actual"), F.max("predicted")) * 1.05).alias("axis_limit"))
-    return both.join(F.broadcast(stats), "model")
+    return fc.actual_vs_predicted(_models(spark, data_dir))
 
 
 def daily_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

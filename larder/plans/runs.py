@@ -94,8 +94,7 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
     models = fc.DemandModels(features, cfg)
     comparison = models.comparison
     write_csv_with_bom(comparison, f"{out}/model_comparison")
-    predictions = models.predictions(models.best, models.features).withColumnRenamed("predicted", "predicted_demand")
-    write_csv_with_bom(predictions, f"{out}/predictions")
+    write_csv_with_bom(fc.forecast_all(models), f"{out}/predictions")
 
     # Risk over everything stored.
     meals_stored = store.read("meal_records", schemas.MEAL_RECORDS)
@@ -109,11 +108,6 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
 
     # Chart data.
     rv.risk_matrix(risk, schools, categories).write.parquet(f"{out}/risk_matrix")
-    _actual_vs_predicted(models).write.parquet(f"{out}/actual_vs_predicted")
+    fc.actual_vs_predicted(models).write.parquet(f"{out}/actual_vs_predicted")
     rv.top_category_balance(risk, categories).write.parquet(f"{out}/top_category_balance")
     return RunOutputs(store.read("risk_log", schemas.RISK_LOG), comparison, out)
-
-
-def _actual_vs_predicted(models: fc.DemandModels) -> DataFrame:
-    from larder.plans.jobs import chart_actual_vs_predicted
-    return chart_actual_vs_predicted(models)

@@ -4,7 +4,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
 from larder.operators import contracts as con
