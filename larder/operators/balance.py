@@ -73,7 +73,7 @@ def monthly_balance(contracts: DataFrame, meals: DataFrame, categories: DataFram
 
     One row per (school, category, month) with supply or meals. Both sides
     are aggregated before they meet; aligning them by union and aggregate
-    equals a full outer join with zero fill, with one shuffle. Running
+    equals a full outer join with zero fill. Running
     totals are a window per series, whose length is bounded by the number
     of months, so a large school never builds an oversized window.
     """
@@ -83,7 +83,11 @@ def monthly_balance(contracts: DataFrame, meals: DataFrame, categories: DataFram
     demand = category_demand(monthly_headcount(meals), categories).select(
         "school_id", "category_id", "month", F.lit(None).cast(MONEY).alias("supply_cost"),
         "actual_meal_cnt", "demand_cost")
+    # One exchange by series serves both the monthly aggregate and the
+    # running-total window; both inputs are already aggregated, so little
+    # is lost by skipping a map-side combine here.
     aligned = (supply.unionByName(demand)
+               .repartition("school_id", "category_id")
                .groupBy("school_id", "category_id", "month")
                .agg(F.coalesce(F.sum("supply_cost"), F.lit(0)).cast(MONEY).alias("supply_cost"),
                     F.sum("actual_meal_cnt").cast("long").alias("actual_meal_cnt"),
