@@ -35,8 +35,9 @@ def _numbered_lines(spark: SparkSession, paths) -> DataFrame:
     per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_path", "_block", "_first",
                             F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before"))
-    # One row per input split: small enough to broadcast at any data size.
-    numbered = raw.join(F.broadcast(offsets), ["_path", "_block"])
+    # One row per input split: Spark broadcasts it while it is small and
+    # falls back to a shuffle join when a huge input has millions of splits.
+    numbered = raw.join(offsets, ["_path", "_block"])
     return numbered.select("value", "_path", "src_file",
                            (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"))
 
@@ -81,7 +82,7 @@ def land_csv_files(spark: SparkSession, paths, column_map: dict[str, str] | None
     schema = ", ".join(f"c{i} string" for i in range(width))
     variant_df = spark.createDataFrame(file_variant, "_path string, _variant int")
     body = (lines.filter(F.col("line_no") > 1)
-                 .join(F.broadcast(variant_df), "_path")
+                 .join(variant_df, "_path")
                  .select("src_file", "line_no", "_variant", F.from_csv("value", schema).alias("_r")))
     cols = []
     for src in matched:
