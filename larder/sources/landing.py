@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from larder.config import CSV_ENCODINGS
 from larder.operators.common import collect_bounded
 
-MAX_FILES = 1_000_000
+MAX_LAYOUTS = 1_000
 
 
 def _numbered_lines(spark: SparkSession, paths) -> DataFrame:
@@ -65,24 +65,24 @@ def land_csv_files(spark: SparkSession, paths, column_map: dict[str, str] | None
     be decoded or no header column matches the map.
     """
     lines = _decoded(_numbered_lines(spark, paths))
-    headers = collect_bounded(lines.filter(F.col("line_no") == 1).select("_path", "value"), "CSV files", MAX_FILES)
-    variants: dict[str, int] = {}
-    file_variant = []
-    for row in headers:
-        variants.setdefault(row["value"], len(variants))
-        file_variant.append((row["_path"], variants[row["value"]]))
-    parsed_headers = {v: _header_names(h) for h, v in variants.items()}
+    headers = lines.filter(F.col("line_no") == 1).select("_path", F.col("value").alias("_header"))
+    # Distinct header texts are few (one per file layout), so they are
+    # collected under a bound; files map to them through a join.
+    texts = [r[0] for r in collect_bounded(headers.select("_header").distinct(), "CSV header layouts",
+                                           MAX_LAYOUTS)]
+    parsed_headers = {v: _header_names(h) for v, h in enumerate(texts)}
     if column_map is None:
         targets = list(dict.fromkeys(n for names in parsed_headers.values() for n in names))
         column_map = {t: t for t in targets}
-    width = max(len(n) for n in parsed_headers.values())
+    width = max((len(n) for n in parsed_headers.values()), default=1)
     matched = [src for src in column_map if any(src in names for names in parsed_headers.values())]
     if not matched:
         raise ValueError(f"no CSV header matches the expected columns {list(column_map)}")
     schema = ", ".join(f"c{i} string" for i in range(width))
-    variant_df = spark.createDataFrame(file_variant, "_path string, _variant int")
+    layouts = spark.createDataFrame([(h, v) for v, h in enumerate(texts)], "_header string, _variant int")
+    file_variant = headers.join(F.broadcast(layouts), "_header").select("_path", "_variant")
     body = (lines.filter(F.col("line_no") > 1)
-                 .join(variant_df, "_path")
+                 .join(file_variant, "_path")
                  .select("src_file", "line_no", "_variant", F.from_csv("value", schema).alias("_r")))
     cols = []
     for src in matched:
