@@ -29,9 +29,11 @@ from larder.llm.suffixsort import SubstringHash, same_bytes, sort_suffixes
 from larder.llm.words import parts_for, stored, to_bytes
 
 _KEY = 12
-_BLOCK = 1 << 20         # bytes hashed at a time
+_BLOCK = 1 << 19           # bytes hashed at a time
 _SENT_TOGETHER = 16 << 20  # bytes of text whose fragments are packed together
-_GROUP_BYTES = 2 << 20   # bytes of text behind one group
+_GROUP_BYTES = 8 << 20     # bytes of text behind one group
+_SUBGROUPS = 8             # parts of a group that are searched one after another
+_LEVEL = 4                 # of compression
 _COMMON = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SPAN = "id bigint, mark bigint, start bigint, stop bigint"
@@ -102,19 +104,28 @@ def _blocks(segments: Iterator, size: int) -> Iterator[list]:
         yield block
 
 
-def _pack(ids, marks, starts, sizes, text: np.ndarray) -> bytes:
-    """One compressed value for many fragments; a negative size stands for a fragment without text."""
-    parts = [np.array([len(ids)], np.int64), np.diff(ids, prepend=0), marks, starts.astype(np.int64),
-             sizes.astype(np.int64), text]
-    raw = b"".join(p.tobytes() for p in parts)
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+def _pack(subgroups, ids, marks, starts, sizes, text: np.ndarray) -> bytes:
+    """One compressed value for many fragments, ordered by subgroup.
+
+    A negative size stands for a fragment without text.
+    """
+    parts = [np.bincount(subgroups, minlength=_SUBGROUPS), np.diff(ids, prepend=0), marks, starts.astype(np.int32),
+             sizes.astype(np.int32), text]
+    raw = b"".join([p.tobytes() for p in parts])
+    return len(raw).to_bytes(8, "little") + pa.Codec("zstd", _LEVEL).compress(raw, asbytes=True)
 
 
-def _unpack(value: bytes) -> tuple:
+def _unpack(value: bytes) -> list[tuple]:
+    """(ids, marks, starts, sizes, text) of every subgroup."""
     raw = pa.decompress(value[8:], decompressed_size=int.from_bytes(value[:8], "little"), codec="zstd", asbytes=True)
-    n = int(np.frombuffer(raw, np.int64, 1)[0])
-    numbers = np.frombuffer(raw, np.int64, 4 * n, 8).reshape(4, n)
-    return np.cumsum(numbers[0]), numbers[1], numbers[2], numbers[3], np.frombuffer(raw, np.uint8, offset=8 + 32 * n)
+    counts = np.frombuffer(raw, np.int64, _SUBGROUPS)
+    n, at = int(counts.sum()), 8 * _SUBGROUPS
+    ids, marks = np.frombuffer(raw, np.int64, 2 * n, at).reshape(2, n)
+    starts, sizes = np.frombuffer(raw, np.int32, 2 * n, at + 16 * n).reshape(2, n).astype(np.int64)
+    text = np.frombuffer(raw, np.uint8, offset=at + 24 * n)
+    cuts = np.cumsum(counts)[:-1]
+    text_cuts = np.concatenate([[0], np.cumsum(np.maximum(sizes, 0))])[cuts]
+    return list(zip(*(np.split(x, cuts) for x in (np.cumsum(ids), marks, starts, sizes)), np.split(text, text_cuts)))
 
 
 def _earliest(ids: np.ndarray, groups: np.ndarray) -> np.ndarray:
@@ -143,12 +154,13 @@ def _send(length: int, groups: int, common: np.ndarray):
         ids, marks, starts, offsets, sizes, keys, whole = (np.concatenate([p[i] for p in parts]) for i in range(1, 8))
         text_sizes = np.where(_known_copies(data, ids, starts, sizes, whole), -sizes, sizes)
         group = (keys % np.uint64(groups)).astype(np.int64)
-        order = np.lexsort((ids, group))
+        subgroup = (keys // np.uint64(groups) % np.uint64(_SUBGROUPS)).astype(np.int64)
+        order = np.lexsort((ids, subgroup, group))
         cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
         rows = []
         for mine in np.split(order, cuts[1:]):
             sent = mine[text_sizes[mine] > 0]
-            rows.append((group[mine[0]], _pack(ids[mine], marks[mine], offsets[mine], text_sizes[mine],
+            rows.append((group[mine[0]], _pack(subgroup[mine], ids[mine], marks[mine], offsets[mine], text_sizes[mine],
                                                data[_ragged(starts[sent], sizes[sent])])))
         yield pa.RecordBatch.from_arrays([pa.array([int(r[0]) for r in rows], pa.int64()),
                                           pa.array([r[1] for r in rows], pa.binary())], ["group", "packed"])
@@ -179,33 +191,39 @@ def _repeats(length: int):
     """Find, among the fragments of a group, the strings that an earlier document holds."""
     def search(table: pa.Table) -> pa.Table:
         packed = [_unpack(v.as_py()) for v in table.column("packed")]
-        ids, marks, offsets, sizes = (np.concatenate([p[i] for p in packed]) for i in range(4))
-        data = np.concatenate([p[4] for p in packed])
-        sent = sizes > 0
-        spans = [(ids[~sent], marks[~sent], offsets[~sent], offsets[~sent] - sizes[~sent])]
-        ids, marks, offsets, sizes = ids[sent], marks[sent], offsets[sent], sizes[sent]
-        starts = np.cumsum(sizes) - sizes
-        hashes = SubstringHash(data)
-        copied = _known_copies(data, ids, starts, sizes, hashes.of(starts, sizes))
-        spans.append((ids[copied], marks[copied], offsets[copied], offsets[copied] + sizes[copied]))
-        ids, marks, offsets, sizes, starts = (x[~copied] for x in (ids, marks, offsets, sizes, starts))
-        counts = sizes - (length - 1)
-        suffixes = _ragged(starts, counts)
-        owner = np.repeat(np.arange(len(ids)), counts)
-        gone = _held_earlier(hashes, suffixes, ids[owner], length)
-        # Neighbouring strings that go, within one fragment, make one span.
-        run = np.where(gone, owner, -1)
-        run_start = np.flatnonzero(gone & (np.diff(run, prepend=-1) != 0))
-        run_stop = np.flatnonzero(gone & (np.diff(run, append=-1) != 0))
-        of = owner[run_start]
-        begin = offsets[of] + suffixes[run_start] - starts[of]
-        spans.append((ids[of], marks[of], begin, begin + run_stop - run_start + length))
-        return pa.table([pa.array(np.concatenate([s[i] for s in spans]), pa.int64()) for i in range(4)],
+        found = [_search(list(parts), length) for parts in zip(*packed)]
+        return pa.table([pa.array(np.concatenate([f[i] for f in found]), pa.int64()) for i in range(4)],
                         names=["id", "mark", "start", "stop"])
 
     return search
 
 
+def _search(packed: list[tuple], length: int) -> list[np.ndarray]:
+    """Ids, marks, starts and stops of the spans to remove from some fragments."""
+    ids, marks, offsets, sizes = (np.concatenate([p[i] for p in packed]) for i in range(4))
+    data = np.concatenate([p[4] for p in packed])
+    sent = sizes > 0
+    spans = [(ids[~sent], marks[~sent], offsets[~sent], offsets[~sent] - sizes[~sent])]
+    ids, marks, offsets, sizes = ids[sent], marks[sent], offsets[sent], sizes[sent]
+    starts = np.cumsum(sizes) - sizes
+    hashes = SubstringHash(data)
+    copied = _known_copies(data, ids, starts, sizes, hashes.of(starts, sizes))
+    spans.append((ids[copied], marks[copied], offsets[copied], offsets[copied] + sizes[copied]))
+    ids, marks, offsets, sizes, starts = (x[~copied] for x in (ids, marks, offsets, sizes, starts))
+    counts = sizes - (length - 1)
+    suffixes = _ragged(starts, counts)
+    owner = np.repeat(np.arange(len(ids)), counts)
+    gone = _held_earlier(hashes, suffixes, ids[owner], length)
+    # Neighbouring strings that go, within one fragment, make one span.
+    run = np.where(gone, owner, -1)
+    run_start = np.flatnonzero(gone & (np.diff(run, prepend=-1) != 0))
+    run_stop = np.flatnonzero(gone & (np.diff(run, append=-1) != 0))
+    of = owner[run_start]
+    begin = offsets[of] + suffixes[run_start] - starts[of]
+    spans.append((ids[of], marks[of], begin, begin + run_stop - run_start + length))
+    return [np.concatenate([s[i] for s in spans]) for i in range(4)]
+
+
 def _held_earlier(hashes: SubstringHash, suffixes: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
     """For each suffix, whether one with a smaller id agrees in ``length`` bytes.
 
