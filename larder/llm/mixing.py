@@ -134,6 +134,6 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
     as often as the one taken most; rows with a null id are left out.
     """
     plan = plan_mix(docs, id_col, source_col, text_col, **policy).filter("copies > 0")
-    copies = plan.groupBy(F.col(id_col).alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(copies, docs[id_col] == copies["_id"])
-                .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*[docs[c] for c in docs.columns]))
+    copies = plan.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+    whole = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
+    return whole.join(copies, "id").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

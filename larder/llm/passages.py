@@ -26,17 +26,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from larder.llm.suffixsort import SubstringHash, same_bytes, sort_suffixes
-from larder.llm.words import parts_for, stored, to_bytes
+from larder.llm.words import parts_for, to_bytes
 
 _KEY = 12
 _BLOCK = 1 << 19           # bytes hashed at a time
 _SENT_TOGETHER = 16 << 20  # bytes of text whose fragments are packed together
 _GROUP_BYTES = 8 << 20     # bytes of text behind one group
 _SUBGROUPS = 8             # parts of a group that are searched one after another
-_LEVEL = 4                 # of compression
+_LEVEL = 6                 # of compression
 _COMMON = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_SPAN = "id bigint, mark bigint, start bigint, stop bigint"
+# A span is one number, start * _REACH + stop: many millions of them are shuffled.
+_REACH = 1 << 31
+_SPAN = "id bigint, mark bigint, span bigint"
 
 
 def _mixed(h: np.ndarray) -> np.ndarray:
@@ -192,8 +194,8 @@ def _repeats(length: int):
     def search(table: pa.Table) -> pa.Table:
         packed = [_unpack(v.as_py()) for v in table.column("packed")]
         found = [_search(list(parts), length) for parts in zip(*packed)]
-        return pa.table([pa.array(np.concatenate([f[i] for f in found]), pa.int64()) for i in range(4)],
-                        names=["id", "mark", "start", "stop"])
+        ids, marks, starts, stops = (np.concatenate([f[i] for f in found]) for i in range(4))
+        return pa.table({"id": ids, "mark": marks, "span": starts * _REACH + stops})
 
     return search
 
@@ -269,7 +271,7 @@ def _common_keys(docs: DataFrame, total: int, sample_bytes: int, often: int) ->
 
 
 def removed_spans(docs: DataFrame, length: int = 50, sample_bytes: int = 8 << 20, often: int = 12) -> DataFrame:
-    """Spans of UTF-8 bytes to remove, as (id, mark, start, stop); they may overlap.
+    """Spans of UTF-8 bytes to remove, as (id, mark, span); they may overlap.
 
     ``docs`` has the columns id (bigint), mark (bigint) and text. ``mark`` is
     passed on to tell rows apart that share an id.
@@ -295,8 +297,7 @@ def _cut(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, bytes, int]]
         if not found.is_valid or not len(found.values):
             yield raw, raw, 0
             continue
-        starts, stops = (found.values.field(i).to_numpy() for i in range(2))
-        starts, stops = _joined_spans(starts, stops)
+        starts, stops = _joined_spans(*np.divmod(found.values.to_numpy(), _REACH))
         edges = zip([0, *stops.tolist()], [*starts.tolist(), len(raw)])
         yield raw, b"".join([raw[a:b] for a, b in edges]), len(starts)
 
@@ -316,17 +317,15 @@ def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """``docs`` with a column _spans of removed spans, null where nothing goes."""
+    """Every row of ``docs`` as a struct (doc) beside its removed spans, null where nothing goes."""
     key = F.col(id_col).cast("bigint")
     ids = docs.select(key.alias("id")).groupBy("id").count()
     unique = ids.filter("id is not null and count > 1").isEmpty()
     mark = F.lit(0).cast("bigint") if unique else F.xxhash64(F.col(text_col))
     slim = docs.select(key.alias("id"), mark.alias("mark"), F.col(text_col).alias("text"))
-    spans = stored(removed_spans(slim, length), "spans")
-    packed = spans.groupBy(F.col("id").alias("_id"), F.col("mark").alias("_mark")).agg(
-        F.collect_list(F.struct("start", "stop")).alias("_spans"))
-    same_row = key == F.col("_id")
-    return docs.join(packed, same_row if unique else same_row & (mark == F.col("_mark")), "left")
+    spans = removed_spans(slim, length).groupBy("id", "mark").agg(F.collect_list("span").alias("spans"))
+    whole = docs.select(key.alias("id"), mark.alias("mark"), F.struct("*").alias("doc"))
+    return whole.join(spans, "id" if unique else ["id", "mark"], "left").select("doc", "spans")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -340,7 +339,8 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     judged = _with_spans(docs, id_col, text_col, length)
     summary = F.arrow_udf(_summary, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
-    return judged.select(id_col, summary(text_col, "_spans").alias("_s")).select(id_col, "_s.*")
+    return (judged.select(F.col("doc")[id_col].alias("id"), summary(F.col("doc")[text_col], "spans").alias("summary"))
+                  .select(F.col("id").alias(id_col), "summary.*"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -352,4 +352,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     judged = _with_spans(docs, id_col, text_col, length)
     kept_text = F.arrow_udf(_kept_text, "string")
-    return judged.withColumn(text_col, kept_text(text_col, "_spans")).select(*docs.columns)
+    kept = kept_text(F.col("doc")[text_col], "spans")
+    return judged.select(*[(kept if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])

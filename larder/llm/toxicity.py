@@ -141,7 +141,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                     .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"), turn.alias("turn"))
                     .dropDuplicates(["_id"]).orderBy("turn").limit(sample_rows))
     chosen = stored(chosen, "labelled")
-    texts = docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"]).select(text_col, F.col("label").cast("int"))
+    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    texts = slim.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("text", F.col("label").cast("int"))
     lexicon = sorted({s.encode() for s in INSULTS} | set(_lexicon_of(texts)))
     rows = stored(text_features(docs, lexicon, id_col, text_col), "features")
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
