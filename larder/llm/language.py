@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.words import parts_for, stored, to_bytes
 
-_TOGETHER = 24 << 20      # bytes of text whose tokens are packed together
-_GROUP_BYTES = 16 << 20   # bytes of text behind one group
+_TOGETHER = 12 << 20      # bytes of text whose tokens are packed together
+_GROUP_BYTES = 10 << 20   # bytes of text behind one group
 _END = xxhash.xxh64_intdigest(b"\n")  # no word contains a line break
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Log ratios to the uniform estimate are rounded to quarters of a power of two.
