@@ -7,7 +7,7 @@ their own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from decimal import Decimal
 
 # Contract classifier: ordered (keyword, category) rules. The first rule whose
@@ -70,16 +70,7 @@ RISK_NOTES: dict[int, str] = {
 RISK_STATUS: dict[int, str] = {2: "위험", 1: "주의", 0: "정상"}
 
 # Demand model settings.
-DEMAND_FEATURES: tuple[str, ...] = (
-    "actual_meal_cnt",
-    "student_cnt",
-    "month",
-    "day_of_week",
-    "is_weekend",
-    "lag_1",
-    "lag_3",
-    "rolling_7_mean",
-)
+CALENDAR_FEATURES: tuple[str, ...] = ("actual_meal_cnt", "student_cnt", "month", "day_of_week", "is_weekend")
 
 
 @dataclass(frozen=True)
@@ -94,7 +85,12 @@ class ModelConfig:
     forest_bins: int = 32
     forest_memory_mb: int = 1024
     seed: int = 42
-    features: tuple[str, ...] = field(default=DEMAND_FEATURES)
+
+    @property
+    def features(self) -> tuple[str, ...]:
+        """Names of the model's inputs; lag and window lengths are part of them."""
+        lags = dict.fromkeys(("lag_1", f"lag_{self.lag_days}"))
+        return (*CALENDAR_FEATURES, *lags, f"rolling_{self.trailing_rows}_mean")
 
 
 # Raw CSV headers (Korean, as published) and the column names they map to.

@@ -10,7 +10,7 @@ from larder.functions.parse import (
     parse_flexible_date,
     parse_positive_whole,
     parse_decimal_amount,
-    parse_plain_number,
+    parse_number,
     parse_whole_number,
 )
 from larder.functions.calendar import month_start, month_end, day_of_week, month_label
@@ -27,7 +27,7 @@ from larder.functions.rules import (
 __all__ = [
     "strip_text", "WHITESPACE_CLASS",
     "parse_compact_date", "parse_flexible_date", "parse_positive_whole",
-    "parse_decimal_amount", "parse_plain_number", "parse_whole_number",
+    "parse_decimal_amount", "parse_number", "parse_whole_number",
     "month_start", "month_end", "day_of_week", "month_label",
     "classify_contract", "map_school_type", "risk_tier", "risk_note", "risk_status",
     "clip_column", "coverage_ratio",

@@ -40,10 +40,14 @@ def parse_flexible_date(col: Column | str) -> Column:
     )
 
 
-def parse_plain_number(col: Column | str, decimal_type: str = "decimal(38,10)") -> Column:
-    """Trimmed text as a plain decimal number (digits, optional fraction)."""
+# A number with an optional exponent of up to three digits; longer ones overflow Spark's decimals.
+_NUMBER = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?0*[0-9]{1,3})?$"
+
+
+def parse_number(col: Column | str) -> Column:
+    """Trimmed text as a double, plain or with an exponent; words and ``NaN`` give null."""
     c = strip_text(_c(col))
-    return F.when(c.rlike("^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)$"), c.try_cast(decimal_type))
+    return F.when(c.rlike(_NUMBER), c.try_cast("double"))
 
 
 def parse_positive_whole(col: Column | str) -> Column:
@@ -72,5 +76,4 @@ def parse_decimal_amount(col: Column | str, decimal_type: str = "decimal(15,2)")
     values that do not fit the target type.
     """
     c = strip_text(_c(col))
-    pattern = "^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$"
-    return F.when(c.rlike(pattern), c.try_cast(decimal_type))
+    return F.when(c.rlike(_NUMBER), c.try_cast(decimal_type))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from larder import config
 from larder.functions import coverage_ratio, month_end, month_start, risk_note, risk_tier
 from larder.functions import sql_text as _q
-from larder.operators.common import collect_bounded
+from larder.operators.common import require_rows
 from larder.operators.contracts import CONTRACT_STAGE_CTE
 from larder.operators.loading import STORED_MEALS_CTE
 from larder.operators.meals import MEAL_STAGE_CTE
@@ -36,31 +36,19 @@ def monthly_headcount(meals: DataFrame) -> DataFrame:
                  .agg(F.sum("actual_meal_cnt").cast("long").alias("actual_meal_cnt")))
 
 
-def costed_categories(categories: DataFrame) -> list[tuple[int, object]]:
-    """(category_id, cost_per_person) of categories with a positive cost.
-
-    The category dimension is small and checked to be so; fails when no
-    category has a positive cost, since demand could not be estimated.
-    """
-    rows = collect_bounded(
-        categories.filter(F.col("cost_per_person") > 0).select("category_id", "cost_per_person"),
-        "food categories")
-    if not rows:
-        raise ValueError("monthly balance: no food category has a positive cost_per_person")
-    return [(r[0], r[1]) for r in rows]
-
-
 def category_demand(headcount: DataFrame, categories: DataFrame) -> DataFrame:
     """Monthly demand cost per costed category: headcount x cost_per_person.
 
-    Every costed category gets demand, contracted or not. The category list
-    is a checked small literal, expanded with ``explode`` so no cartesian
-    join appears in the plan.
+    Every costed category gets demand, contracted or not. The categories
+    form one array (a scalar subquery) that ``explode`` expands per month, so
+    no cartesian join appears in the plan. Fails when no category has a
+    positive cost, since demand could not be estimated.
     """
-    costs = costed_categories(categories)
-    pairs = F.array(*[F.struct(F.lit(cid).cast("long").alias("category_id"),
-                               F.lit(cost).cast("decimal(10,2)").alias("cost"))
-                      for cid, cost in costs])
+    costed = categories.filter(F.col("cost_per_person") > 0)
+    require_rows(costed, "monthly balance: no food category has a positive cost_per_person")
+    pairs = costed.agg(F.collect_list(F.struct(
+        F.col("category_id").cast("long").alias("category_id"),
+        F.col("cost_per_person").cast("decimal(10,2)").alias("cost")))).scalar()
     expanded = headcount.select("school_id", "month", "actual_meal_cnt",
                                 F.explode(pairs).alias("_c"))
     return expanded.select(

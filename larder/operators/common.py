@@ -124,20 +124,6 @@ def stack_counts(agg_row: DataFrame, mapping: dict[str, Column]) -> DataFrame:
     return wide.selectExpr(f"stack({len(names)}, {args}) as (reason, rows)")
 
 
-def spread_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
-
-    A raw feed stored as one large row group scans in a single task, which
-    leaves the per-row parsing on one core. Large inputs already have more
-    splits than cores and pass through unchanged, so this never adds a
-    shuffle at scale.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint to the shared folder: later actions reuse the rows, and a
     lost executor does not send them back through the whole lineage."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
 from larder.functions import sql_text as _q
 from larder.operators.common import (
-    first_valid_by_order, reason_counts, require_columns, require_rows, spread_input, stack_counts,
+    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts,
 )
 from larder.operators.loading import resolve_contracts
 from larder.schemas import CONTRACT_STORE_KEY
@@ -27,17 +27,14 @@ CONTRACT_AUDIT_REASONS = ("missing_field", "bad_amount", "duplicate", "unknown_s
                           "no_supplier", "same_store_key", "kept")
 
 
-def stage_contract_feed(feed: DataFrame, spread: bool = True) -> DataFrame:
+def stage_contract_feed(feed: DataFrame) -> DataFrame:
     """Parse every raw row and tag the first rule it fails.
 
     ``stage`` is 'missing_field' (no school name or an invalid date),
     'bad_amount' or 'valid'. Names are trimmed; the contract name and both
-    regions keep their text as sent. With ``spread`` a scan with fewer
-    splits than cores is spread over all of them first.
+    regions keep their text as sent.
     """
     require_columns(feed, CONTRACT_FEED_COLUMNS, "contract feed")
-    if spread:
-        feed = spread_input(feed)
     dates = {c: parse_flexible_date(c) for c in ("contract_date", "delivery_start", "delivery_end")}
     amount = parse_decimal_amount("contract_amount", "decimal(15,2)")
     missing = F.col("school_name").isNull()
@@ -68,7 +65,7 @@ def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFra
     """
     if check_nonempty:
         # Testing the plain scan stops at the first valid row.
-        require_rows(stage_contract_feed(feed, spread=False).filter(F.col("stage") == "valid"),
+        require_rows(stage_contract_feed(feed).filter(F.col("stage") == "valid"),
                      "contract feed cleaning")
     staged = stage_contract_feed(feed)
     # Invalid rows never share all nine fields with a valid one, but keeping

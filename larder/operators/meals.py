@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from larder.functions import (
-    clip_column, day_of_week, parse_compact_date, parse_plain_number,
+    clip_column, day_of_week, parse_compact_date, parse_number,
     parse_positive_whole, strip_text,
 )
 from larder.functions import sql_text as _q
 from larder.operators.common import (
-    first_valid_by_order, reason_counts, require_columns, require_rows, spread_input, stack_counts,
+    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts,
 )
 
 MEAL_FEED_COLUMNS = ("src_file", "line_no", "school_name", "meal_date", "actual_meal_cnt",
@@ -26,21 +26,18 @@ FILE_ORDER = ("src_file", "line_no")
 MEAL_AUDIT_REASONS = ("missing_field", "bad_count", "duplicate", "unknown_school", "kept")
 
 
-def stage_meal_feed(feed: DataFrame, spread: bool = True) -> DataFrame:
+def stage_meal_feed(feed: DataFrame) -> DataFrame:
     """Parse every raw row and tag the first rule it fails.
 
     ``stage`` is 'missing_field', 'bad_count' or 'valid'. Parsed columns keep
-    the output names; the raw text is not carried further. With ``spread`` a
-    scan with fewer splits than cores is spread over all of them first.
+    the output names; the raw text is not carried further.
     """
     require_columns(feed, MEAL_FEED_COLUMNS, "meal feed")
-    if spread:
-        feed = spread_input(feed)
     meal_date = parse_compact_date("meal_date")
     count = parse_positive_whole("actual_meal_cnt")
     present = (F.col("school_name").isNotNull() & F.col("menu_type").isNotNull()
                & meal_date.isNotNull())
-    waste = clip_column(parse_plain_number("waste_rate"), 0, 100).cast("double")
+    waste = clip_column(parse_number("waste_rate"), 0, 100).cast("double")
     return feed.select(
         strip_text("school_name").alias("school_name"),
         meal_date.alias("meal_date"),
@@ -54,9 +51,9 @@ def stage_meal_feed(feed: DataFrame, spread: bool = True) -> DataFrame:
     )
 
 
-def valid_meal_rows(feed: DataFrame, spread: bool = True) -> DataFrame:
+def valid_meal_rows(feed: DataFrame) -> DataFrame:
     """Rows passing rules (1) and (2), trimmed, before de-duplication."""
-    return stage_meal_feed(feed, spread).filter(F.col("stage") == "valid").drop("stage")
+    return stage_meal_feed(feed).filter(F.col("stage") == "valid").drop("stage")
 
 
 def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
@@ -68,7 +65,7 @@ def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
     if check_nonempty:
         # A key survives whenever one of its rows is valid, so testing the
         # valid rows stops at the first one instead of running the shuffle.
-        require_rows(valid_meal_rows(feed, spread=False), "meal feed cleaning")
+        require_rows(valid_meal_rows(feed), "meal feed cleaning")
     staged = stage_meal_feed(feed)
     firsts = first_valid_by_order(staged, MEAL_KEY, FILE_ORDER, F.col("stage") == "valid",
                                   keep=["actual_meal_cnt", "waste_rate", *FILE_ORDER])

@@ -51,8 +51,8 @@ def report_supply_vs_demand(contracts: DataFrame, meal_records: DataFrame, schoo
         "school_id", "category_id", "month", "demand_cost")
     joined = supply.join(demand, ["school_id", "category_id", "month"], "left")
     ratio = F.when(F.col("demand_cost") > 0,
-                   F.round(F.col("supply_cost").cast("decimal(20,2)") * 100
-                           / F.col("demand_cost").cast("decimal(20,2)"), 1))
+                   F.round(F.col("supply_cost").cast("decimal(26,2)") * 100
+                           / F.col("demand_cost").cast("decimal(26,2)"), 1))
     named = (joined.join(schools.select("school_id", "school_name"), "school_id")
                    .join(categories.select("category_id", "category_name"), "category_id"))
     out = named.select(
@@ -75,7 +75,7 @@ def report_open_risks(risk_log: DataFrame, schools: DataFrame, categories: DataF
 
 
 def _line_total() -> F.Column:
-    return F.round(F.col("quantity") * F.col("unit_price"), 2).cast("decimal(12,2)")
+    return F.round(F.col("quantity") * F.col("unit_price"), 2)
 
 
 def report_monthly_deliveries(deliveries: DataFrame, schools: DataFrame) -> DataFrame:

@@ -120,20 +120,19 @@ def site_master_diff(sites: DataFrame, schools: DataFrame) -> DataFrame:
                        "old_school_type", "new_school_type")
 
 
-def add_new_schools(schools: DataFrame, sites: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
-    """Stored schools plus built schools whose exact name is not stored yet.
+def new_schools(schools: DataFrame, sites: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
+    """Built schools whose exact name is not stored yet, as rows to store.
 
-    Stored rows win and are returned unchanged; new rows get ids above the
-    current maximum and the load time.
+    They get ids above the current maximum and the load time. A school
+    without a name counts as stored once one such school is stored.
     """
     cols = [f.name for f in schemas.SCHOOLS.fields]
-    new = sites.select(*SITE_COLUMNS).join(schools.select("school_name"), "school_name", "left_anti")
-    if new.isEmpty():
-        return schools.select(*cols)
+    stored = schools.select(F.col("school_name").alias("_stored_name"))
+    new = sites.select(*SITE_COLUMNS).join(stored, F.col("school_name").eqNullSafe(F.col("_stored_name")), "left_anti")
     stamp = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     with_ids = assign_dense_ids(new.withColumn("created_at", F.lit(stamp).cast("timestamp")),
                                 "school_id", next_id(schools, "school_id"))
-    return schools.select(*cols).unionByName(with_ids.select(*cols))
+    return with_ids.select(*cols)
 
 
 # Reference SQL (DuckDB) for the site master; tests compare with it.

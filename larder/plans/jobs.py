@@ -9,6 +9,7 @@ a folder of their own and return what was stored.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -16,9 +17,13 @@ from larder import schemas
 from larder.operators import approx, contracts as con, demand as dem, forecast as fc, loading as load
 from larder.operators import meals as mea, quality, reports as rep, risklog, riskviews as rv, sites
 from larder.plans.inputs import Inputs
+from larder.operators.common import materialize
 from larder.session import scratch_path
+from larder.sources.export import write_csv_with_bom
 from larder.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 MANUAL_TRAIN_END = dt.date(2024, 10, 31)
 MANUAL_TEST_START = dt.date(2024, 11, 1)
 
@@ -198,6 +203,10 @@ def _features(inp: Inputs) -> DataFrame:
 def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ingredient demand per school from this run's cleaned meals."""
     inp = Inputs(spark, data_dir)
+    missing = dem.meals_without_recipe(inp.clean_meals, inp.table("menu_recipe"))
+    rows, menus = missing.agg(F.coalesce(F.sum("meal_rows"), F.lit(0)), F.count(F.lit(1))).first()
+    if rows:
+        log.warning("%d meals of %d menus have no recipe and give no ingredient demand", rows, menus)
     return dem.ingredient_demand(inp.clean_meals, inp.table("menu_recipe"), inp.schools)
 
 
@@ -248,12 +257,16 @@ def forest_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test metrics of both models and the winner."""
-    return _models(spark, data_dir).comparison
+    comparison = _models(spark, data_dir).comparison
+    write_csv_with_bom(comparison, scratch_path(spark, "model-comparison"))
+    return comparison
 
 
 def demand_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row scored with the winning model."""
-    return fc.forecast_all(_models(spark, data_dir))
+    predictions = materialize(fc.forecast_all(_models(spark, data_dir)))
+    write_csv_with_bom(predictions, scratch_path(spark, "predictions"))
+    return predictions
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from larder import schemas
 from larder.config import ModelConfig
 from larder.operators import balance as bal, contracts as con, demand as dem, forecast as fc
+from larder.operators.common import materialize
 from larder.operators import loading as load, meals as mea, risklog, riskviews as rv, sites
 from larder.sources.export import write_csv_with_bom
 from larder.sources.store import TableStore
@@ -39,15 +40,14 @@ def load_sites(spark: SparkSession, register: DataFrame, enrolment: DataFrame, s
     """
     built = sites.build_site_master(register, enrolment, with_position=True)
     preview = sites.site_master_preview(built)
-    if csv_out:
-        write_csv_with_bom(built.select(*sites.SITE_COLUMNS), csv_out)
     current = store.read("schools", schemas.SCHOOLS)
     if dry_run:
-        return SiteLoad(current, preview, csv_out)
-    updated = sites.add_new_schools(current, built.select(*sites.SITE_COLUMNS))
-    added = updated.join(current.select("school_name"), "school_name", "left_anti")
+        return SiteLoad(current, preview, None)
+    if csv_out:
+        write_csv_with_bom(built.select(*sites.SITE_COLUMNS), csv_out)
+    added = sites.new_schools(current, built)
     if not added.isEmpty():
-        store.append("schools", added.select(*[f.name for f in schemas.SCHOOLS.fields]), token="sites")
+        store.append("schools", added, token="sites")
     return SiteLoad(store.read("schools", schemas.SCHOOLS), preview, csv_out)
 
 
@@ -56,6 +56,8 @@ class RunOutputs:
     risk_log: DataFrame
     comparison: DataFrame
     output_dir: str
+    meal_rejects: DataFrame | None = None
+    contract_rejects: DataFrame | None = None
 
 
 def seed_store(store: TableStore, schools: DataFrame, suppliers: DataFrame, risk_log: DataFrame) -> None:
@@ -77,7 +79,8 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
     data are written below ``output_root`` in a folder of this run.
     """
     out = f"{output_root.rstrip('/')}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    clean_meals = mea.clean_meal_feed(meal_feed)
+    clean_meals = materialize(mea.clean_meal_feed(meal_feed))
+    meal_rejects = contract_rejects = None
     clean_contracts = con.clean_contract_feed(contract_feed)
     schools = store.read("schools", schemas.SCHOOLS)
     if skip_load:
@@ -85,10 +88,11 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
             raise ValueError("re-analysis needs stored meal records and contracts")
     else:
         suppliers = store.read("suppliers", schemas.SUPPLIERS)
-        load.load_meal_records(store, clean_meals, schools)
-        load.load_contracts(store, clean_contracts, schools, suppliers, categories)
+        _, meal_rejects = load.load_meal_records(store, clean_meals, schools)
+        _, contract_rejects, _ = load.load_contracts(store, clean_contracts, schools, suppliers, categories)
 
     # Demand model over this run's meals.
+    dem.meals_without_recipe(clean_meals, menu_recipe).write.parquet(f"{out}/meals_without_recipe")
     demand = dem.ingredient_demand(clean_meals, menu_recipe, schools)
     features = dem.demand_features(demand, cfg)
     models = fc.DemandModels(features, cfg)
@@ -110,4 +114,4 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
     rv.risk_matrix(risk, schools, categories).write.parquet(f"{out}/risk_matrix")
     fc.actual_vs_predicted(models).write.parquet(f"{out}/actual_vs_predicted")
     rv.top_category_balance(risk, categories).write.parquet(f"{out}/top_category_balance")
-    return RunOutputs(store.read("risk_log", schemas.RISK_LOG), comparison, out)
+    return RunOutputs(store.read("risk_log", schemas.RISK_LOG), comparison, out, meal_rejects, contract_rejects)
