@@ -1,4 +1,4 @@
-"""Cases beyond former limits: other streams in one store, reloads, large amounts, many categories."""
+"""Several streams in one store, repeated loads, large amounts and many categories."""
 
 from __future__ import annotations
 
