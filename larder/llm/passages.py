@@ -290,10 +290,24 @@ def _joined_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     return starts[np.concatenate([[0], gap + 1])], stops[np.append(gap, len(stops) - 1)]
 
 
+def _pressed(texts: pa.Array) -> pa.Array:
+    """Texts as compressed bytes behind their length: the join with the spans shuffles every text."""
+    press = pa.Codec("zstd", 1).compress
+    raws = (raw.as_py() for raw in texts.cast(pa.binary()))
+    return pa.array([None if raw is None else len(raw).to_bytes(8, "little") + press(raw, asbytes=True) for raw in raws],
+                    pa.binary())
+
+
+def _unpressed(value: bytes | None) -> bytes:
+    if value is None:
+        return b""
+    return pa.decompress(value[8:], decompressed_size=int.from_bytes(value[:8], "little"), codec="zstd", asbytes=True)
+
+
 def _cut(texts: pa.Array, spans: pa.Array) -> Iterator[tuple[bytes, bytes, int]]:
-    """(text, what stays of it, number of removed runs) for every row, as bytes."""
+    """(text, what stays of it, number of removed runs) for every compressed text, as bytes."""
     for text, found in zip(texts, spans):
-        raw = to_bytes(text.as_py())
+        raw = _unpressed(text.as_py())
         if not found.is_valid or not len(found.values):
             yield raw, raw, 0
             continue
@@ -311,21 +325,23 @@ def _summary(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _kept_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    kept = [text.as_py() if not n else rest.decode("utf-8", "ignore")
-            for text, (_, rest, n) in zip(texts, _cut(texts, spans))]
+    kept = [rest.decode("utf-8", "ignore") if text.is_valid else None
+            for text, (_, rest, _) in zip(texts, _cut(texts, spans))]
     return pa.array(kept, pa.string())
 
 
 def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """Every row of ``docs`` as a struct (doc) beside its removed spans, null where nothing goes."""
+    """Every row of ``docs``: its compressed text, its other columns (doc) and its removed spans, null where nothing goes."""
     key = F.col(id_col).cast("bigint")
     ids = docs.select(key.alias("id")).groupBy("id").count()
     unique = ids.filter("id is not null and count > 1").isEmpty()
     mark = F.lit(0).cast("bigint") if unique else F.xxhash64(F.col(text_col))
+    same_row = ["id"] if unique else ["id", "mark"]
     slim = docs.select(key.alias("id"), mark.alias("mark"), F.col(text_col).alias("text"))
-    spans = removed_spans(slim, length).groupBy("id", "mark").agg(F.collect_list("span").alias("spans"))
-    whole = docs.select(key.alias("id"), mark.alias("mark"), F.struct("*").alias("doc"))
-    return whole.join(spans, "id" if unique else ["id", "mark"], "left").select("doc", "spans")
+    spans = removed_spans(slim, length).groupBy(*same_row).agg(F.collect_list("span").alias("spans"))
+    text = F.arrow_udf(_pressed, "binary")(F.col(text_col))
+    whole = docs.select(key.alias("id"), mark.alias("mark"), text.alias("text"), F.struct("*").dropFields(text_col).alias("doc"))
+    return whole.join(spans, same_row, "left").select("text", "doc", "spans")
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
@@ -337,9 +353,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Null texts count as empty. Rows that share an id never remove from each
     other; rows with a null id lose nothing and remove nothing.
     """
-    judged = _with_spans(docs, id_col, text_col, length)
+    judged = _with_spans(docs.select(id_col, text_col), id_col, text_col, length)
     summary = F.arrow_udf(_summary, "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
-    return (judged.select(F.col("doc")[id_col].alias("id"), summary(F.col("doc")[text_col], "spans").alias("summary"))
+    return (judged.select(F.col("doc")[id_col].alias("id"), summary("text", "spans").alias("summary"))
                   .select(F.col("id").alias(id_col), "summary.*"))
 
 
@@ -352,5 +368,5 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     """
     judged = _with_spans(docs, id_col, text_col, length)
     kept_text = F.arrow_udf(_kept_text, "string")
-    kept = kept_text(F.col("doc")[text_col], "spans")
+    kept = kept_text("text", "spans")
     return judged.select(*[(kept if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns])
