@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+_COMPARED = 1 << 20
+
+
 class SubstringHash:
     """Hashes of substrings of one buffer, modulo 2**64.
 
@@ -118,10 +121,17 @@ def sort_suffixes(hashes: SubstringHash, suffixes: np.ndarray, depth: int) -> tu
 
 
 def same_bytes(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """Whether substrings at a and b of the given sizes are equal, byte by byte."""
-    if not len(a):
-        return np.zeros(0, bool)
-    shift = np.cumsum(size) - size
-    step = np.arange(int(size.sum())) - np.repeat(shift, size)
-    equal = data[np.repeat(a, size) + step] == data[np.repeat(b, size) + step]
-    return np.logical_and.reduceat(equal, shift)
+    """Whether substrings at a and b of the given sizes (1 or more) are equal, byte by byte.
+
+    Compares about ``_COMPARED`` bytes at a time, whose indexes take eight times their room.
+    """
+    ends = np.cumsum(size)
+    cuts = np.unique(np.searchsorted(ends, np.arange(0, int(size.sum()), _COMPARED), "right")).tolist()
+    equal = np.zeros(len(a), bool)
+    for first, last in zip(cuts, [*cuts[1:], len(a)]):
+        n = size[first:last]
+        shift = np.cumsum(n) - n
+        step = np.arange(int(n.sum())) - np.repeat(shift, n)
+        alike = data[np.repeat(a[first:last], n) + step] == data[np.repeat(b[first:last], n) + step]
+        equal[first:last] = np.logical_and.reduceat(alike, shift)
+    return equal
