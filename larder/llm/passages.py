@@ -30,7 +30,7 @@ from larder.llm.words import parts_for, to_bytes
 
 _KEY = 12
 _BLOCK = 1 << 19           # bytes hashed at a time
-_SENT_TOGETHER = 16 << 20  # bytes of text whose fragments are packed together
+_SENT_TOGETHER = 8 << 20   # bytes of text whose fragments are packed together
 _GROUP_BYTES = 8 << 20     # bytes of text behind one group
 _SUBGROUPS = 8             # parts of a group that are searched one after another
 _LEVEL = 6                 # of compression
