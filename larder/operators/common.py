@@ -25,6 +25,11 @@ def require_columns(df: DataFrame, required: Sequence[str], what: str) -> DataFr
     return df
 
 
+def with_optional_columns(df: DataFrame, *names: str) -> DataFrame:
+    """Add text columns that the input may lack, as nulls."""
+    return df.withColumns({n: F.lit(None).cast("string") for n in names if n not in df.columns})
+
+
 def require_rows(df: DataFrame, what: str) -> DataFrame:
     """Fail when the DataFrame has no rows (one cheap ``isEmpty`` job)."""
     if df.isEmpty():

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
 from larder.functions import sql_text as _q
 from larder.operators.common import (
-    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts,
+    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts, with_optional_columns,
 )
 from larder.operators.loading import resolve_contracts
 from larder.schemas import CONTRACT_STORE_KEY
@@ -32,8 +32,10 @@ def stage_contract_feed(feed: DataFrame) -> DataFrame:
 
     ``stage`` is 'missing_field' (no school name or an invalid date),
     'bad_amount' or 'valid'. Names are trimmed; the contract name and both
-    regions keep their text as sent.
+    regions keep their text as sent. A feed without contract names gives
+    nulls, which fall in the fallback category.
     """
+    feed = with_optional_columns(feed, "raw_contract_name")
     require_columns(feed, CONTRACT_FEED_COLUMNS, "contract feed")
     dates = {c: parse_flexible_date(c) for c in ("contract_date", "delivery_start", "delivery_end")}
     amount = parse_decimal_amount("contract_amount", "decimal(15,2)")

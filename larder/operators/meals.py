@@ -16,7 +16,7 @@ from larder.functions import (
 )
 from larder.functions import sql_text as _q
 from larder.operators.common import (
-    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts,
+    first_valid_by_order, reason_counts, require_columns, require_rows, stack_counts, with_optional_columns,
 )
 
 MEAL_FEED_COLUMNS = ("src_file", "line_no", "school_name", "meal_date", "actual_meal_cnt",
@@ -26,18 +26,21 @@ FILE_ORDER = ("src_file", "line_no")
 MEAL_AUDIT_REASONS = ("missing_field", "bad_count", "duplicate", "unknown_school", "kept")
 
 
-def stage_meal_feed(feed: DataFrame) -> DataFrame:
+def stage_meal_feed(feed: DataFrame, waste_max: float = 100) -> DataFrame:
     """Parse every raw row and tag the first rule it fails.
 
     ``stage`` is 'missing_field', 'bad_count' or 'valid'. Parsed columns keep
-    the output names; the raw text is not carried further.
+    the output names; the raw text is not carried further. Waste rates are
+    clipped to 0-``waste_max``: 100 for percentages, 1 for ratios. A feed
+    without waste rates gives nulls.
     """
+    feed = with_optional_columns(feed, "waste_rate")
     require_columns(feed, MEAL_FEED_COLUMNS, "meal feed")
     meal_date = parse_compact_date("meal_date")
     count = parse_positive_whole("actual_meal_cnt")
     present = (F.col("school_name").isNotNull() & F.col("menu_type").isNotNull()
                & meal_date.isNotNull())
-    waste = clip_column(parse_number("waste_rate"), 0, 100).cast("double")
+    waste = clip_column(parse_number("waste_rate"), 0, waste_max).cast("double")
     return feed.select(
         strip_text("school_name").alias("school_name"),
         meal_date.alias("meal_date"),
@@ -56,7 +59,7 @@ def valid_meal_rows(feed: DataFrame) -> DataFrame:
     return stage_meal_feed(feed).filter(F.col("stage") == "valid").drop("stage")
 
 
-def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
+def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True, waste_max: float = 100) -> DataFrame:
     """The cleaned meal feed: one row per (school_name, meal_date, menu_type).
 
     The surviving row is the first valid one in file order (src_file, then
@@ -66,7 +69,7 @@ def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
         # A key survives whenever one of its rows is valid, so testing the
         # valid rows stops at the first one instead of running the shuffle.
         require_rows(valid_meal_rows(feed), "meal feed cleaning")
-    staged = stage_meal_feed(feed)
+    staged = stage_meal_feed(feed, waste_max)
     firsts = first_valid_by_order(staged, MEAL_KEY, FILE_ORDER, F.col("stage") == "valid",
                                   keep=["actual_meal_cnt", "waste_rate", *FILE_ORDER])
     return firsts.select(

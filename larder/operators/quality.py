@@ -105,6 +105,14 @@ def stored_table_rules() -> list[Rule]:
               Rule("risk_log", "predicted_demand >= 0", F.col("predicted_demand") >= 0),
               Rule("risk_log", "stockout_risk_level in (0, 1, 2)", F.col("stockout_risk_level").isin(0, 1, 2)),
               _max_len("risk_log", "note", 255)]
+    rules += _not_null("meal_records", "meal_record_id", "school_id", "meal_date", "actual_meal_cnt", "menu_type")
+    rules += [Rule("meal_records", "actual_meal_cnt >= 0", F.col("actual_meal_cnt") >= 0),
+              Rule("meal_records", "waste_rate in 0-100", F.col("waste_rate").between(0, 100)),
+              _max_len("meal_records", "menu_type", 100), _max_len("meal_records", "note", 255)]
+    rules += _not_null("contracts", "contract_id", "school_id", "supplier_id", "category_id", "contract_date",
+                       "delivery_start", "delivery_end", "contract_amount")
+    rules += [Rule("contracts", "contract_amount > 0", F.col("contract_amount") > 0),
+              _max_len("contracts", "raw_contract_name", 255)]
     return rules
 
 
@@ -116,18 +124,21 @@ UNIQUE_KEYS: dict[str, tuple[str, ...]] = {
     "supplier_master": ("supplier_name",),
     "menu_recipe": ("menu_type", "ingredient_id"),
     "risk_log": ("school_id", "category_id", "log_date"),
+    "meal_records": ("school_id", "meal_date", "menu_type"),
+    "contracts": ("school_id", "supplier_id", "category_id", "contract_date", "delivery_start", "delivery_end",
+                  "contract_amount"),
 }
 
 ID_COLUMNS: dict[str, str] = {
     "schools": "school_id", "ingredients": "ingredient_id", "food_categories": "category_id",
     "supplier_master": "supplier_id", "deliveries": "delivery_id", "menu_recipe": "recipe_id",
-    "risk_log": "log_id",
+    "risk_log": "log_id", "meal_records": "meal_record_id", "contracts": "contract_id",
 }
 
 
 def constraint_violations(tables: dict[str, DataFrame], rules: list[Rule] | None = None,
                           unique_keys: dict[str, tuple[str, ...]] = UNIQUE_KEYS) -> DataFrame:
-    """Violating rows as (table, row_id, rule, detail).
+    """Violating rows of the given tables as (table, row_id, rule, detail).
 
     Row rules are evaluated in one pass per table, collecting the names of
     the failed rules into an array that is then exploded. Uniqueness is
@@ -135,13 +146,13 @@ def constraint_violations(tables: dict[str, DataFrame], rules: list[Rule] | None
     """
     rules = rules if rules is not None else stored_table_rules()
     parts = []
-    for table in sorted({r.table for r in rules}):
+    for table in sorted({r.table for r in rules} & set(tables)):
         df = tables[table]
         idc = ID_COLUMNS[table]
         failed = F.array_compact(F.array(*[F.when(~r.ok, F.lit(r.name)) for r in rules if r.table == table]))
         parts.append(df.select(F.lit(table).alias("table"), F.col(idc).cast("long").alias("row_id"),
                                F.explode(failed).alias("rule"), F.lit(None).cast("string").alias("detail")))
-    keys = [(t, (c,)) for t, c in ID_COLUMNS.items() if t in tables] + list(unique_keys.items())
+    keys = [(t, (c,)) for t, c in ID_COLUMNS.items() if t in tables] + [(t, k) for t, k in unique_keys.items() if t in tables]
     for table, key in keys:
         df = tables[table]
         idc = ID_COLUMNS[table]

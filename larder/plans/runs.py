@@ -70,16 +70,21 @@ def seed_store(store: TableStore, schools: DataFrame, suppliers: DataFrame, risk
 
 def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataFrame, categories: DataFrame,
                  menu_recipe: DataFrame, store: TableStore, output_root: str, skip_load: bool = False,
-                 cfg: ModelConfig = ModelConfig()) -> RunOutputs:
+                 cfg: ModelConfig = ModelConfig(), split: tuple[dt.date, dt.date] | None = None,
+                 waste_max: float = 100) -> RunOutputs:
     """The main run: load feeds, model demand, grade risk, upsert the log.
 
     With ``skip_load`` the feeds are still cleaned and modelled, but the
     balance uses only meals and contracts stored before; the run fails when
     the store holds none. Predictions, model comparison, alerts and chart
     data are written below ``output_root`` in a folder of this run.
+
+    ``split`` fixes the last training date and the first test date; without
+    it the training ratio decides. Give ``waste_max`` 1 for feeds that send
+    waste rates as ratios.
     """
     out = f"{output_root.rstrip('/')}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    clean_meals = materialize(mea.clean_meal_feed(meal_feed))
+    clean_meals = materialize(mea.clean_meal_feed(meal_feed, waste_max=waste_max))
     meal_rejects = contract_rejects = None
     clean_contracts = con.clean_contract_feed(contract_feed)
     schools = store.read("schools", schemas.SCHOOLS)
@@ -95,7 +100,7 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
     dem.meals_without_recipe(clean_meals, menu_recipe).write.parquet(f"{out}/meals_without_recipe")
     demand = dem.ingredient_demand(clean_meals, menu_recipe, schools)
     features = dem.demand_features(demand, cfg)
-    models = fc.DemandModels(features, cfg)
+    models = fc.DemandModels(features, cfg, *(split or ()))
     comparison = models.comparison
     write_csv_with_bom(comparison, f"{out}/model_comparison")
     write_csv_with_bom(fc.forecast_all(models), f"{out}/predictions")

@@ -125,3 +125,27 @@ def test_site_master_rules(spark):
     audit = {r["check"]: (r["rows"], r["unmapped_kinds"]) for r in sites.site_master_audit(register, enrolment).collect()}
     assert audit == {"enrolment_excluded": (2, []), "no_enrolment": (3, []), "unmapped_kind": (1, ["유치원"]),
                      "duplicate_name": (1, []), "kept": (3, [])}
+
+
+def test_feeds_may_lack_waste_rates_and_contract_names(spark):
+    meals = spark.createDataFrame([("a.csv", 2, "가초", "20240105", "10", "중식")],
+                                  "src_file string, line_no long, school_name string, meal_date string, "
+                                  "actual_meal_cnt string, menu_type string")
+    row = mea.clean_meal_feed(meals).first()
+    assert (row["actual_meal_cnt"], row["waste_rate"]) == (10, None)
+    contracts = spark.createDataFrame(
+        [("a.csv", 2, "가초", "공급사", "2024-01-05", "2024-02-01", "2024-02-29", "100", None, None)],
+        "src_file string, line_no long, school_name string, supplier_name string, contract_date string, "
+        "delivery_start string, delivery_end string, contract_amount string, school_region string, supplier_region string")
+    row = con.clean_contract_feed(contracts).first()
+    assert (row["contract_amount"], row["category"]) == (Decimal("100.00"), "가공식품")
+
+
+def test_waste_rates_follow_the_scale_of_the_feed(spark):
+    texts = ["0.5", "1.5", "-1", "130", None]
+    feed = spark.createDataFrame([("a.csv", i, "가초", f"2024010{i}", "10", "중식", t) for i, t in enumerate(texts, 1)],
+                                 "src_file string, line_no long, school_name string, meal_date string, "
+                                 "actual_meal_cnt string, menu_type string, waste_rate string")
+    rates = lambda **scale: [r["waste_rate"] for r in mea.clean_meal_feed(feed, **scale).orderBy("line_no").collect()]
+    assert rates() == [0.5, 1.5, 0.0, 100.0, None]
+    assert rates(waste_max=1) == [0.5, 1.0, 0.0, 1.0, None]

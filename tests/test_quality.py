@@ -52,3 +52,24 @@ def test_orphan_counts(spark):
     assert got == {"deliveries.school_id": (2, 1), "deliveries.ingredient_id": (0, 0),
                    "deliveries.supplier_id": (1, 1), "risk_log.school_id": (0, 0),
                    "risk_log.category_id": (1, 1), "menu_recipe.ingredient_id": (0, 0)}
+
+
+def test_rules_of_stored_meals_and_contracts(spark):
+    day = dt.date(2024, 1, 2)
+    meals = spark.createDataFrame([
+        (1, 1, day, 10, "중식", Decimal("3.50"), None, T),
+        (2, 1, day, -1, "중식", Decimal("101.00"), None, T),   # same key, negative count, rate out of range
+        (3, None, day, 10, "석식", None, None, T),
+    ], schemas.MEAL_RECORDS)
+    contracts = spark.createDataFrame([
+        (1, 1, 1, "공급사", 1, day, day, day, Decimal("5.00"), None, T),
+        (2, 1, 1, "공급사", 1, day, day, day, Decimal("0.00"), "가" * 256, T),
+    ], schemas.CONTRACTS)
+    found = quality.constraint_violations({"meal_records": meals, "contracts": contracts}).collect()
+    assert {(r["table"], r["row_id"], r["rule"]) for r in found} == {
+        ("meal_records", 1, "unique (school_id, meal_date, menu_type)"),
+        ("meal_records", 2, "unique (school_id, meal_date, menu_type)"),
+        ("meal_records", 2, "actual_meal_cnt >= 0"), ("meal_records", 2, "waste_rate in 0-100"),
+        ("meal_records", 3, "school_id not null"),
+        ("contracts", 2, "contract_amount > 0"), ("contracts", 2, "raw_contract_name at most 255 characters"),
+    }
