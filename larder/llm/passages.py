@@ -251,6 +251,13 @@ def _held_earlier(hashes: SubstringHash, suffixes: np.ndarray, ids: np.ndarray,
     return gone
 
 
+def _frequent(values: np.ndarray, often: int) -> np.ndarray:
+    """Distinct values found ``often`` times or more; sorts in place, as ``np.unique`` would copy several times."""
+    values.sort()
+    last = max(0, len(values) - often + 1)
+    return np.unique(values[:last][values[:last] == values[often - 1:]])
+
+
 def _common_keys(docs: DataFrame, total: int, sample_bytes: int, often: int) -> np.ndarray:
     """Hashes of short substrings found ``often`` times or more in a bounded sample of texts.
 
@@ -262,8 +269,9 @@ def _common_keys(docs: DataFrame, total: int, sample_bytes: int, often: int) ->
         found = []
         for block in _blocks(_segments(batches, _KEY), _BLOCK):
             found.append(_mixed(SubstringHash(np.frombuffer(b"".join(s[3] for s in block), np.uint8)).of_all(_KEY)))
-        values, counts = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0, np.uint64),) * 2
-        yield pa.RecordBatch.from_arrays([pa.array(values[counts >= often].view(np.int64))], ["key"])
+        hashes = np.concatenate([np.zeros(0, np.uint64), *found])
+        found.clear()
+        yield pa.RecordBatch.from_arrays([pa.array(_frequent(hashes, often).view(np.int64))], ["key"])
 
     sample = docs.filter(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(share)) == 0).repartition(1)
     keys = sample.mapInArrow(run, "key bigint").toPandas()["key"].to_numpy(np.int64)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from larder.llm import attribution, balltree, fertility, language, mixing, passages, pieces, simhash, toxicity
 from larder.llm import transcripts
 from larder.llm.components import connected_components
-from larder.llm.suffixsort import SubstringHash, sort_suffixes
+from larder.llm.suffixsort import SubstringHash, same_bytes, sort_suffixes
 from larder.llm.words import held_out
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string, _id long, value string"
@@ -275,3 +275,22 @@ def test_roles_are_recovered(spark):
     got = {r.conv_id: r for r in transcripts.format_transcripts(chats, counts).collect()}
     assert got[1].rendered == "<|user|>\nhi there?\n<|assistant|>\nhello\nsecond line\n"
     assert got[1].roles == "user,assistant" and got[2].n_turns == got[3].n_turns == 0 and got[2].rendered == ""
+
+
+def test_frequent_values_match_a_plain_count():
+    rng = np.random.default_rng(0)
+    for size in (0, 1, 11, 12, 13, 2000):
+        values = rng.integers(0, 60, size).astype(np.uint64)
+        for often in (1, 2, 12):
+            expected = sorted(v for v, n in Counter(values.tolist()).items() if n >= often)
+            assert passages._frequent(values.copy(), often).tolist() == expected
+
+
+def test_bytes_are_compared_whole_in_small_lots(monkeypatch):
+    monkeypatch.setattr("larder.llm.suffixsort._COMPARED", 16)
+    rng = np.random.default_rng(1)
+    data = rng.integers(0, 2, 400).astype(np.uint8)
+    a, b, size = rng.integers(0, 300, 500), rng.integers(0, 300, 500), rng.integers(1, 60, 500)
+    size[::2] = rng.integers(1, 5, 250)
+    expected = [bytes(data[i:i + n]) == bytes(data[j:j + n]) for i, j, n in zip(a, b, size)]
+    assert same_bytes(data, a, b, size).tolist() == expected and any(expected)
