@@ -266,11 +266,10 @@ def _common_keys(docs: DataFrame, total: int, sample_bytes: int, often: int) ->
     share = max(1, total // sample_bytes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
+        found = bytearray()
         for block in _blocks(_segments(batches, _KEY), _BLOCK):
-            found.append(_mixed(SubstringHash(np.frombuffer(b"".join(s[3] for s in block), np.uint8)).of_all(_KEY)))
-        hashes = np.concatenate([np.zeros(0, np.uint64), *found])
-        found.clear()
+            found += _mixed(SubstringHash(np.frombuffer(b"".join(s[3] for s in block), np.uint8)).of_all(_KEY)).data
+        hashes = np.frombuffer(found, np.uint64)
         yield pa.RecordBatch.from_arrays([pa.array(_frequent(hashes, often).view(np.int64))], ["key"])
 
     sample = docs.filter(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(share)) == 0).repartition(1)
