@@ -2,23 +2,22 @@
 
 The probability of a word mixes three estimates: how often it follows the
 word before it, how often it occurs at all, and one over the vocabulary. The
-weights depend on how frequent the word before is: contexts fall into buckets
-by powers of two, and those under a share of ``frequent`` of all tokens form
-one bucket without bigram evidence. Weights are learned by
-expectation-maximisation: each half of the training texts is predicted from
-the counts of the other half.
-
-No table of words or pairs has to fit into one place. Tokens are sent to
-groups that see all occurrences of the same word, or of the same pair where
-the word is frequent, and every group adds its share to the texts' scores.
-Only frequent words are known everywhere; there can be no more than
-``1 / frequent`` of them.
+weights depend on how often the word before was seen: contexts fall into
+buckets by powers of two of their count, and those never seen form a bucket of
+their own. Weights are learned by expectation-maximisation: each half of the
+training texts is predicted from the counts of the other half.
+
+Every word is a context, however rare, and no table of words or pairs has to
+fit into one place. Texts are packed into lots. A lot counts its own words and
+pairs and sends each of them once, with its counts, to the group that its hash
+falls into. Groups add the counts up and return the totals to the lots, which
+then hold all that their texts' scores need.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,39 +31,37 @@ _TOGETHER = 12 << 20      # bytes of text whose tokens are packed together
 _GROUP_BYTES = 10 << 20   # bytes of text behind one group
 _END = xxhash.xxh64_intdigest(b"\n")  # no word contains a line break
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_PAIR = np.uint64(1)      # lowest bit of a key: set for pairs, clear for words
 # Log ratios to the uniform estimate are rounded to quarters of a power of two.
 _STEPS, _CELLS = 4, 256
-_NO_ID = 4                # added to a text's half if it has no id
-_SUMS = ("n_tokens", "n_known", "base_score", "score")
 
 
-class _Tokens:
-    """Tokens of some texts: a word number and a text number each."""
+def _pack(*arrays: np.ndarray) -> bytes:
+    """Arrays as one compressed value, byte by byte of their numbers, as high bytes are mostly alike."""
+    planes = [np.ascontiguousarray(a.view(np.uint8).reshape(len(a), a.itemsize).T).tobytes() for a in arrays]
+    raw = b"".join([np.array([len(a) for a in arrays], np.int64).tobytes(), *planes])
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
-    def __init__(self, rows: list[tuple]):
-        number: dict[bytes, int] = {}
-        parts = []
-        for *_, raw in rows:
-            words = raw.lower().split()
-            parts.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
-        lengths = np.array([len(p) + 1 for p in parts])
-        self.hashes = np.array([*map(xxhash.xxh64_intdigest, number), _END], np.uint64)
-        end = np.array([len(number)])
-        self.word = np.concatenate([x for p in parts for x in (p, end)])
-        self.text = np.repeat(np.arange(len(rows)), lengths)
-        self.first = np.cumsum(lengths) - lengths
-        self.half = np.array([r[2] for r in rows], np.int8)
+
+def _unpack(value: bytes, *kinds: type) -> list[np.ndarray]:
+    raw = pa.decompress(value[8:], decompressed_size=int.from_bytes(value[:8], "little"), codec="zstd", asbytes=True)
+    sizes, at, out = np.frombuffer(raw, np.int64, len(kinds)), 8 * len(kinds), []
+    for n, kind in zip(sizes.tolist(), kinds):
+        width = np.dtype(kind).itemsize
+        planes = np.frombuffer(raw, np.uint8, n * width, at).reshape(width, n)
+        out.append(np.ascontiguousarray(planes.T).reshape(-1).view(kind))
+        at += n * width
+    return out
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """(row key, id, half, bytes) in lots; half is 0 or 1 in training, 2 if held out."""
-    key = TaskContext.get().partitionId() << 40
+    """(id, half, bytes) in lots; half is 0 or 1 in training, 2 if held out."""
     lot, filled = [], 0
     for batch in batches:
         for id_, half, text in zip(*batch.columns):
             raw = to_bytes(text.as_py())
-            lot.append((key, id_.as_py(), half.as_py(), raw))
-            key, filled = key + 1, filled + len(raw) + 100
+            lot.append((id_.as_py(), half.as_py(), raw))
+            filled += len(raw) + 100
             if filled >= _TOGETHER:
                 yield lot
                 lot, filled = [], 0
@@ -72,105 +69,149 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         yield lot
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for lot in _texts(batches):
-        tokens = _Tokens(lot)
-        half = tokens.half[tokens.text]
-        counts = [np.bincount(tokens.word[half == h], minlength=len(tokens.hashes)) for h in (0, 1)]
-        seen = (counts[0] + counts[1]) > 0
-        yield pa.RecordBatch.from_arrays([pa.array(x[seen]) for x in (tokens.hashes.view(np.int64), *counts)],
-                                         ["word", "n0", "n1"])
+def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words, the number of every token's word, and tokens per text.
 
+    Every text closes with an end. Frequent words have low numbers.
+    """
+    number: dict[bytes, int] = {}
+    parts = []
+    for raw in texts:
+        words = raw.lower().split()
+        parts.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int32, len(words)))
+    end = np.array([len(number)], np.int32)
+    word = np.concatenate([x for p in parts for x in (p, end)])
+    hashes = np.array([*map(xxhash.xxh64_intdigest, number), _END], np.uint64)
+    order = np.argsort(-np.bincount(word, minlength=len(hashes)), kind="stable")
+    rank = np.empty(len(order), np.int32)
+    rank[order] = np.arange(len(order), dtype=np.int32)
+    return hashes[order], rank[word], np.array([len(p) + 1 for p in parts], np.int32)
+
+
+def _pack_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    lot = TaskContext.get().partitionId() << 32
+    for rows in _texts(batches):
+        ids, halves, texts = zip(*rows)
+        hashes, word, lengths = _tokens(texts)
+        packed = _pack(word, lengths, np.array(halves, np.int8))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lot]), pa.array([ids], pa.list_(pa.int64())), pa.array([_pack(hashes)], pa.binary()),
+             pa.array([packed], pa.binary())], ["lot", "ids", "hashes", "tokens"])
+        lot += 1
+
+
+class _Lot:
+    """Tokens of some texts and the distinct pairs of neighbours among them.
+
+    The word before a text's first is the end of another text.
+    """
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    raw = b"".join([np.array([len(a) for a in arrays], np.int64).tobytes(), *[a.tobytes() for a in arrays]])
-    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+    def __init__(self, word: np.ndarray, lengths: np.ndarray, halves: np.ndarray):
+        self.word, self.lengths, self.halves = word, lengths, halves
+        self.n_words = int(word.max()) + 1
+        pairs, self.pair = np.unique(np.roll(word, 1).astype(np.int64) * self.n_words + word, return_inverse=True)
+        self.before, self.after = np.divmod(pairs, self.n_words)
+
+    def pair_counts(self) -> np.ndarray:
+        """How often each pair occurs in either half."""
+        half = np.repeat(self.halves, self.lengths)
+        return np.stack([np.bincount(self.pair[half == h], minlength=len(self.before)) for h in (0, 1)], axis=1)
+
+    def keys(self, hashes: np.ndarray) -> np.ndarray:
+        """Keys of all words, then of all pairs, that are the same in every lot."""
+        return np.concatenate([hashes & ~_PAIR, (hashes[self.before] * _MIX + hashes[self.after]) | _PAIR])
+
+    def by_group(self, hashes: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """(group, sorted keys, counts by half); each word and pair is in one group, once."""
+        pairs = self.pair_counts()
+        words = np.stack([np.bincount(self.after, pairs[:, h], self.n_words) for h in (0, 1)], axis=1).astype(np.int64)
+        keys = self.keys(hashes)
+        order = np.argsort(keys)
+        keys, counts = keys[order], np.concatenate([words, pairs])[order]
+        group = ((keys >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
+        cuts = np.flatnonzero(np.diff(group, prepend=-1))
+        for first, last in zip(cuts, [*cuts[1:], len(keys)]):
+            yield int(group[first]), keys[first:last], counts[first:last]
+
+
+def _send(groups: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, hashes, tokens in zip(*batch.columns):
+                lot = _Lot(*_unpack(tokens.as_py(), np.int32, np.int32, np.int8))
+                rows = [(g, _pack(np.diff(keys, prepend=np.uint64(0)), *counts.T.astype(np.int32, order="C")))
+                        for g, keys, counts in lot.by_group(*_unpack(hashes.as_py(), np.uint64), groups)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([g for g, _ in rows], pa.int64()), pa.array([number.as_py()] * len(rows), pa.int64()),
+                     pa.array([p for _, p in rows], pa.binary())], ["group", "lot", "packed"])
 
+    return run
 
-def _unpack(value: bytes, *kinds: type) -> list[np.ndarray]:
-    raw = pa.decompress(value[8:], decompressed_size=int.from_bytes(value[:8], "little"), codec="zstd", asbytes=True)
-    sizes, at, out = np.frombuffer(raw, np.int64, len(kinds)), 8 * len(kinds), []
-    for n, kind in zip(sizes, kinds):
-        out.append(np.frombuffer(raw, kind, int(n), at))
-        at += out[-1].nbytes
-    return out
 
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Return to every lot the totals of the keys it sent, in their order.
 
-class _Model:
-    """What every task knows: totals, frequent words with their counts, and weights."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, totals: np.ndarray, vocabulary: int, texts: np.ndarray):
-        order = np.argsort(words)
-        self.words = words[order]
-        # Place 0 stands for rare words, the last one for the start of a text.
-        self.counts = np.vstack([np.zeros((1, 2), np.int64), counts[order], texts[None]])
-        self.totals, self.vocabulary = totals, vocabulary
-        both = self.counts.sum(axis=1)
-        self.bucket = np.where(both > 0, np.log2(both.clip(1)).astype(int), 0)
-        self.weights = np.zeros((64, 3))
-
-    def place(self, hashes: np.ndarray) -> np.ndarray:
-        """1 + the position among frequent words; 0 for others."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, at + 1, 0)
-
-
-def _send(model: _Model, groups: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lot in _texts(batches):
-            tokens = _Tokens(lot)
-            places = model.place(tokens.hashes).astype(np.int32)
-            before = np.concatenate([[0], places[tokens.word[:-1]]]).astype(np.int32)
-            before[tokens.first] = len(model.counts) - 1
-            hashes = tokens.hashes[tokens.word]
-            spread = np.where(places[tokens.word] > 0, before.astype(np.uint64) * _MIX, np.uint64(0))
-            group = (((hashes ^ spread) * _MIX >> np.uint64(20)) % np.uint64(groups)).astype(np.int64)
-            order = np.lexsort((before, tokens.word, group))
-            cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
-            ids = np.array([r[1] or 0 for r in lot], np.int64)
-            halves = tokens.half + np.array([_NO_ID if r[1] is None else 0 for r in lot], np.int8)
-            rows = []
-            for mine in np.split(order, cuts[1:]):
-                heads = np.flatnonzero(np.diff(tokens.word[mine], prepend=-1))
-                rows.append((int(group[mine[0]]), _pack(
-                    hashes[mine[heads]], np.diff(np.append(heads, len(mine))).astype(np.int32), before[mine],
-                    tokens.text[mine].astype(np.int32), halves, np.diff(ids, prepend=0))))
+    Words of training texts are counted once, with the first lot of the group.
+    """
+    for batch in batches:
+        for group, sent in zip(*batch.columns):
+            sent = sent.as_py()
+            lots = [_unpack(x["packed"], np.uint64, np.int32, np.int32) for x in sent]
+            keys, number = np.unique(np.concatenate([np.cumsum(x[0]) for x in lots]), return_inverse=True)
+            totals = [np.bincount(number, np.concatenate([x[1 + h] for x in lots]), len(keys)).astype(np.int64) for h in (0, 1)]
+            known = int(((keys & _PAIR == 0) & (totals[0] + totals[1] > 0)).sum())
+            cuts = np.cumsum([len(x[0]) for x in lots])[:-1]
+            packed = [_pack(*[t[mine] for t in totals]) for mine in np.split(number, cuts)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([g for g, _ in rows], pa.int64()), pa.array([lot[0][0]] * len(rows), pa.int64()),
-                 pa.array([p for _, p in rows], pa.binary())], ["group", "first_row", "packed"])
+                [pa.array([x["lot"] for x in sent], pa.int64()), pa.array([group.as_py()] * len(sent), pa.int64()),
+                 pa.array([known] + [0] * (len(sent) - 1), pa.int64()), pa.array(packed, pa.binary())],
+                ["lot", "group", "known", "packed"])
 
-    return run
+
+def _take_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the totals that came back from the groups in the order of the lot's words and pairs."""
+    for batch in batches:
+        for ids, hashes, tokens, known, answers in zip(*batch.columns):
+            lot = _Lot(*_unpack(tokens.as_py(), np.int32, np.int32, np.int8))
+            order = np.argsort(lot.keys(*_unpack(hashes.as_py(), np.uint64)))
+            parts = [_unpack(x["packed"], np.int64, np.int64) for x in sorted(answers.as_py(), key=lambda x: x["group"])]
+            totals = np.empty((2, len(order)), np.int64)
+            totals[:, order] = np.concatenate(parts, axis=1)
+            trained = [int(lot.lengths[lot.halves == h].sum()) for h in (0, 1)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([ids.as_py()], pa.list_(pa.int64())), pa.array([known.as_py()], pa.int64()),
+                 *[pa.array([n], pa.int64()) for n in trained], pa.array([tokens.as_py()], pa.binary()),
+                 pa.array([_pack(*totals)], pa.binary())], ["ids", "known", "n0", "n1", "tokens", "totals"])
 
 
-class _Group:
-    """All tokens of one group, with the counts of their words and pairs by half."""
+@dataclass
+class _Model:
+    """What every task knows: training tokens by half, distinct training words, and weights."""
+
+    totals: np.ndarray
+    vocabulary: int
+    weights: np.ndarray | None = None
 
-    def __init__(self, model: _Model, packed: list[bytes], first_rows: list[int]):
-        lots = [_unpack(p, np.uint64, np.int32, np.int32, np.int32, np.int8, np.int64) for p in packed]
-        word = np.concatenate([np.repeat(x[0], x[1]) for x in lots])
-        self.before = np.concatenate([x[2] for x in lots])
-        self.text = np.concatenate([x[3].astype(np.int64) + at for x, at in zip(lots, np.cumsum([0] + [len(x[4]) for x in lots]))])
-        self.halves, self.ids = np.concatenate([x[4] for x in lots]), np.concatenate([np.cumsum(x[5]) for x in lots])
-        self.rows = np.concatenate([first + np.arange(len(x[4])) for x, first in zip(lots, first_rows)])
-        self.half = (self.halves % _NO_ID)[self.text]
-        words, number = np.unique(word, return_inverse=True)
-        places = model.place(words)
-        own = np.stack([np.bincount(number[self.half == h], minlength=len(words)) for h in (0, 1)], axis=1)
-        self.word_counts = np.where(places[:, None] > 0, model.counts[places], own)[number]
-        pairs, number = np.unique(number * len(model.counts) + self.before, return_inverse=True)
-        self.pair_counts = np.stack([np.bincount(number[self.half == h], minlength=len(pairs)) for h in (0, 1)], axis=1)[number]
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, _Lot, np.ndarray, np.ndarray]]:
+    """Ids, lot, and the totals by half of its words and of its pairs."""
+    for batch in batches:
+        for ids, tokens, totals in zip(*batch.columns):
+            lot = _Lot(*_unpack(tokens.as_py(), np.int32, np.int32, np.int8))
+            both = np.stack(_unpack(totals.as_py(), np.int64, np.int64), axis=1)
+            yield ids.as_py(), lot, both[:lot.n_words], both[lot.n_words:]
 
 
-def _ratios(model: _Model, group: _Group, use: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """Word and pair estimates from the halves in ``use``, as multiples of the uniform one."""
-    use = list(use)
-    context = model.counts[:, use].sum(axis=1)[group.before]
-    word = group.word_counts[:, use].sum(axis=1) / max(1, model.totals[use].sum())
-    pair = group.pair_counts[:, use].sum(axis=1) / np.maximum(1, context)
-    pair[group.before == 0] = 0
-    return word * (model.vocabulary + 1), pair * (model.vocabulary + 1)
+def _estimates(model: _Model, lot: _Lot, words: np.ndarray, pairs: np.ndarray,
+               use: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Context bucket, and word and pair estimates as multiples of the uniform one, from the halves in ``use``."""
+    count = words[:, use].sum(axis=1)
+    context = count[lot.before]
+    word = count[lot.after] / max(1, model.totals[use].sum())
+    pair = pairs[:, use].sum(axis=1) / np.maximum(1, context)
+    # 0 for a context never seen, then one bucket for 1, 2-3, 4-7 ... occurrences.
+    bucket = np.frexp(context.astype(np.float64))[1]
+    return bucket, word * (model.vocabulary + 1), pair * (model.vocabulary + 1)
 
 
 def _cell(ratio: np.ndarray) -> np.ndarray:
@@ -179,22 +220,16 @@ def _cell(ratio: np.ndarray) -> np.ndarray:
         return np.where(ratio > 0, np.clip(np.round(np.log2(ratio) * _STEPS) + _CELLS // 4, 1, _CELLS - 1), 0).astype(np.int64)
 
 
-def _groups(model: _Model, batches: Iterator[pa.RecordBatch]) -> Iterator[_Group]:
-    for batch in batches:
-        for lots in batch.column(0):
-            lots = lots.as_py()
-            yield _Group(model, [x["packed"] for x in lots], [x["first_row"] for x in lots])
-
-
 def _held_out_counts(model: _Model):
     """Count how often each pair of estimates from one half met a token of the other."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(model, batches):
+        for _, lot, words, pairs in _counted(batches):
+            met = lot.pair_counts()
             for half in (0, 1):
-                word, pair = _ratios(model, group, (1 - half,))
-                cell = (model.bucket[group.before] * _CELLS + _cell(word)) * _CELLS + _cell(pair)
-                cells, n = np.unique(cell[group.half == half], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(n)], ["cell", "n"])
+                bucket, word, pair = _estimates(model, lot, words, pairs, [1 - half])
+                cells, number = np.unique((bucket * _CELLS + _cell(word)) * _CELLS + _cell(pair), return_inverse=True)
+                n = np.bincount(number, met[:, half], len(cells)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(cells[n > 0]), pa.array(n[n > 0])], ["cell", "n"])
 
     return run
 
@@ -215,64 +250,57 @@ def learn_weights(cells: np.ndarray, counts: np.ndarray, rounds: int = 60) -> np
         weights = sums / sums.sum(axis=1, keepdims=True)
     return weights
 
-
 def _scores(model: _Model):
-    """Every group's share of the scores of its texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = model.totals.sum()
-        for group in _groups(model, batches):
-            word, pair = _ratios(model, group, (0, 1))
-            w = model.weights[model.bucket[group.before]]
+        for ids, lot, words, pairs in _counted(batches):
+            bucket, word, pair = _estimates(model, lot, words, pairs, [0, 1])
+            w = model.weights[bucket]
             score = np.log10((w[:, 0] + w[:, 1] * word + w[:, 2] * pair) / (model.vocabulary + 1))
-            count = group.word_counts.sum(axis=1)
+            count = words.sum(axis=1)
             base = np.log10((count + 0.5) / (total + 0.5 * (model.vocabulary + 1)))
-            sums = [np.bincount(group.text, x, len(group.rows)) for x in (None, count > 0, base, score)]
-            met = sums[0] > 0
-            halves = group.halves[met]
+            first = np.cumsum(lot.lengths) - lot.lengths
+            sums = [np.add.reduceat(x, first) for x in ((count > 0).astype(np.int64)[lot.word], base[lot.word], score[lot.pair])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group.rows[met]), pa.array(group.ids[met], mask=halves >= _NO_ID), pa.array(halves % _NO_ID == 2),
-                 pa.array(sums[0][met].astype(np.int64)), pa.array(sums[1][met].astype(np.int64)),
-                 pa.array(sums[2][met]), pa.array(sums[3][met])], ["row", "id", "held_out", *_SUMS])
+                [pa.array(ids, pa.int64()), pa.array(lot.halves == 2), pa.array(lot.lengths.astype(np.int64)),
+                 *map(pa.array, sums)], ["id", "held_out", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
 
-def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
-                frequent: float = 1e-5) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text under a model of the texts not held out.
 
     Tokens are words with A-Z lower-cased, then one end. Returns id, held_out,
     n_tokens, n_known (tokens that occur in training), train_tokens,
     base_score (words alone, each count raised by a half) and score. A null or
     empty text is an end alone. Rows that share an id are scored each by
-    itself. Without training texts every word is equally unlikely.
+    itself. Without training texts every word is equally unlikely. Training
+    texts are scored under a model that has seen them.
     """
     half = F.when(held_out, 2).otherwise(F.pmod(F.xxhash64(F.col(id_col), F.lit(9)), F.lit(2))).cast("tinyint")
     slim = docs.select(F.col(id_col).alias("id"), half.alias("half"), F.col(text_col).alias("text"))
     total_bytes = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = _known_words(slim, frequent)
-    sent = slim.mapInArrow(_send(model, parts_for(total_bytes, _GROUP_BYTES)),
-                           "group bigint, first_row bigint, packed binary")
-    groups = stored(sent.groupBy("group").agg(F.collect_list(F.struct("first_row", "packed")).alias("lots"))
-                        .select("lots"), "groups")
-    met = (groups.mapInArrow(_held_out_counts(model), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
-                 .toPandas())  # bounded by the number of cells
+    lots = _with_totals(slim, parts_for(total_bytes, _GROUP_BYTES))
+    n0, n1, vocabulary = lots.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n0", "n1", "known")]).first()
+    model = _Model(np.array([n0, n1]), vocabulary)
+    counted = lots.select("ids", "tokens", "totals")
+    met = (counted.mapInArrow(_held_out_counts(model), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+                  .toPandas())  # bounded by the number of cells
     model.weights = learn_weights(met["cell"].to_numpy(np.int64), met["n"].to_numpy(np.float64))
-    partial = groups.mapInArrow(_scores(model), "row bigint, id bigint, held_out boolean, n_tokens bigint, "
-                                "n_known bigint, base_score double, score double")
-    sums = partial.groupBy("row").agg(F.first("id").alias(id_col), F.first("held_out").alias("held_out"),
-                                      *[F.sum(c).alias(c) for c in _SUMS])
-    return sums.select(id_col, "held_out", "n_tokens", "n_known", F.lit(int(model.totals.sum())).cast("bigint").alias("train_tokens"),
-                       "base_score", "score")
-
-
-def _known_words(slim: DataFrame, frequent: float) -> _Model:
-    """Count all training words and keep the frequent ones for every task."""
-    words = stored(slim.mapInArrow(_count_words, "word bigint, n0 bigint, n1 bigint")
-                       .groupBy("word").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "words")
-    n0, n1, vocabulary = words.agg(F.coalesce(F.sum("n0"), F.lit(0)), F.coalesce(F.sum("n1"), F.lit(0)),
-                                   F.count(F.lit(1))).first()
-    known = words.filter(F.col("n0") + F.col("n1") >= max(1, math.ceil(frequent * (n0 + n1)))).toPandas()
-    end = known[known["word"] == int(np.uint64(_END).view(np.int64))][["n0", "n1"]].to_numpy(np.int64).sum(axis=0)
-    return _Model(known["word"].to_numpy(np.int64).view(np.uint64), known[["n0", "n1"]].to_numpy(np.int64),
-                  np.array([n0, n1]), vocabulary, end)
+    scores = counted.mapInArrow(_scores(model), "id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+                                "base_score double, score double")
+    return scores.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
+                         F.lit(n0 + n1).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def _with_totals(slim: DataFrame, groups: int) -> DataFrame:
+    """All texts in lots, with the corpus totals of each lot's words and pairs."""
+    lots = stored(slim.mapInArrow(_pack_lots, "lot bigint, ids array<bigint>, hashes binary, tokens binary"), "lots")
+    sent = lots.select("lot", "hashes", "tokens").mapInArrow(_send(groups), "group bigint, lot bigint, packed binary")
+    totals = (sent.groupBy("group").agg(F.collect_list(F.struct("lot", "packed")).alias("sent"))
+                  .mapInArrow(_add_up, "lot bigint, group bigint, known bigint, packed binary")
+                  .groupBy("lot").agg(F.sum("known").alias("known"), F.collect_list(F.struct("group", "packed")).alias("answers")))
+    return stored(lots.join(totals, "lot").select("ids", "hashes", "tokens", "known", "answers")
+                      .mapInArrow(_take_in, "ids array<bigint>, known bigint, n0 bigint, n1 bigint, tokens binary, totals binary"),
+                  "counted")

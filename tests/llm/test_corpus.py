@@ -212,6 +212,17 @@ def test_language_scores(odd_docs, odd_texts, none_docs):
     assert language.score_texts(none_docs, held_out(F.col("doc_id"), 5)).count() == 0
 
 
+def test_rare_contexts_count_in_a_large_corpus(spark):
+    """Words met four times among 500,000 tokens still tell which word follows."""
+    chain = lambda step: " ".join(f"left{i} right{(i + step) % 500}" for i in range(0, 500, 2))
+    pairs = " x ".join(f"left{i} right{i}" for i in range(500))
+    rows = [(i, "x y z " * 1000) for i in range(170)] + [(i, pairs) for i in range(200, 204)]
+    rows += [(1000, chain(0)), (1001, chain(2))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    score = {r.doc_id: r.score for r in language.score_texts(docs, F.col("doc_id") >= 1000).collect()}
+    assert score[1000] > score[1001] + 100
+
+
 def test_weights_prefer_the_estimate_that_fits():
     cell = lambda word, pair: (3 * language._CELLS + word) * language._CELLS + pair
     weights = language.learn_weights(np.array([cell(80, 120), cell(80, 0)]), np.array([9000.0, 1000.0]))
