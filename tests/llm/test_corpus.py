@@ -223,6 +223,16 @@ def test_rare_contexts_count_in_a_large_corpus(spark):
     assert score[1000] > score[1001] + 100
 
 
+def test_frequent_words_are_spread_over_groups():
+    """A word that follows many others, or itself many times, fills no group of its own."""
+    texts = [" ".join(f"rare{i} the" for i in range(4000)).encode(), b"the " * 50_000]
+    hashes, word, lengths = language._tokens(texts)
+    sent = list(language._Lot(word, lengths, np.zeros(2, np.int8)).by_group(hashes, 8))
+    sizes = [len(keys) for _, keys, _ in sent]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+    assert sum(sizes) < 12_100 and max(counts.max() for *_, counts in sent) == 54_000
+
+
 def test_weights_prefer_the_estimate_that_fits():
     cell = lambda word, pair: (3 * language._CELLS + word) * language._CELLS + pair
     weights = language.learn_weights(np.array([cell(80, 120), cell(80, 0)]), np.array([9000.0, 1000.0]))
