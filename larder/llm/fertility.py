@@ -122,10 +122,13 @@ def measure(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
     return slim.mapInArrow(run, schema)
 
 
-def _fits(reject_at: float, byte_band: float) -> Column:
+def _fits(reject_at: float, byte_band: float, band: float) -> Column:
     """Verdict from deviations in units of the language's spread; null measures fit."""
-    low = F.col("chars_per_token_dev") + F.col("token_entropy_dev") < -reject_at
-    return ~F.coalesce(low | (F.col("byte_share_dev") > byte_band), F.lit(False))
+    unfit = F.col("chars_per_token_dev") + F.col("token_entropy_dev") < -reject_at
+    unfit |= F.col("byte_share_dev") > byte_band
+    for m in _MEASURES:
+        unfit |= F.abs(f"{m}_dev") > band
+    return ~F.coalesce(unfit, F.lit(False))
 
 
 # Least spread of each measure, so that a small or uniform language does not reject ordinary texts.
@@ -134,14 +137,15 @@ _LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0
 
 def quality_verdicts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
                      lang_col: str = "lang", min_words: int = 50, max_repeated: int = 50,
-                     reject_at: float = 6.0, byte_band: float = 6.0) -> DataFrame:
+                     reject_at: float = 6.0, byte_band: float = 6.0, band: float = 10.0) -> DataFrame:
     """Counts, vocabulary fit and verdict for every row of ``docs``.
 
     ``base_failed`` marks texts under ``min_words`` words or with more than
     ``max_repeated`` per cent of them in repeated three-word windows. Of the
     others, a text is rejected if its characters per token and token entropy
     lie, added up, ``reject_at`` spreads below the median, or its share of
-    byte tokens ``byte_band`` spreads above. Medians are those of texts of
+    byte tokens ``byte_band`` spreads above, or if any of the three lies more
+    than ``band`` spreads to either side. Medians are those of texts of
     the same language and power of two of words, as entropy grows with
     length; spreads are median absolute deviations over the language. A null
     language is a language of its own.
@@ -163,7 +167,7 @@ def quality_verdicts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     scored = rows.join(bands, ["_lang", "_null", "length_class"], "left").withColumns(
         {f"{m}_dev": (F.col(m) - F.col(f"{m}_mid")) / F.col(f"{m}_spread") for m in _MEASURES})
     return scored.select(F.col("id").alias(id_col), *_COUNTS, "base_failed",
-                         (~F.col("base_failed") & _fits(reject_at, byte_band)).alias("kept"), *_MEASURES)
+                         (~F.col("base_failed") & _fits(reject_at, byte_band, band)).alias("kept"), *_MEASURES)
 
 
 def keep_fitting(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",

@@ -197,6 +197,19 @@ def test_unlike_prose_is_rejected(spark, odd_docs, none_docs, model):
     assert fertility.quality_verdicts(none_docs, model).count() == 0
 
 
+def test_keyword_lists_are_rejected(spark, model):
+    """Long common words make up for no lack of variety."""
+    rng = random.Random(7)
+    rows = [(i, made_up_words(rng, 300), "en") for i in range(150)]
+    keywords = ["information", "government", "development", "international", "management", "university",
+                "available", "community", "department", "environment", "performance", "technology"]
+    rows += [(i, " ".join(rng.choice(keywords) for _ in range(300)), "en") for i in range(150, 155)]
+    verdicts = fertility.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model)
+    judged = {r.doc_id: r for r in verdicts.collect()}
+    assert not any(judged[i].base_failed or judged[i].kept for i in range(150, 155))
+    assert sum(judged[i].kept for i in range(150)) >= 147
+
+
 def test_language_scores(odd_docs, odd_texts, none_docs):
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in enumerate(odd_texts)}
     out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in tokens}
