@@ -133,6 +133,51 @@ def _fits(reject_at: float, byte_band: float, band: float) -> Column:
 
 # Least spread of each measure, so that a small or uniform language does not reject ordinary texts.
 _LEAST_SPREAD = {"chars_per_token": 0.03, "byte_share": 0.02, "token_entropy": 0.08}
+# The same for a language judged by the texts of others, as languages differ more than their texts do.
+_FOREIGN_SPREAD = {"chars_per_token": 0.4, "byte_share": 0.1, "token_entropy": 0.3}
+_FEW = 20         # texts under which a median says little
+_CLASSES = 64     # powers of two that a word count can reach
+
+
+def _trend(classes: DataFrame, own: DataFrame) -> dict[str, Column]:
+    """What a text's length adds to each measure, learned from all languages.
+
+    Lengths that few texts have take the value of the nearest one that enough have.
+    """
+    found = classes.join(own, ["_lang", "_null"]).groupBy("length_class").agg(
+        F.sum("n").alias("n"),
+        *[F.percentile(F.col(f"{m}_median") - F.col(f"{m}_own"), 0.5, F.col("n")).alias(m) for m in _MEASURES]).collect()  # one row a class
+    enough = min(_FEW, max((r.n for r in found), default=0))
+    known = [r for r in found if r.n >= enough]
+    nearest = [min(known, key=lambda r: (abs(r.length_class - c), r.length_class), default=None) for c in range(_CLASSES)]
+    return {m: F.element_at(F.array(*[F.lit(float(r[m] or 0) if r else 0.0) for r in nearest]),
+                            (F.col("length_class") + 1).cast("int")) for m in _MEASURES}
+
+
+def _bands(judged: DataFrame) -> DataFrame:
+    """Middle and spread of each measure by language and length class.
+
+    The middle is the median of the class. A class of few texts takes that of
+    its language, a language of few texts that of all languages, each moved
+    by the trend over length.
+    """
+    kin = ["_lang", "_null"]
+    classes = judged.groupBy(*kin, "length_class").agg(
+        F.count(F.lit(1)).alias("n"), *[F.percentile_approx(m, 0.5).alias(f"{m}_median") for m in _MEASURES])
+    trend = _trend(classes, judged.groupBy(*kin).agg(*[F.percentile_approx(m, 0.5).alias(f"{m}_own") for m in _MEASURES]))
+    level = [F.percentile_approx(F.col(m) - trend[m], 0.5).alias(f"{m}_level") for m in _MEASURES]
+    every = judged.agg(*level).first()
+    foreign = F.col("n_lang") < _FEW
+    languages = judged.groupBy(*kin).agg(F.count(F.lit(1)).alias("n_lang"), *level)
+    middles = classes.join(languages, kin).select(*kin, "length_class", foreign.alias("foreign"), *[
+        F.when(F.col("n") >= _FEW, F.col(f"{m}_median"))
+         .otherwise(F.when(foreign, F.lit(every[f"{m}_level"])).otherwise(F.col(f"{m}_level")) + trend[m])
+         .alias(f"{m}_mid") for m in _MEASURES])
+    spreads = judged.join(middles, [*kin, "length_class"]).groupBy(*kin).agg(
+        *[F.when(F.first("foreign"), F.lit(_FOREIGN_SPREAD[m])).otherwise(
+            F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5), F.lit(_LEAST_SPREAD[m])))
+          .alias(f"{m}_spread") for m in _MEASURES])
+    return middles.drop("foreign").join(spreads, kin)
 
 
 def quality_verdicts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -147,8 +192,9 @@ def quality_verdicts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     byte tokens ``byte_band`` spreads above, or if any of the three lies more
     than ``band`` spreads to either side. Medians are those of texts of
     the same language and power of two of words, as entropy grows with
-    length; spreads are median absolute deviations over the language. A null
-    language is a language of its own.
+    length; spreads are median absolute deviations over the language. Where
+    such texts are few, the medians follow from other lengths or languages. A
+    null language is a language of its own.
     """
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     rows = stored(measure(docs, model, id_col, text_col, lang_col)
@@ -156,14 +202,7 @@ def quality_verdicts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
                   .withColumn("length_class", F.floor(F.log2(F.greatest("n_words", F.lit(1))))), "fertility")
     kin = [F.coalesce("lang", F.lit("")).alias("_lang"), F.col("lang").isNull().alias("_null")]
     rows = rows.select("*", *kin)
-    judged = rows.filter(~F.col("base_failed"))
-    medians = judged.groupBy("_lang", "_null", "length_class").agg(
-        *[F.percentile_approx(m, 0.5).alias(f"{m}_mid") for m in _MEASURES])
-    with_mid = judged.join(medians, ["_lang", "_null", "length_class"])
-    spreads = with_mid.groupBy("_lang", "_null").agg(
-        *[F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_mid")), 0.5),
-                     F.lit(_LEAST_SPREAD[m])).alias(f"{m}_spread") for m in _MEASURES])
-    bands = medians.join(spreads, ["_lang", "_null"])
+    bands = _bands(rows.filter(~F.col("base_failed")))
     scored = rows.join(bands, ["_lang", "_null", "length_class"], "left").withColumns(
         {f"{m}_dev": (F.col(m) - F.col(f"{m}_mid")) / F.col(f"{m}_spread") for m in _MEASURES})
     return scored.select(F.col("id").alias(id_col), *_COUNTS, "base_failed",

@@ -210,6 +210,19 @@ def test_keyword_lists_are_rejected(spark, model):
     assert sum(judged[i].kept for i in range(150)) >= 147
 
 
+def test_texts_alone_in_their_class_are_judged(spark, model):
+    """The only long text and the only text of a language are measured against the others."""
+    rng = random.Random(8)
+    noise = lambda n: " ".join("".join(rng.choice("qxzjkvw0#9%") for _ in range(5)) for _ in range(n))
+    rows = [(i, made_up_words(rng, rng.choice([100, 200, 400])), "en") for i in range(150)]
+    rows += [(150, noise(5000), "en"), (151, noise(200), "fi"), (152, made_up_words(rng, 3000), "en"),
+             (153, made_up_words(rng, 200), "sv")]
+    verdicts = fertility.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model)
+    judged = {r.doc_id: r for r in verdicts.filter("doc_id >= 150").collect()}
+    assert not any(r.base_failed for r in judged.values())
+    assert [judged[i].kept for i in range(150, 154)] == [False, False, True, True]
+
+
 def test_language_scores(odd_docs, odd_texts, none_docs):
     tokens = {i: [*(t or "").encode().lower().split(), b"\n"] for i, t in enumerate(odd_texts)}
     out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in tokens}
