@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.pieces import SPACE, PieceCodec
-from larder.llm.words import stored, to_bytes
+from larder.llm.words import row_key, stored, to_bytes
 
 _WHITE = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
@@ -211,9 +211,11 @@ def quality_verdicts(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
 def keep_fitting(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text",
                  lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` whose text is kept; a row with a null id is dropped.
+    """The rows of ``docs`` whose text is kept, whatever their id.
 
-    Rows that share an id stay if any of them is kept.
+    Rows that share id and text stay if any of them is kept.
     """
-    verdicts = quality_verdicts(docs, model, id_col, text_col, lang_col)
-    return docs.join(verdicts.filter("kept").select(id_col).distinct(), id_col, "left_semi")
+    key = row_key(F.col(id_col), F.col(text_col)).alias("key")
+    verdicts = quality_verdicts(docs.select(key, F.col(text_col).alias("text"), F.col(lang_col).alias("lang")), model, "key")
+    whole = docs.select(key, F.struct("*").alias("doc"))
+    return whole.join(verdicts.filter("kept").select("key").distinct(), "key", "left_semi").select("doc.*")

@@ -16,7 +16,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from larder.llm.words import stored, word_count
+from larder.llm.words import row_key, stored, word_count
 
 _ROWS_PER_RANGE = 500
 _MOST_RANGE_BITS = 16
@@ -130,10 +130,12 @@ def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", tex
         **policy) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.
 
-    ``policy`` is passed to ``plan_mix``. Rows that share an id are all taken
-    as often as the one taken most; rows with a null id are left out.
+    ``policy`` is passed to ``plan_mix``. Rows that share id and text are all
+    taken as often as the one taken most. The order depends on texts too.
     """
-    plan = plan_mix(docs, id_col, source_col, text_col, **policy).filter("copies > 0")
-    copies = plan.groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
-    whole = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("doc"))
-    return whole.join(copies, "id").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    key = row_key(F.col(id_col), F.col(text_col)).alias("key")
+    slim = docs.select(key, F.col(source_col).alias("source"), F.col(text_col).alias("text"))
+    plan = plan_mix(slim, "key", "source", "text", **policy).filter("copies > 0")
+    copies = plan.groupBy("key").agg(F.max("copies").alias("copies"))
+    whole = docs.select(key, F.struct("*").alias("doc"))
+    return whole.join(copies, "key").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")

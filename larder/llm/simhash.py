@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.words import stored, to_bytes
+from larder.llm.words import row_key, stored, to_bytes
 
 _BLOCK = 1 << 16
 
@@ -175,10 +175,11 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The rows of ``docs`` that represent their near-duplicate group.
 
     The row with the smallest id of a group stays, once if it is repeated.
-    Groups whose ids are all null keep no row, as no row can be named.
+    Rows are told apart by id and text; null ids come last.
     """
-    groups = stored(near_duplicates(docs, id_col, text_col, shingle, max_distance), "groups")
-    chosen = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col)
-    kept = docs.join(chosen.distinct(), id_col, "left_semi")
-    repeated = chosen.groupBy(id_col).count().filter("count > 1")
-    return kept if repeated.isEmpty() else kept.dropDuplicates([id_col])
+    key = row_key(F.col(id_col), F.col(text_col)).alias("key")
+    groups = stored(near_duplicates(docs.select(key, F.col(text_col).alias("text")), "key", "text", shingle, max_distance), "groups")
+    chosen = groups.filter(F.col("key") == F.col("component_id")).select("key")
+    kept = docs.select(key, F.struct("*").alias("doc")).join(chosen.distinct(), "key", "left_semi")
+    repeated = chosen.groupBy("key").count().filter("count > 1")
+    return (kept if repeated.isEmpty() else kept.dropDuplicates(["key"])).select("doc.*")

@@ -31,6 +31,11 @@ def held_out(doc_id: Column, folds: int, fold: int = 1) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % folds == fold
 
 
+def row_key(id_: Column, text: Column) -> Column:
+    """Names a row where ids are null or shared by different texts; sorts by id, null ids last."""
+    return F.struct(id_.isNull().alias("no_id"), id_.alias("id"), F.xxhash64(text).alias("text"))
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

@@ -210,6 +210,17 @@ def test_keyword_lists_are_rejected(spark, model):
     assert sum(judged[i].kept for i in range(150)) >= 147
 
 
+def test_texts_stay_whatever_their_id(spark, model):
+    """Different texts without an id, or with the same one, pass every filter."""
+    rng = random.Random(9)
+    texts = [made_up_words(rng, 200) for _ in range(6)]
+    rows = [(None if i < 3 else 1, t, "en", "a") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    for stage in (lambda d: fertility.keep_fitting(d, model), simhash.keep_one_per_group,
+                  lambda d: mixing.mix(d, budget_share=2.0)):
+        assert {r.text for r in stage(docs).collect()} == set(texts)
+
+
 def test_texts_alone_in_their_class_are_judged(spark, model):
     """The only long text and the only text of a language are measured against the others."""
     rng = random.Random(8)
