@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from larder.llm import attribution, balltree, fertility, language, mixing, passages, pieces, simhash, toxicity
+from larder.llm import alignment, attribution, balltree, fertility, language, mixing, packing, passages
+from larder.llm import pieces, simhash, toxicity
 from larder.llm.words import held_out
 from larder.sources.tables import read_table
 
@@ -25,6 +26,11 @@ def piece_model() -> bytes:
     return pieces.read_model(vocabulary("piece_bpe_32k.model"))
 
 
+def vocabulary_bytes(name: str) -> bytes:
+    with open(vocabulary(name), "rb") as f:
+        return f.read()
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What removing 50-byte passages held by earlier documents does to each document."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
@@ -77,3 +83,15 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of every line of each document, from encoding the document once."""
     ranks = attribution.read_ranks(vocabulary("byte_bpe_50k.tiktoken"))
     return attribution.section_token_counts(read_table(spark, data_dir, "documents"), ranks)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces with their places in sequences of 4096 tokens."""
+    pieces_ = packing.token_pieces(read_table(spark, data_dir, "documents"), vocabulary_bytes("word_bpe_49k.json"))
+    return packing.pack(pieces_)
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.alignment_measures(docs, vocabulary_bytes("byte_bpe_50k.json"), piece_model())
