@@ -18,8 +18,9 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,11 @@ from larder.llm.recent import Recent
 from larder.llm.words import stored
 
 # Cutting at single spaces will do where no two white-space characters meet.
-_MIXED_SPACE = re.compile(r"\s\s|^\s|\s$")
+_MIXED_SPACE = re.compile(r"\s\s")
 _CUTS = re.compile(r"(?<=\S)(?=[ \n])")
 # Marks that never share a token with a letter before them. An apostrophe may.
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-_MEMORY = 90_000_000
+_MEMORY = 130_000_000
 _SHARED_PAIRS = 1_000_000
 _PAIRS_HELD = 2_000_000
 _ID_BITS = 32
@@ -64,11 +65,14 @@ class Aligner:
         if any(x.isalpha() and y in _MARKS or x != "▁" and y in "▁\n" for i, t in enumerate(texts)
                if not any(f(i) for f in special) for x, y in zip(t, t[1:])):
             raise ValueError("the piece vocabulary joins words, or words and marks")
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, t)), np.int64) for t in (self.bytes_a, self.bytes_b))
+        # Every id as written before the next of its side, at the end of a first side, and at the end of a group.
+        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(max(len(self.bytes_a), len(self.bytes_b)))]
         self.lead = len(self.pieces.encode("x"))
-        self.recent = Recent(_MEMORY, entry_bytes=600)
+        self.recent = Recent(_MEMORY, entry_bytes=450)
         self.marks: dict[str, tuple] = {}
 
-    def aligned(self, keys: set[str]) -> dict[str, tuple | None]:
+    def aligned(self, keys: Iterable[str]) -> dict[str, tuple | None]:
         """Results for all ``keys`` (see ``keys_of``), until the next call."""
         recent = self.recent
         recent.turn()
@@ -99,32 +103,38 @@ class Aligner:
         ids_a = [e.ids for e in self.bytewise.encode_batch_fast(texts, add_special_tokens=False)]
         # The library puts a space in front; other beginnings are set behind a letter.
         ids_b = self.pieces.encode([t[1:] if t[0] == " " else "x" + t for t in texts], num_threads=1)
-        return [self._one(t.encode(), a, (b if t[0] == " " else b[self.lead:]) or [self.pieces.piece_to_id("▁")])
-                for t, a, b in zip(texts, ids_a, ids_b)]
-
-    def _one(self, raw: bytes, a: list[int], b: list[int]) -> tuple | None:
-        bytes_a, bytes_b = self.bytes_a, self.bytes_b
-        if b"".join([bytes_a[i] for i in a]) != raw or b"".join([bytes_b[i] for i in b]) != raw:
-            return None
-        groups, pairs = [], []
-        i = j = from_a = from_b = 0
-        end_a, end_b = len(bytes_a[a[0]]), len(bytes_b[b[0]])
-        while True:
-            pairs.append(a[i] << _ID_BITS | b[j])
-            order = end_a - end_b
-            if order <= 0:
-                i += 1
-            if order >= 0:
-                j += 1
-            if not order:
-                groups.append(",".join(map(str, a[from_a:i])) + "|" + ",".join(map(str, b[from_b:j])))
-                if i == len(a):
-                    return ";".join(groups), np.array(pairs, np.int64).tobytes(), len(a)
-                from_a, from_b = i, j
-            if order <= 0:
-                end_a += len(bytes_a[a[i]])
-            if order >= 0:
-                end_b += len(bytes_b[b[j]])
+        ids_b = [(b if t[0] == " " else b[self.lead:]) or [self.pieces.piece_to_id("▁")] for t, b in zip(texts, ids_b)]
+        whole = [i for i, t in enumerate(texts) if b"".join([self.bytes_a[x] for x in ids_a[i]]) == t.encode()
+                 == b"".join([self.bytes_b[x] for x in ids_b[i]])]
+        results: list[tuple | None] = [None] * len(texts)
+        if whole:
+            for i, result in zip(whole, self._compared([ids_a[i] for i in whole], [ids_b[i] for i in whole])):
+                results[i] = result
+        return results
+
+    def _compared(self, ids_a: list[list[int]], ids_b: list[list[int]]) -> Iterator[tuple]:
+        """Results for texts that both give back, compared as if they were one long text."""
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
+        # Between two neighbouring ends lies the overlap of exactly one token of each.
+        ends = np.union1d(ends_a, ends_b)
+        pairs = (a[np.searchsorted(ends_a, ends)] << _ID_BITS | b[np.searchsorted(ends_b, ends)]).tobytes()
+        # Tokens in the order of writing: those of a group's first side, then those of its second.
+        common = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        group_a, group_b = np.searchsorted(common, ends_a), np.searchsorted(common, ends_b)
+        until_a, until_b = np.searchsorted(ends_a, common, "right"), np.searchsorted(ends_b, common, "right")
+        written = np.empty(len(a) + len(b), np.int64)
+        n = len(self.written) // 3
+        written[np.arange(len(a)) + np.concatenate([[0], until_b])[group_a]] = a + n * (ends_a == common[group_a])
+        written[np.arange(len(b)) + until_a[group_b]] = b + 2 * n * (ends_b == common[group_b])
+        written, names = written.tolist(), self.written
+        counts_a, counts_b = list(map(len, ids_a)), list(map(len, ids_b))
+        links = np.searchsorted(ends, ends_a[np.cumsum(counts_a) - 1], "right").tolist()
+        token = link = 0
+        for n_a, n_b, last in zip(counts_a, counts_b, links):
+            groups = "".join([names[i] for i in written[token:token + n_a + n_b]])[:-1]
+            yield groups, pairs[8 * link:8 * last], n_a
+            token, link = token + n_a + n_b, last
 
 
 def _byte_symbols() -> dict[str, int]:
@@ -142,7 +152,7 @@ def _byte_symbols() -> dict[str, int]:
 
 def keys_of(text: str) -> list[str]:
     """The pieces of a text, in order. A piece stands behind a space unless its key starts with white space."""
-    if not _MIXED_SPACE.search(text):
+    if not (text[0].isspace() or text[-1].isspace() or _MIXED_SPACE.search(text)):
         return text.replace("\n", " \n").split(" ")
     return [c[1:] if c[0] == " " and not c[1:2].isspace() and len(c) > 1 else c for c in _CUTS.split(" " + text)]
 
@@ -198,7 +208,7 @@ def _pair_counts(texts: DataFrame, byte_model: bytes, piece_model: bytes) -> Dat
 
         for part in _slices(batches):
             split = [set(keys_of(t)) for t in part.column(0).to_pylist()]
-            known = aligner.aligned(set().union(*split))
+            known = aligner.aligned(chain.from_iterable(split))
             for keys, copies in zip(split, part.column(1).to_pylist()):
                 results = [known[k] for k in keys]
                 if None not in results:
@@ -253,9 +263,9 @@ def _measured(texts: DataFrame, counts: DataFrame, byte_model: bytes, piece_mode
 
         for part in _slices(batches):
             split = [keys_of(t) for t in part.column("text").to_pylist()]
-            known = aligner.aligned(set().union(*split))
+            known = aligner.aligned(chain.from_iterable(split))
             scores.turn()
-            new = [k for k in scores.unknown(set().union(*split)) if known[k]]
+            new = [k for k in scores.unknown(chain.from_iterable(split)) if known[k]]
             if new:
                 score(new, known)
             rows, scored = [], scores.known

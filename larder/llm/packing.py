@@ -14,6 +14,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,10 @@ _ROWS_PER_GROUP = 400_000
 _NEARLY_FULL = 0.998
 # A round that leaves more than this share of its bins was the last.
 _LITTLE_GAIN = 0.97
-_MEMORY = 60_000_000
+_MEMORY = 150_000_000
+# How the vocabulary marks tokens that end a word.
+_WORD_END = "</w>"
+_WORDS_AT_ONCE = 500
 # Marks that are tokens of their own behind a word, whatever the word is. An
 # apostrophe can start an ending, and angle brackets and bars a special token.
 _MARKS = b"!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
@@ -121,11 +125,30 @@ class WordEncoder:
     def __init__(self, model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_buffer(model)
+        self.is_last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_last[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(_WORD_END)]] = True
         self.recent = Recent(_MEMORY, entry_bytes=220)
 
     def _ids(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        found = self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-        return ((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        """Words with their ids. Words of letters alone are encoded many at a time and told apart by their last tokens."""
+        plain, other = [], []
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            (plain if text.isalpha() else other).append((word, text))
+        for at in range(0, len(plain), _WORDS_AT_ONCE):
+            part = plain[at:at + _WORDS_AT_ONCE]
+            ids = self._encoded([" ".join([text for _, text in part])])[0]
+            ends = (np.flatnonzero(self.is_last[ids]) + 1).tolist()
+            if len(ends) == len(part):
+                raw = ids.astype("<u4").tobytes()
+                yield from ((word, raw[4 * a:4 * b]) for (word, _), a, b in zip(part, [0, *ends], ends))
+            else:
+                other += part
+        found = self._encoded([text for _, text in other])
+        yield from ((word, ids.astype("<u4").tobytes()) for (word, _), ids in zip(other, found))
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int64) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Ids of every text, as little-endian 32-bit numbers."""
@@ -133,7 +156,7 @@ class WordEncoder:
         recent.turn()
         split = [t.split() for t in texts]
         marked = []
-        for word in recent.unknown(set().union(*split)):
+        for word in recent.unknown(chain.from_iterable(split)):
             core = word.rstrip(_MARKS)
             marked.append((word, core or word, word[len(core):] if core else b""))
         for word, ids in self._ids(recent.unknown({part for _, *parts in marked for part in parts if part})):
@@ -142,7 +165,7 @@ class WordEncoder:
         for word, core, marks in marked:
             if marks:
                 recent.keep(word, known[core] + known[marks])
-        return [b"".join([known[w] for w in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)

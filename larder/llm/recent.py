@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Hashable, Iterable
+from itertools import filterfalse
 
 # Longer words are rarely met again and are forgotten at once.
 _LONGEST_KEPT = 64
@@ -33,7 +34,7 @@ class Recent:
 
     def unknown(self, words: Iterable[Hashable]) -> list:
         """The words that have no result yet."""
-        new = set(words).difference(self.known)
+        new = set(filterfalse(self.known.__contains__, words))
         again = new.intersection(self.older)
         self.known.update((w, self.older[w]) for w in again)
         return list(new - again)
