@@ -4,10 +4,10 @@ Texts are shuffled by their full content, so that every distinct text is
 tokenised and aligned once, however many documents hold it; its counts weigh
 as much as it has copies, and its measures are joined back to their ids.
 
-Two passes run over the distinct texts. The first counts, for every pair of
-token ids that overlap somewhere, the documents in which they do. The second
-looks the counts up and measures each text. The most frequent pairs, up to a
-fixed number, are sent to every task; those beyond it are joined by a shuffle.
+Each text leaves its measures and the pairs of token ids that overlap in it.
+Counting the documents of every pair, and joining the counts back, gives the
+rest. The most frequent pairs, up to a fixed number, are sent to every task;
+those beyond it are joined by a shuffle.
 
 A text is cut in front of white space, where tokens of both vocabularies
 always end, and each piece is aligned once in a while instead of every time.
@@ -25,7 +25,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from larder.llm.recent import Recent
@@ -38,8 +38,9 @@ _CUTS = re.compile(r"(?<=\S)(?=[ \n])")
 _MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 _MEMORY = 130_000_000
 _SHARED_PAIRS = 1_000_000
-_PAIRS_HELD = 2_000_000
 _ID_BITS = 32
+_MEASURES = ("key binary, copies long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
+             "pairs array<long>, links array<int>")
 
 
 class Aligner:
@@ -163,16 +164,6 @@ def _aligner(byte_model: bytes, piece_model: bytes) -> Aligner:
     return Aligner(byte_model, piece_model)
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
-def _text_key(text) -> F.Column:
-    return F.unhex(F.sha2(text, 256))
-
-
 def alignment_measures(docs: DataFrame, byte_model: bytes, piece_model: bytes, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """How two tokenisers cut every document, and how usual its pairs of tokens are.
@@ -187,112 +178,72 @@ def alignment_measures(docs: DataFrame, byte_model: bytes, piece_model: bytes, i
     empty digest. Bytes that are not UTF-8 count as U+FFFD.
     """
     slim = docs.select(F.col(id_col).alias("id"), F.make_valid_utf8(F.col(text_col)).alias("text"))
-    texts = stored(slim.filter("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies")), "texts")
-    counts = stored(_pair_counts(texts, byte_model, piece_model), "pairs")
-    measures = _measured(texts, counts, byte_model, piece_model)
+    texts = slim.filter("text != ''").groupBy("text").agg(F.count(F.lit(1)).alias("copies"))
+    measures = stored(texts.select(_text_key(), "text", "copies").mapInArrow(_measurer(byte_model, piece_model), _MEASURES),
+                      "alignment")
+    found = slim.select("id", _text_key()).join(
+        measures.drop("copies", "pairs", "links").join(_counts_of_links(measures), "key"), "key", "left")
     numbers = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-    return (slim.select("id", _text_key(F.col("text")).alias("key")).join(measures, "key", "left")
-                .select(F.col("id").alias(id_col), *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers],
-                        F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256")))
+    return found.select(F.col("id").alias(id_col), *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in numbers],
+                        F.coalesce("groups_sha256", F.lit("")).alias("groups_sha256"))
+
+
+def _text_key() -> Column:
+    return F.substring(F.unhex(F.sha2("text", 256)), 1, 16).alias("key")
 
 
-def _pair_counts(texts: DataFrame, byte_model: bytes, piece_model: bytes) -> DataFrame:
-    """(pair, count, best): documents that hold each pair of ids linked; best marks the highest of a first id."""
+def _measurer(byte_model: bytes, piece_model: bytes):
+    """The task that aligns distinct texts; ``pairs`` holds each linked pair once, ``links`` how often."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_model, piece_model)
-        pairs, weights, held = [], [], 0
-
-        def summed() -> tuple[np.ndarray, np.ndarray]:
-            found, at = np.unique(np.concatenate(pairs), return_inverse=True)
-            return found, np.bincount(at, np.concatenate(weights)).astype(np.int64)
-
-        for part in _slices(batches):
-            split = [set(keys_of(t)) for t in part.column(0).to_pylist()]
-            known = aligner.aligned(chain.from_iterable(split))
-            for keys, copies in zip(split, part.column(1).to_pylist()):
-                results = [known[k] for k in keys]
-                if None not in results:
-                    linked = np.unique(np.frombuffer(b"".join([r[1] for r in results]), np.int64))
-                    pairs.append(linked)
-                    weights.append(np.full(len(linked), copies))
-                    held += len(linked)
-            if held > _PAIRS_HELD:
-                found, total = summed()
-                if len(found) > _PAIRS_HELD // 2:
-                    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total)], ["pair", "count"])
-                    found, total = found[:0], total[:0]
-                pairs, weights, held = [found], [total], len(found)
-        if pairs:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in summed()], ["pair", "count"])
-
-    counts = texts.mapInArrow(run, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count"))
-    counts = stored(counts, "counts")
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                split = [keys_of(t) for t in part["text"].to_pylist()]
+                known = aligner.aligned(chain.from_iterable(split))
+                rows = []
+                for key, copies, keys in zip(part["key"].to_pylist(), part["copies"].to_pylist(), split):
+                    results = [known[k] for k in keys]
+                    if None in results:
+                        continue
+                    groups, pairs, counts = zip(*results)
+                    groups, linked = ";".join(groups), np.frombuffer(b"".join(pairs), np.int64)
+                    n_a, n_groups = sum(counts), groups.count(";") + 1
+                    rows.append((key, copies, n_a, len(linked) + n_groups - n_a, n_groups, len(linked),
+                                 hashlib.sha256(groups.encode()).hexdigest(), *np.unique(linked, return_counts=True)))
+                if rows:
+                    *plain, pairs, links = zip(*rows)
+                    ends = pa.array(np.cumsum([0, *map(len, pairs)]), pa.int32())
+                    types = [pa.binary(), *[pa.int64()] * 5, pa.string()]
+                    lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x).astype(t)))
+                             for x, t in ((pairs, np.int64), (links, np.int32))]
+                    yield pa.RecordBatch.from_arrays([*[pa.array(c, t) for c, t in zip(plain, types)], *lists],
+                                                     [c.split()[0] for c in _MEASURES.split(", ")])
+
+    return run
+
+
+def _counts_of_links(measures: DataFrame) -> DataFrame:
+    """(key, count_sum, n_best) of every distinct text.
+
+    A pair counts the documents that hold it linked; it is best if no other
+    pair of its first id counts more.
+    """
+    counts = stored(measures.select("copies", F.explode("pairs").alias("pair"))
+                            .groupBy("pair").agg(F.sum("copies").alias("count")), "counts")
     first_id = F.shiftright("pair", _ID_BITS)
     # One row for each id of the first vocabulary.
     highest = counts.groupBy(first_id.alias("a")).agg(F.max("count").alias("highest"))
-    return (counts.join(F.broadcast(highest), first_id == F.col("a"))
-                  .select("pair", "count", (F.col("count") == F.col("highest")).alias("best")))
-
-
-def _measured(texts: DataFrame, counts: DataFrame, byte_model: bytes, piece_model: bytes) -> DataFrame:
-    """The measures of every distinct text, by a digest of it."""
-    n_pairs = counts.count()
-    usual = counts.orderBy(F.desc("count"), "pair").limit(_SHARED_PAIRS) if n_pairs > _SHARED_PAIRS else counts
-    table = usual.toArrow().combine_chunks().sort_by("pair")
-    shared = texts.sparkSession.sparkContext.broadcast(tuple(
-        table[c].to_numpy() for c in ("pair", "count", "best")))
-    names = ["key", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "rare"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_model, piece_model)
-        pairs, count, best = shared.value
-        scores = Recent(_MEMORY // 3, entry_bytes=200)
-
-        def score(keys: list[str], known: dict) -> None:
-            """Per piece: sum of counts, best links, and links that are not shared."""
-            links = [np.frombuffer(known[k][1], np.int64) for k in keys]
-            joined = np.concatenate(links)
-            at = np.minimum(np.searchsorted(pairs, joined), len(pairs) - 1)
-            found = pairs[at] == joined
-            starts = np.cumsum([0, *map(len, links)])[:-1]
-            sums = np.add.reduceat(np.where(found, count[at], 0), starts).tolist()
-            bests = np.add.reduceat(np.where(found, best[at], False).astype(np.int64), starts).tolist()
-            whole = np.logical_and.reduceat(found, starts).tolist()
-            for k, link, total, top, all_found in zip(keys, links, sums, bests, whole):
-                scores.keep(k, (total, top, b"" if all_found else link[~np.isin(link, pairs)].tobytes()))
-
-        for part in _slices(batches):
-            split = [keys_of(t) for t in part.column("text").to_pylist()]
-            known = aligner.aligned(chain.from_iterable(split))
-            scores.turn()
-            new = [k for k in scores.unknown(chain.from_iterable(split)) if known[k]]
-            if new:
-                score(new, known)
-            rows, scored = [], scores.known
-            for key, keys in zip(part.column("key").to_pylist(), split):
-                results = [known[k] for k in keys]
-                if None in results:
-                    continue
-                groups = ";".join([r[0] for r in results])
-                found = [scored[k] for k in keys]
-                n_a, n_groups = sum([r[2] for r in results]), groups.count(";") + 1
-                n_links = sum([len(r[1]) for r in results]) // 8
-                rows.append((key, n_a, n_links + n_groups - n_a, n_groups, n_links, sum([f[1] for f in found]),
-                             sum([f[0] for f in found]), hashlib.sha256(groups.encode()).hexdigest(),
-                             np.frombuffer(b"".join([f[2] for f in found]), np.int64)))
-            if rows:
-                types = [pa.binary(), *[pa.int64()] * 6, pa.string(), pa.list_(pa.int64())]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-
-    measured = texts.select("text", _text_key(F.col("text")).alias("key")).mapInArrow(
-        run, "key binary, " + ", ".join(f"{n} long" for n in names[1:7]) + ", groups_sha256 string, rare array<long>")
-    if n_pairs <= _SHARED_PAIRS:
-        return measured.drop("rare")
-    measured = stored(measured, "measures")
-    rare = (measured.select("key", F.explode("rare").alias("pair")).groupBy("key", "pair").agg(F.count(F.lit(1)).alias("links"))
-                    .join(counts, "pair").groupBy("key")
-                    .agg(F.sum(F.col("links") * F.col("count")).alias("more"),
-                         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("more_best")))
-    more = measured.drop("rare").join(rare, "key", "left")
-    return (more.withColumns({"count_sum": F.col("count_sum") + F.coalesce("more", F.lit(0)),
-                              "n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0))}).drop("more", "more_best"))
+    counts = counts.join(F.broadcast(highest), first_id == F.col("a")).select(
+        "pair", "count", (F.col("count") == F.col("highest")).alias("best"))
+    linked = measures.select("key", F.explode(F.arrays_zip("pairs", "links")).alias("link")).select(
+        "key", F.col("link.pairs").alias("pair"), F.col("link.links").alias("links"))
+    if counts.count() <= _SHARED_PAIRS:
+        counted = linked.join(F.broadcast(counts), "pair")
+    else:
+        counts = stored(counts, "counts")
+        usual = stored(counts.orderBy(F.desc("count"), "pair").limit(_SHARED_PAIRS), "counts")
+        rare = linked.join(F.broadcast(usual.select("pair")), "pair", "left_anti")
+        counted = linked.join(F.broadcast(usual), "pair").unionByName(rare.join(counts, "pair"))
+    return counted.groupBy("key").agg(F.sum(F.col("links") * F.col("count")).alias("count_sum"),
+                                      F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"))
