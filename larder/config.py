@@ -93,6 +93,9 @@ class ModelConfig:
         return (*CALENDAR_FEATURES, *lags, f"rolling_{self.trailing_rows}_mean")
 
 
+# How senders write waste rates, and the largest value each way allows.
+WASTE_SCALES: dict[str, int] = {"percent": 100, "ratio": 1}
+
 # Raw CSV headers (Korean, as published) and the column names they map to.
 MEAL_CSV_COLUMNS: dict[str, str] = {
     "학교명": "school_name",

@@ -79,6 +79,13 @@ def clip_column(col: Column | str, lo=None, hi=None) -> Column:
     return out
 
 
+def waste_limit(scale: str) -> int:
+    """Largest waste rate on a scale; fails when the scale is not known."""
+    if scale not in config.WASTE_SCALES:
+        raise ValueError(f"unknown waste-rate scale {scale!r}; known are {', '.join(config.WASTE_SCALES)}")
+    return config.WASTE_SCALES[scale]
+
+
 def coverage_ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double, +Infinity when den is not positive."""
     n, d = _c(num), _c(den)

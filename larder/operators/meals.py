@@ -8,7 +8,7 @@ above 0; (3) names and menus trimmed of Unicode white space; (4) one row per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.functions import (
     clip_column, day_of_week, parse_compact_date, parse_number,
@@ -26,12 +26,12 @@ FILE_ORDER = ("src_file", "line_no")
 MEAL_AUDIT_REASONS = ("missing_field", "bad_count", "duplicate", "unknown_school", "kept")
 
 
-def stage_meal_feed(feed: DataFrame, waste_max: float = 100) -> DataFrame:
+def stage_meal_feed(feed: DataFrame, waste_max: float | Column = 100) -> DataFrame:
     """Parse every raw row and tag the first rule it fails.
 
     ``stage`` is 'missing_field', 'bad_count' or 'valid'. Parsed columns keep
     the output names; the raw text is not carried further. Waste rates are
-    clipped to 0-``waste_max``: 100 for percentages, 1 for ratios. A feed
+    clipped to 0-``waste_max``: 100 for percentages, 1 for ratios, or a column. A feed
     without waste rates gives nulls.
     """
     feed = with_optional_columns(feed, "waste_rate")
@@ -59,7 +59,8 @@ def valid_meal_rows(feed: DataFrame) -> DataFrame:
     return stage_meal_feed(feed).filter(F.col("stage") == "valid").drop("stage")
 
 
-def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True, waste_max: float = 100) -> DataFrame:
+def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True,
+                    waste_max: float | Column = 100) -> DataFrame:
     """The cleaned meal feed: one row per (school_name, meal_date, menu_type).
 
     The surviving row is the first valid one in file order (src_file, then

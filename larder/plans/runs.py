@@ -12,14 +12,16 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder import schemas
-from larder.config import ModelConfig
+from larder.config import MEAL_CSV_COLUMNS, ModelConfig
+from larder.functions.rules import waste_limit
 from larder.operators import balance as bal, contracts as con, demand as dem, forecast as fc
 from larder.operators.common import materialize
 from larder.operators import loading as load, meals as mea, risklog, riskviews as rv, sites
 from larder.sources.export import write_csv_with_bom
+from larder.sources.landing import land_csv_files
 from larder.sources.store import TableStore
 
 
@@ -51,6 +53,25 @@ def load_sites(spark: SparkSession, register: DataFrame, enrolment: DataFrame, s
     return SiteLoad(store.read("schools", schemas.SCHOOLS), preview, csv_out)
 
 
+def import_meal_files(spark: SparkSession, deliveries: dict[str, str]) -> DataFrame:
+    """Meals from raw CSV files, cleaned like the meal feed.
+
+    ``deliveries`` maps each path of files to the scale of their waste rates,
+    'percent' or 'ratio'. Rates are clipped to their scale, not converted, and
+    null in files without them. Repeats of a meal are dropped across all
+    files, the first by file name and line staying. Fails on an unknown scale,
+    on files that do not decode, and when no meal is left.
+    """
+    limits = {path: waste_limit(scale) for path, scale in deliveries.items()}
+    landed = None
+    for path, limit in limits.items():
+        part = land_csv_files(spark, path, MEAL_CSV_COLUMNS).withColumn("_limit", F.lit(limit))
+        landed = part if landed is None else landed.unionByName(part, allowMissingColumns=True)
+    if landed is None:
+        raise ValueError("meal file import: no deliveries given")
+    return mea.clean_meal_feed(materialize(landed), waste_max=F.col("_limit"))
+
+
 @dataclass
 class RunOutputs:
     risk_log: DataFrame
@@ -71,7 +92,7 @@ def seed_store(store: TableStore, schools: DataFrame, suppliers: DataFrame, risk
 def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataFrame, categories: DataFrame,
                  menu_recipe: DataFrame, store: TableStore, output_root: str, skip_load: bool = False,
                  cfg: ModelConfig = ModelConfig(), split: tuple[dt.date, dt.date] | None = None,
-                 waste_max: float = 100) -> RunOutputs:
+                 waste_scale: str = "percent") -> RunOutputs:
     """The main run: load feeds, model demand, grade risk, upsert the log.
 
     With ``skip_load`` the feeds are still cleaned and modelled, but the
@@ -80,11 +101,11 @@ def run_pipeline(spark: SparkSession, meal_feed: DataFrame, contract_feed: DataF
     data are written below ``output_root`` in a folder of this run.
 
     ``split`` fixes the last training date and the first test date; without
-    it the training ratio decides. Give ``waste_max`` 1 for feeds that send
-    waste rates as ratios.
+    it the training ratio decides. ``waste_scale`` tells whether the feed
+    sends waste rates as 'percent' or 'ratio'; any other scale fails.
     """
     out = f"{output_root.rstrip('/')}/run-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
-    clean_meals = materialize(mea.clean_meal_feed(meal_feed, waste_max=waste_max))
+    clean_meals = materialize(mea.clean_meal_feed(meal_feed, waste_max=waste_limit(waste_scale)))
     meal_rejects = contract_rejects = None
     clean_contracts = con.clean_contract_feed(contract_feed)
     schools = store.read("schools", schemas.SCHOOLS)

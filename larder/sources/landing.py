@@ -1,14 +1,15 @@
 """Landing headered raw CSV files as string tables with file and line position.
 
 Files may be UTF-8 (with or without a byte-order mark) or a Korean legacy
-encoding. Lines are read as raw bytes; a file whose every line is valid
-UTF-8 is taken as UTF-8, any other file is decoded strictly with the next
-encoding (``x-windows-949``, a superset of EUC-KR and CP949), and a file
-that does not decode fails the job. Line numbers are exact: each input
-split counts its lines, and a prefix sum over the splits of a file gives
-each split its first line number, so no task sees a whole file.
-
-A quoted field that spans lines is not supported: one line is one record.
+encoding. A file whose every line is valid UTF-8 is taken as UTF-8, any other
+is decoded strictly with the next encoding (``x-windows-949``, a superset of
+EUC-KR and CP949), and a file that does not decode fails the job.
+
+A quoted field may hold line breaks, so whether a line starts a record depends
+on every quote before it. No task reads a whole file to find out: each input
+split reports how many of its lines have an odd number of quotes, and a prefix
+sum over the splits of a file tells each of them whether it starts inside a
+field. The same sums give exact line numbers.
 """
 
 from __future__ import annotations
@@ -16,80 +17,108 @@ from __future__ import annotations
 import csv
 import io
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from larder.config import CSV_ENCODINGS
-from larder.operators.common import collect_bounded
-
-MAX_LAYOUTS = 1_000
-
-
-def _numbered_lines(spark: SparkSession, paths) -> DataFrame:
-    raw = spark.read.text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_mid"))
-    blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    per_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.select("_path", "_block", "_first",
-                            F.coalesce(F.sum("_n").over(per_file), F.lit(0)).alias("_before"))
-    # One row per input split: Spark broadcasts it while it is small and
-    # falls back to a shuffle join when a huge input has millions of splits.
-    numbered = raw.join(offsets, ["_path", "_block"])
-    return numbered.select("value", "_path", "src_file",
-                           (F.col("_before") + F.col("_mid") - F.col("_first") + 1).alias("line_no"))
-
-
-def _decoded(lines: DataFrame, encodings=CSV_ENCODINGS) -> DataFrame:
-    lines.sparkSession.conf.set("spark.sql.legacy.javaCharsets", "true")
-    utf8 = lines.groupBy("_path").agg(F.bool_and(F.is_valid_utf8("value")).alias("_utf8"))
-    with_flag = lines.join(utf8, "_path")
-    fallback = encodings[1] if len(encodings) > 1 else encodings[0]
-    text = F.when(F.col("_utf8"), F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), fallback))
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\\x{FEFF}", "")).otherwise(text)
-    return with_flag.select(text.alias("value"), "_path", "src_file", "line_no")
-
-
-def _header_names(header: str) -> list[str]:
-    return [h.strip() for h in next(csv.reader(io.StringIO(header)))]
+from larder.operators.common import collect_bounded, materialize
+
+SPLIT = ("_path", "_block")
+
+
+def _raw_lines(spark: SparkSession, paths) -> DataFrame:
+    """Undecoded lines; ``_turns`` marks those with an odd number of quotes."""
+    raw = spark.read.text(paths)
+    # Below folders named src_file=NAME, that name stands for the file.
+    name = F.col("src_file").cast("string") if "src_file" in raw.columns else F.col("_metadata.file_name")
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    return raw.select("value", F.col("_metadata.file_path").alias("_path"), name.alias("src_file"),
+                      F.col("_metadata.file_block_start").alias("_block"),
+                      F.monotonically_increasing_id().alias("_mid"), (quotes % 2 == 1).alias("_turns"))
+
+
+def _splits(raw: DataFrame) -> DataFrame:
+    """One row per input split: what lies before it in its file, and the file's encoding and header."""
+    first = F.min_by("value", F.when(F.col("_block") == 0, F.col("_mid")))
+    counted = materialize(raw.groupBy(*SPLIT).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if("_turns").alias("_t"),
+        F.bool_and(F.is_valid_utf8("value")).alias("_valid"), first.alias("_first")))
+    file = Window.partitionBy("_path")
+    before = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return counted.select(*SPLIT, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
+                          F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_turns_before"),
+                          (F.sum("_t").over(file) % 2 == 1).alias("_unclosed"),
+                          F.bool_and("_valid").over(file).alias("_utf8"), F.max("_first").over(file).alias("_header"))
+
+
+def _decoded(text: Column, encodings=CSV_ENCODINGS) -> Column:
+    other = encodings[1] if len(encodings) > 1 else encodings[0]
+    return F.when(F.col("_utf8"), text).otherwise(F.decode(text.cast("binary"), other))
+
+
+def _records(raw: DataFrame, splits: DataFrame) -> DataFrame:
+    """Whole records: (_path, src_file, line_no of its first line, value)."""
+    in_split = Window.partitionBy(*SPLIT).orderBy("_mid")
+    earlier = F.coalesce(F.count_if("_turns").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # After an odd number of turns a line continues a field. An opening line and
+    # all that follow it up to the closing one share half the number of turns.
+    turns = F.col("_turns_before") + earlier
+    spans = (turns % 2 == 1) | F.col("_turns")
+    line_no = F.col("_lines_before") + F.row_number().over(in_split)
+    text = F.when(F.col("_unclosed"), F.raise_error(F.concat(F.lit("a quoted field is never closed in "), "_path"))
+                  ).otherwise(_decoded(F.col("value")))
+    lines = raw.join(splits.drop("_header"), list(SPLIT)).select(
+        "_path", "src_file", line_no.alias("line_no"), text.alias("value"),
+        F.when(spans, F.floor(turns / 2)).otherwise(-line_no).alias("_record"))
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
+    return (lines.groupBy("_path", "src_file", "_record")
+                 .agg(F.min("line_no").alias("line_no"), joined.alias("value"))
+                 .filter((F.col("line_no") > 1) & (F.col("value") != "")))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _header_names(headers: pd.Series) -> pd.Series:
+    return headers.map(lambda h: [n.strip() for n in next(csv.reader(io.StringIO(h.removeprefix("﻿"))), [])])
 
 
 def land_csv_files(spark: SparkSession, paths, column_map: dict[str, str] | None = None) -> DataFrame:
     """Land CSV files as (src_file, line_no, mapped string columns...).
 
-    ``column_map`` maps trimmed header names to output names; mapped
-    columns come in map order and others are dropped. Without a map every
-    header column is kept under its trimmed name. Fails when a file cannot
-    be decoded or no header column matches the map.
+    ``column_map`` maps trimmed header names to output names; mapped columns
+    come in map order and others are dropped. Without a map every header
+    column is kept under its trimmed name. Files may order their columns
+    differently or lack some, which gives nulls, as do empty fields. A record
+    that spans lines has the number of its first. Blank lines are skipped.
+
+    Fails when a file cannot be decoded, leaves a quoted field open, or when
+    no header column matches the map. A header is one line.
     """
-    lines = _decoded(_numbered_lines(spark, paths))
-    headers = lines.filter(F.col("line_no") == 1).select("_path", F.col("value").alias("_header"))
-    # Distinct header texts are few (one per file layout), so they are
-    # collected under a bound; files map to them through a join.
-    texts = [r[0] for r in collect_bounded(headers.select("_header").distinct(), "CSV header layouts",
-                                           MAX_LAYOUTS)]
-    parsed_headers = {v: _header_names(h) for v, h in enumerate(texts)}
-    if column_map is None:
-        targets = list(dict.fromkeys(n for names in parsed_headers.values() for n in names))
-        column_map = {t: t for t in targets}
-    width = max((len(n) for n in parsed_headers.values()), default=1)
-    matched = [src for src in column_map if any(src in names for names in parsed_headers.values())]
+    # The legacy encoding's name is accepted only under this setting, which expressions read when they are made.
+    setting = "spark.sql.legacy.javaCharsets"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        raw = _raw_lines(spark, paths)
+        splits = _splits(raw)
+        records = _records(raw, splits)
+        headers = splits.filter(F.col("_block") == 0).select("_path", _header_names(_decoded(F.col("_header"))).alias("_names"))
+        names = headers.select(F.explode("_names").alias("name"), F.size("_names").alias("width"))
+        found = {r["name"]: r["width"] for r in collect_bounded(
+            names.groupBy("name").agg(F.max("width").alias("width")).orderBy("name"), "CSV column names")}
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+    column_map = column_map or {n: n for n in found}
+    matched = [source for source in column_map if source in found]
     if not matched:
         raise ValueError(f"no CSV header matches the expected columns {list(column_map)}")
-    schema = ", ".join(f"c{i} string" for i in range(width))
-    layouts = spark.createDataFrame([(h, v) for v, h in enumerate(texts)], "_header string, _variant int")
-    file_variant = headers.join(F.broadcast(layouts), "_header").select("_path", "_variant")
-    body = (lines.filter(F.col("line_no") > 1)
-                 .join(file_variant, "_path")
-                 .select("src_file", "line_no", "_variant", F.from_csv("value", schema).alias("_r")))
-    cols = []
-    for src in matched:
-        expr = None
-        for v, names in parsed_headers.items():
-            if src in names:
-                field = F.col(f"_r.c{names.index(src)}")
-                expr = F.when(F.col("_variant") == v, field) if expr is None else expr.when(F.col("_variant") == v, field)
-        cols.append(expr.alias(column_map[src]))
-    return body.select("src_file", "line_no", *cols)
+    width = max(found.values())
+    fields = F.from_csv("value", ", ".join(f"c{i} string" for i in range(width)), {"escape": '"'})
+    places = headers.select("_path", *[F.array_position("_names", s).alias(f"_at{i}") for i, s in enumerate(matched)])
+    parsed = records.join(places, "_path").withColumn("_fields", F.array(*[fields[f"c{i}"] for i in range(width)]))
+    return parsed.select("src_file", "line_no", *[
+        F.when(F.col(f"_at{i}") > 0, F.nullif(F.try_element_at("_fields", F.col(f"_at{i}").cast("int")), F.lit("")))
+         .alias(column_map[source]) for i, source in enumerate(matched)])

@@ -49,3 +49,43 @@ def test_fails_when_no_header_matches(spark):
         f.write("a,b\n1,2\n".encode("utf-8"))
     with pytest.raises((ValueError, AnalysisException)):
         land_csv_files(spark, f"{folder}/*.csv", MEAL_CSV_COLUMNS)
+
+
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "cp949"])
+@pytest.mark.parametrize("split_bytes", [16, 50, 10**8])
+def test_line_breaks_inside_fields(spark, encoding, split_bytes):
+    # Made-up dish lists over several lines, with doubled quotes, commas and a blank line; two fields of one record span lines.
+    folder = _folder(spark)
+    rows = [("쌀밥\n김치", "가나초"), ("국,\n\"매운\"\n\n찜", "다라\n중"), ("죽", "마바고"), ("", "사아초"), ("떡\n", "\n자차초")]
+    with open(f"{folder}/long.csv", "w", encoding=encoding, newline="") as f:
+        f.write("요리명,학교명\n")
+        for dish, school in rows:
+            f.write(",".join('"' + v.replace('"', '""') + '"' if v else v for v in (dish, school)) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1)
+    try:
+        landed = land_csv_files(spark, f"{folder}/*.csv", {"학교명": "school_name", "요리명": "dish_names"}).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    got = [tuple(r)[1:] for r in sorted(landed, key=lambda r: r["line_no"])]
+    assert got == [(2, "가나초", "쌀밥\n김치"), (4, "다라\n중", "국,\n\"매운\"\n\n찜"), (9, "마바고", "죽"), (10, "사아초", None),
+                   (11, "\n자차초", "떡\n")]
+
+
+def test_an_open_quote_fails(spark):
+    folder = _folder(spark)
+    with open(f"{folder}/open.csv", "w") as f:
+        f.write('a,b\n1,"2\n3,4\n')
+    with pytest.raises(Exception, match="never closed"):
+        land_csv_files(spark, f"{folder}/*.csv").collect()
+
+
+def test_many_layouts_and_missing_columns(spark):
+    folder = _folder(spark)
+    for i in range(40):
+        with open(f"{folder}/f{i:02}.csv", "w") as f:
+            f.write(f"x{i},학교명\n{i},s{i}\n" if i % 2 else f"학교명\ns{i}\n")
+    landed = land_csv_files(spark, f"{folder}/*.csv", {"학교명": "school_name", "x1": "one"})
+    assert sorted(map(tuple, landed.collect())) == [
+        (f"f{i:02}.csv", 2, f"s{i}", "1" if i == 1 else None) for i in range(40)]
