@@ -69,6 +69,12 @@ def parse_whole_number(col: Column | str) -> Column:
                   F.regexp_extract(c, "^([0-9]+)", 1).try_cast("int"))
 
 
+def parse_signed_whole(col: Column | str) -> Column:
+    """Like ``parse_whole_number``, with negative numbers allowed."""
+    c = strip_text(_c(col))
+    return F.when(c.rlike("^-?[0-9]+(\\.0*)?$"), F.regexp_extract(c, "^(-?[0-9]+)", 1).try_cast("int"))
+
+
 def parse_decimal_amount(col: Column | str, decimal_type: str = "decimal(15,2)") -> Column:
     """Trimmed text as a decimal, plain or with an exponent (``1e6``).
 

@@ -27,12 +27,12 @@ CONTRACT_AUDIT_REASONS = ("missing_field", "bad_amount", "duplicate", "unknown_s
                           "no_supplier", "same_store_key", "kept")
 
 
-def stage_contract_feed(feed: DataFrame) -> DataFrame:
+def stage_contract_feed(feed: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Parse every raw row and tag the first rule it fails.
 
     ``stage`` is 'missing_field' (no school name or an invalid date),
     'bad_amount' or 'valid'. Names are trimmed; the contract name and both
-    regions keep their text as sent. A feed without contract names gives
+    regions keep their text as sent, as do the columns named in ``also``. A feed without contract names gives
     nulls, which fall in the fallback category.
     """
     feed = with_optional_columns(feed, "raw_contract_name")
@@ -47,7 +47,7 @@ def stage_contract_feed(feed: DataFrame) -> DataFrame:
         strip_text("supplier_name").alias("supplier_name"),
         *[expr.alias(name) for name, expr in dates.items()],
         amount.alias("contract_amount"),
-        "raw_contract_name", "school_region", "supplier_region", "src_file", "line_no",
+        "raw_contract_name", "school_region", "supplier_region", "src_file", "line_no", *also,
         F.when(missing, F.lit("missing_field"))
          .when(amount.isNull() | (amount <= 0), F.lit("bad_amount"))
          .otherwise(F.lit("valid")).alias("stage"),
@@ -59,23 +59,23 @@ def classified_contract_rows(feed: DataFrame) -> DataFrame:
     return stage_contract_feed(feed).withColumn("category", classify_contract("raw_contract_name"))
 
 
-def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True) -> DataFrame:
+def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True, also: tuple[str, ...] = ()) -> DataFrame:
     """The cleaned contract feed: one row per distinct nine-field contract.
 
-    The first row in file order supplies src_file and line_no. End dates
+    The first row in file order supplies src_file, line_no and the columns in ``also``. End dates
     before start dates are kept. Fails when no row survives.
     """
     if check_nonempty:
         # Testing the plain scan stops at the first valid row.
         require_rows(stage_contract_feed(feed).filter(F.col("stage") == "valid"),
                      "contract feed cleaning")
-    staged = stage_contract_feed(feed)
+    staged = stage_contract_feed(feed, also)
     # Invalid rows never share all nine fields with a valid one, but keeping
     # validity inside the aggregate spares a second parse of every value.
     firsts = first_valid_by_order(staged, CONTRACT_KEY, FILE_ORDER, F.col("stage") == "valid",
-                                  keep=list(FILE_ORDER))
+                                  keep=[*FILE_ORDER, *also])
     return firsts.select(*CONTRACT_KEY, classify_contract("raw_contract_name").alias("category"),
-                         *FILE_ORDER)
+                         *FILE_ORDER, *also)
 
 
 def contract_categories(feed: DataFrame) -> DataFrame:

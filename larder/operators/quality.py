@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder import config
+from larder.functions import classify_contract, parse_compact_date, parse_decimal_amount, parse_flexible_date, strip_text
+from larder.functions.parse import parse_number, parse_signed_whole
+from larder.schemas import CONTRACT_STORE_KEY, MEAL_STORE_KEY
 
 
 @dataclass(frozen=True)
@@ -167,6 +171,98 @@ def constraint_violations(tables: dict[str, DataFrame], rules: list[Rule] | None
     return out
 
 
+# ------------------------------------------------------- tables filled by others
+
+FACT_KEYS: dict[str, tuple[str, ...]] = {
+    "meal_records": MEAL_STORE_KEY, "contracts": CONTRACT_STORE_KEY,
+}
+FACT_REFERENCES = (
+    Reference("meal_records", "school_id", "schools", "school_id"),
+    Reference("contracts", "school_id", "schools", "school_id"),
+    Reference("contracts", "supplier_id", "supplier_master", "supplier_id"),
+    Reference("contracts", "category_id", "food_categories", "category_id"),
+)
+
+
+def fact_rules() -> dict[str, dict[str, Column]]:
+    """Per fact table, what makes a row break each declared rule; null breaks only not_null rules."""
+    def missing(*columns: str) -> dict[str, Column]:
+        return {f"not_null:{c}": F.col(c).isNull() for c in columns}
+
+    return {
+        "meal_records": missing("school_id", "meal_date", "actual_meal_cnt", "menu_type") | {
+            "count": F.col("actual_meal_cnt") < 0,
+            "waste": ~F.col("waste_rate").between(0, 100),
+            "length": F.length("menu_type") > 100},
+        "contracts": missing("school_id", "supplier_id", "category_id", "contract_date", "delivery_start", "delivery_end",
+                             "contract_amount") | {
+            "amount": F.col("contract_amount") <= 0,
+            "length": F.length("raw_contract_name") > 255},
+    }
+
+
+def uncleaned_meals(feed: DataFrame, schools: DataFrame) -> DataFrame:
+    """Every row of the meal feed as a meal record, unreadable values as nulls; nothing is dropped or clipped."""
+    ids = schools.select("school_name", "school_id")
+    return feed.select(
+        strip_text("school_name").alias("school_name"), parse_compact_date("meal_date").alias("meal_date"),
+        parse_signed_whole("actual_meal_cnt").alias("actual_meal_cnt"), strip_text("menu_type").alias("menu_type"),
+        parse_number("waste_rate").alias("waste_rate"), "src_file", "line_no").join(ids, "school_name", "left")
+
+
+def uncleaned_contracts(feed: DataFrame, schools: DataFrame, categories: DataFrame) -> DataFrame:
+    """Every row of the contract feed as a contract. Each supplier name stands for an id of its own."""
+    ids, kinds = schools.select("school_name", "school_id"), categories.select("category_name", "category_id")
+    dates = [parse_flexible_date(c).alias(c) for c in ("contract_date", "delivery_start", "delivery_end")]
+    supplier = strip_text("supplier_name")
+    return feed.select(
+        strip_text("school_name").alias("school_name"), supplier.alias("supplier_name"), supplier.alias("supplier_id"), *dates,
+        parse_decimal_amount("contract_amount").alias("contract_amount"), "raw_contract_name",
+        classify_contract("raw_contract_name").alias("category_name"), "src_file", "line_no",
+    ).join(ids, "school_name", "left").join(kinds, "category_name", "left")
+
+
+def fact_table_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """Rows that break each rule of the given fact tables, also where none does.
+
+    One pass counts all rules of a table: rows are first summed per store key,
+    which shows repeats as well. 'unique' counts rows beyond the first of a
+    key, where no part of the key is null.
+    """
+    parts = []
+    for table, rules in fact_rules().items():
+        if table not in tables:
+            continue
+        key = FACT_KEYS[table]
+        per_key = tables[table].groupBy(*key).agg(
+            F.count(F.lit(1)).alias("_rows"), *[F.count_if(broken).alias(f"_r{i}") for i, broken in enumerate(rules.values())])
+        whole = F.lit(True)
+        for c in key:
+            whole = whole & F.col(c).isNotNull()
+        counts = {rule: F.sum(f"_r{i}") for i, rule in enumerate(rules)} | {"unique": F.sum(F.when(whole, F.col("_rows") - 1))}
+        summed = per_key.agg(F.array(*[F.struct(F.lit(rule).alias("rule"), F.coalesce(n, F.lit(0)).cast("long").alias("violations"))
+                                       for rule, n in counts.items()]).alias("_all"))
+        parts.append(summed.select(F.lit(table).alias("table_name"), F.explode("_all").alias("_one"))
+                           .select("table_name", "_one.*"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def broken_rows(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of a fact table that break any rule, with all their ``reasons``.
+
+    A repeated store key is a reason for every row but the first in file
+    order.
+    """
+    key, place = FACT_KEYS[table], F.struct("src_file", "line_no")
+    repeated = (rows.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_n"))
+                    .filter("_n > 1").drop("_n"))
+    same = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"_{c}") for c in key])
+    rules = fact_rules()[table] | {"unique": F.col("_first") != place}
+    reasons = F.array_compact(F.array(*[F.when(broken, F.lit(rule)) for rule, broken in rules.items()]))
+    return (rows.join(repeated, same, "left").withColumn("reasons", reasons)
+                .drop("_first", *[f"_{c}" for c in key]).filter(F.size("reasons") > 0))
+
+
 # Reference SQL (DuckDB) for the orphan counts; tests compare with it.
 ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{r.child_table}.{r.child_column}' AS child, '{r.parent_table}.{r.parent_column}' AS parent,

@@ -14,8 +14,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from larder import schemas
-from larder.operators import approx, contracts as con, demand as dem, forecast as fc, loading as load
-from larder.operators import meals as mea, quality, reports as rep, risklog, riskviews as rv, sites
+from larder.config import ModelConfig
+from larder.operators import approx, backtest, balance as bal, contingency, contracts as con, demand as dem, forecast as fc, loading as load
+from larder.operators import meals as mea, quality, reconcile, reports as rep, risklog, riskviews as rv, sites, weekly
 from larder.plans.inputs import Inputs
 from larder.operators.common import materialize
 from larder.session import scratch_path
@@ -115,6 +116,27 @@ def top_category_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return rv.top_category_balance(inp.balance, inp.categories)
 
 
+def supplier_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per supplier, the months that would be graded worse without its contracts."""
+    inp = Inputs(spark, data_dir)
+    contracts = materialize(inp.stored_contracts)
+    risk = bal.grade_risk(bal.monthly_balance(contracts, inp.stored_meals, inp.categories))
+    return contingency.supplier_outage_impact(contracts, risk)
+
+
+def shortage_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected stock and risk of the 12 months after the last one with meals."""
+    inp = Inputs(spark, data_dir)
+    meals = materialize(inp.stored_meals)
+    return contingency.shortage_outlook(bal.monthly_balance(inp.stored_contracts, meals, inp.categories), meals)
+
+
+def contract_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months with meals that no contract of a category delivers for."""
+    inp = Inputs(spark, data_dir)
+    return contingency.contract_coverage_gaps(inp.stored_contracts, materialize(inp.stored_meals), inp.categories)
+
+
 # ------------------------------------------------------------------ cleaning
 
 def meal_feed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +217,9 @@ def supplier_registration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------- demand
 
-def _features(inp: Inputs) -> DataFrame:
+def _features(inp: Inputs, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     demand = dem.ingredient_demand(inp.clean_meals, inp.table("menu_recipe"), inp.schools)
-    return dem.demand_features(demand)
+    return dem.demand_features(demand, cfg)
 
 
 def ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -250,6 +272,19 @@ def linear_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).test_predictions(fc.LINEAR)
 
 
+def demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the linear model in every month, trained on the months before."""
+    cfg = ModelConfig(lag_days=5)
+    return backtest.demand_backtest(_features(Inputs(spark, data_dir), cfg), cfg)
+
+
+def ingredient_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly ingredient needs: four held-out weeks and the next four."""
+    inp = Inputs(spark, data_dir)
+    return weekly.ingredient_forecast(dem.ingredient_demand(inp.clean_meals, inp.table("menu_recipe"), inp.schools,
+                                                            check_nonempty=False))
+
+
 def forest_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random-forest test predictions."""
     return _models(spark, data_dir).test_predictions(fc.FOREST)
@@ -395,6 +430,37 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.constraint_violations(_stored_tables(Inputs(spark, data_dir)))
 
 
+def fact_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each rule by both feeds, taken as tables without any cleaning.
+
+    The rows at fault are written to a folder of this run, with their reasons.
+    """
+    inp = Inputs(spark, data_dir)
+    tables = {"meal_records": quality.uncleaned_meals(inp.meal_feed, inp.schools),
+              "contracts": quality.uncleaned_contracts(inp.contract_feed, inp.schools, inp.categories)}
+    out = scratch_path(spark, "broken-rows")
+    for name, rows in tables.items():
+        quality.broken_rows(name, rows).write.parquet(f"{out}/{name}")
+    return quality.fact_table_rules(tables)
+
+
+def contract_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goods received against each contract number.
+
+    Receipts without a number are written to a folder of this run.
+    """
+    inp = Inputs(spark, data_dir)
+    feed = inp.table("contract_feed", *con.CONTRACT_FEED_COLUMNS, "contract_no")
+    receipts = inp.table("contract_receipts")
+    reconcile.receipts_without_contract(receipts).write.parquet(scratch_path(spark, "receipts-apart"))
+    return reconcile.contract_fulfilment(con.clean_contract_feed(feed, False, ("contract_no",)), receipts)
+
+
+def supplier_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suppliers that stored contracts name in several spellings."""
+    return reconcile.supplier_merge_candidates(Inputs(spark, data_dir).stored_contracts)
+
+
 # --------------------------------------------------------------------- runs
 
 def new_run_store(spark: SparkSession, data_dir: str) -> TableStore:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLE_NAMES = (
     "food_categories", "ingredients", "menu_recipe", "schools", "supplier_master",
-    "deliveries", "risk_log", "school_info", "enrolment", "meal_feed", "contract_feed",
+    "deliveries", "contract_receipts", "risk_log", "school_info", "enrolment", "meal_feed", "contract_feed",
 )
 
 
