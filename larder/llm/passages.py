@@ -20,19 +20,22 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from larder.llm.suffixsort import SubstringHash, same_bytes, sort_suffixes
-from larder.llm.words import parts_for, to_bytes
+from larder.llm.words import parts_for, tidy, tidy_group, to_bytes
 
 _KEY = 12
 _BLOCK = 1 << 19           # bytes hashed at a time
 _SENT_TOGETHER = 8 << 20   # bytes of text whose fragments are packed together
 _GROUP_BYTES = 8 << 20     # bytes of text behind one group
-_SUBGROUPS = 8             # parts of a group that are searched one after another
+_SUBGROUPS = 32            # parts of a group that are searched one after another
+_SAMPLE_PARTS = 4          # tasks that share the hashes of the sample
 _LEVEL = 6                 # of compression
 _COMMON = np.uint64(1 << 63)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -267,13 +270,18 @@ def _common_keys(docs: DataFrame, total: int, sample_bytes: int, often: int) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = bytearray()
+        # The second column, passed on as the mark, names the part of all hashes that a copy of the text stands for.
         for block in _blocks(_segments(batches, _KEY), _BLOCK):
-            found += _mixed(SubstringHash(np.frombuffer(b"".join(s[3] for s in block), np.uint8)).of_all(_KEY)).data
+            for part, texts in groupby(sorted(block, key=itemgetter(1)), itemgetter(1)):
+                hashes = _mixed(SubstringHash(np.frombuffer(b"".join(s[3] for s in texts), np.uint8)).of_all(_KEY))
+                found += hashes[hashes % np.uint64(_SAMPLE_PARTS) == np.uint64(part)].data
         hashes = np.frombuffer(found, np.uint64)
         yield pa.RecordBatch.from_arrays([pa.array(_frequent(hashes, often).view(np.int64))], ["key"])
 
-    sample = docs.filter(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(share)) == 0).repartition(1)
-    keys = sample.mapInArrow(run, "key bigint").toPandas()["key"].to_numpy(np.int64)
+    sample = docs.filter(F.pmod(F.xxhash64("id", F.lit(5)), F.lit(share)) == 0)
+    parts = F.explode(F.array(*[F.lit(i).cast("bigint") for i in range(_SAMPLE_PARTS)])).alias("part")
+    sample = sample.select("id", parts, "text").repartition(_SAMPLE_PARTS, "part")
+    keys = sample.mapInArrow(tidy(run), "key bigint").toPandas()["key"].to_numpy(np.int64)
     return np.sort(keys.view(np.uint64))
 
 
@@ -285,8 +293,8 @@ def removed_spans(docs: DataFrame, length: int = 50, sample_bytes: int = 8 << 20
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     common = _common_keys(docs, total, sample_bytes, often)
-    sent = docs.mapInArrow(_send(length, parts_for(total, _GROUP_BYTES), common), "group bigint, packed binary")
-    return sent.groupBy("group").applyInArrow(_repeats(length), _SPAN)
+    sent = docs.mapInArrow(tidy(_send(length, parts_for(total, _GROUP_BYTES), common)), "group bigint, packed binary")
+    return sent.groupBy("group").applyInArrow(tidy_group(_repeats(length)), _SPAN)
 
 
 def _joined_spans(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.session import scratch_path
@@ -46,6 +49,37 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _give_back_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    try:
+        ctypes.CDLL(None).malloc_trim(0)
+    except (AttributeError, OSError):  # not every C library can
+        pass
+
+
+def tidy(task: Callable) -> Callable:
+    """A task over record batches that returns freed memory to the system when it ends.
+
+    Worker processes are used again by later tasks and stages, and what they
+    keep counts towards their executor's limit.
+    """
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        _give_back_memory()
+
+    return run
+
+
+def tidy_group(task: Callable) -> Callable:
+    """The same for a task over one group's table."""
+    def run(table):
+        result = task(table)
+        _give_back_memory()
+        return result
+
+    return run
+
+
 def parts_for(total: int, per_part: int) -> int:
     """Number of parts that keeps each near ``per_part`` units; at least 1."""
     return max(1, math.ceil(total / per_part))
