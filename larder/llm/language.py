@@ -25,7 +25,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from larder.llm.words import parts_for, stored, to_bytes
+from larder.llm.words import parts_for, stored, tidy, to_bytes
 
 _TOGETHER = 12 << 20      # bytes of text whose tokens are packed together
 _GROUP_BYTES = 10 << 20   # bytes of text behind one group
@@ -285,10 +285,10 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     n0, n1, vocabulary = lots.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n0", "n1", "known")]).first()
     model = _Model(np.array([n0, n1]), vocabulary)
     counted = lots.select("ids", "tokens", "totals")
-    met = (counted.mapInArrow(_held_out_counts(model), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
+    met = (counted.mapInArrow(tidy(_held_out_counts(model)), "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n"))
                   .toPandas())  # bounded by the number of cells
     model.weights = learn_weights(met["cell"].to_numpy(np.int64), met["n"].to_numpy(np.float64))
-    scores = counted.mapInArrow(_scores(model), "id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
+    scores = counted.mapInArrow(tidy(_scores(model)), "id bigint, held_out boolean, n_tokens bigint, n_known bigint, "
                                 "base_score double, score double")
     return scores.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known",
                          F.lit(n0 + n1).cast("bigint").alias("train_tokens"), "base_score", "score")
@@ -296,11 +296,11 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
 
 def _with_totals(slim: DataFrame, groups: int) -> DataFrame:
     """All texts in lots, with the corpus totals of each lot's words and pairs."""
-    lots = stored(slim.mapInArrow(_pack_lots, "lot bigint, ids array<bigint>, hashes binary, tokens binary"), "lots")
-    sent = lots.select("lot", "hashes", "tokens").mapInArrow(_send(groups), "group bigint, lot bigint, packed binary")
+    lots = stored(slim.mapInArrow(tidy(_pack_lots), "lot bigint, ids array<bigint>, hashes binary, tokens binary"), "lots")
+    sent = lots.select("lot", "hashes", "tokens").mapInArrow(tidy(_send(groups)), "group bigint, lot bigint, packed binary")
     totals = (sent.groupBy("group").agg(F.collect_list(F.struct("lot", "packed")).alias("sent"))
-                  .mapInArrow(_add_up, "lot bigint, group bigint, known bigint, packed binary")
+                  .mapInArrow(tidy(_add_up), "lot bigint, group bigint, known bigint, packed binary")
                   .groupBy("lot").agg(F.sum("known").alias("known"), F.collect_list(F.struct("group", "packed")).alias("answers")))
     return stored(lots.join(totals, "lot").select("ids", "hashes", "tokens", "known", "answers")
-                      .mapInArrow(_take_in, "ids array<bigint>, known bigint, n0 bigint, n1 bigint, tokens binary, totals binary"),
+                      .mapInArrow(tidy(_take_in), "ids array<bigint>, known bigint, n0 bigint, n1 bigint, tokens binary, totals binary"),
                   "counted")
