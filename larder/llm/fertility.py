@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.pieces import SPACE, PieceCodec
-from larder.llm.words import row_key, stored, to_bytes
+from larder.llm.words import row_key, stored, tidy, to_bytes
 
 _WHITE = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(set(range(256)) - set(_SYMBOLS))
-_GENERATION = 350_000
+# A task forgets words that a whole generation of this many words, or bytes of words, did not hold.
+_GENERATION = 250_000
+_GENERATION_BYTES = 10_000_000
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _MEASURES = ("chars_per_token", "byte_share", "token_entropy")
 
@@ -34,6 +36,7 @@ class _Words:
     def __init__(self, codec: PieceCodec, older: _Words | None = None):
         self.codec, self.older = codec, older
         self.number: dict[bytes, int] = {}
+        self.held = 0
         self.tokens, self.ends = array("i"), array("q", [0])
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
@@ -41,6 +44,7 @@ class _Words:
             self.tokens.extend(self._ids(w))
             self.ends.append(len(self.tokens))
             self.number[w] = len(self.number)
+            self.held += len(w)
         return np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
 
     def _ids(self, word: bytes) -> list[int] | array:
@@ -105,7 +109,7 @@ def measure(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
         for batch in batches:
             rows = []
             for text in batch.column(2):
-                if len(words.number) > _GENERATION:
+                if len(words.number) > _GENERATION or words.held > _GENERATION_BYTES:
                     words.older = None
                     words = _Words(words.codec, words)
                 rows.append(_measure(to_bytes(text.as_py()), words))
@@ -119,7 +123,7 @@ def measure(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
                        F.col(text_col).alias("text"))
     schema = ", ".join([f"id {slim.schema['id'].dataType.simpleString()}", "lang string",
                         *[f"{c} bigint" for c in _COUNTS], *[f"{c} double" for c in _MEASURES]])
-    return slim.mapInArrow(run, schema)
+    return slim.mapInArrow(tidy(run), schema)
 
 
 def _fits(reject_at: float, byte_band: float, band: float) -> Column:

@@ -21,6 +21,8 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
 
+from larder.llm.words import tidy
+
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
 _NEVER = float("inf")
@@ -29,6 +31,7 @@ _SHORT = 80
 # Distinct words in one generation of a task's memory. Words not met for a
 # whole generation are forgotten and encoded anew, which costs time only.
 _GENERATION = 350_000
+_GENERATION_BYTES = 14_000_000
 
 
 def read_model(path: str) -> bytes:
@@ -192,7 +195,7 @@ def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 def _mapped(docs: DataFrame, run, id_col: str, value_col: str, columns: str) -> DataFrame:
     slim = docs.select(F.col(id_col).alias("id"), F.col(value_col).alias("value"))
     id_type = slim.schema["id"].dataType.simpleString()
-    return slim.mapInArrow(run, f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
+    return slim.mapInArrow(tidy(run), f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], model: bytes, form: Callable, rows: int = 256) -> Iterator[tuple]:
@@ -200,15 +203,17 @@ def _encoded(batches: Iterator[pa.RecordBatch], model: bytes, form: Callable, ro
     codec = PieceCodec(model)
     known: dict[str, tuple] = {}
     older: dict[str, tuple] = {}
+    held = 0
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             part = batch.slice(start, rows)
             split = [chunks_of(t.as_py()) for t in part.column(1)]
-            if len(known) > _GENERATION:
-                older, known = known, {}
+            if len(known) > _GENERATION or held > _GENERATION_BYTES:
+                older, known, held = known, {}, 0
             new = set().union(*split).difference(known)
             known.update((c, older[c]) for c in new.intersection(older))
             fresh = list(new.difference(older))
             for chunk, ids in zip(fresh, codec.encode_checked(fresh)):
                 known[chunk] = form(ids), codec.decode_chunk(ids)
+                held += len(chunk)
             yield part.column(0), ([known[c] for c in chunks] for chunks in split)
