@@ -14,7 +14,6 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +28,7 @@ _ROWS_PER_GROUP = 400_000
 _NEARLY_FULL = 0.998
 # A round that leaves more than this share of its bins was the last.
 _LITTLE_GAIN = 0.97
-_MEMORY = 150_000_000
+_MEMORY = 260_000_000
 # How the vocabulary marks tokens that end a word.
 _WORD_END = "</w>"
 _WORDS_AT_ONCE = 500
@@ -155,8 +154,11 @@ class WordEncoder:
         recent = self.recent
         recent.turn()
         split = [t.split() for t in texts]
+        # Words are looked up once; most of them are known, and only gaps are filled later.
+        found = [list(map(recent.known.get, words)) for words in split]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
         marked = []
-        for word in recent.unknown(chain.from_iterable(split)):
+        for word in recent.unknown(words[i] for words, gap in zip(split, gaps) for i in gap):
             core = word.rstrip(_MARKS)
             marked.append((word, core or word, word[len(core):] if core else b""))
         for word, ids in self._ids(recent.unknown({part for _, *parts in marked for part in parts if part})):
@@ -165,7 +167,10 @@ class WordEncoder:
         for word, core, marks in marked:
             if marks:
                 recent.keep(word, known[core] + known[marks])
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        for words, f, gap in zip(split, found, gaps):
+            for i in gap:
+                f[i] = known[words[i]]
+        return [b"".join(f) for f in found]
 
 
 @lru_cache(maxsize=1)
