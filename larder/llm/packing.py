@@ -156,17 +156,19 @@ class WordEncoder:
         split = [t.split() for t in texts]
         # Words are looked up once; most of them are known, and only gaps are filled later.
         found = [list(map(recent.known.get, words)) for words in split]
-        gaps = [[i for i, ids in enumerate(f) if ids is None] for f in found]
+        gaps = [[i for i, ids in enumerate(f) if ids is None] if None in f else [] for f in found]
         marked = []
         for word in recent.unknown(words[i] for words, gap in zip(split, gaps) for i in gap):
             core = word.rstrip(_MARKS)
-            marked.append((word, core or word, word[len(core):] if core else b""))
+            marks = word[len(core):] if core else b""
+            # The vocabulary ignores case, but for special tokens, which hold bars.
+            marked.append((word, core.lower() if core and b"|" not in core else core or word, marks))
         for word, ids in self._ids(recent.unknown({part for _, *parts in marked for part in parts if part})):
             recent.keep(word, ids)
         known = recent.known
         for word, core, marks in marked:
-            if marks:
-                recent.keep(word, known[core] + known[marks])
+            if marks or core != word:
+                recent.keep(word, known[core] + known[marks] if marks else known[core])
         for words, f, gap in zip(split, found, gaps):
             for i in gap:
                 f[i] = known[words[i]]

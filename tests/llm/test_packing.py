@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 from larder.llm import packing
 
 ODD_TEXTS = [None, "", " \n", "One, two; THREE!", "don't (stop)... it's", "<|endoftext|> a<|endoftext|>b", "é é ΑΣ. İx",
-             "中文字" * 3000, "x" * 5000, "a" + " " * 20_000 + "b", "tab\tand\x1cfile　wide", "same, same, same,"]
+             "中文字" * 3000, "x" * 5000, "a" + " " * 20_000 + "b", "tab\tand\x1cfile　wide", "same, same, same,",
+             "Same SAME, <|ENDOFTEXT|> ÉTÉ Été. <|EndOfText|>x"]
 
 
 @pytest.fixture(scope="module")
