@@ -4,17 +4,19 @@ Every source is a queue of documents in shuffled order, repeated as often as
 its target needs. A document leaves its queue at a virtual finish time: the
 words its source has served up to and with it, divided by the source's
 target. Taking documents of all sources by finish time serves each source
-in proportion to its target, and the mix ends where it reaches its budget.
+in proportion to its target. As the targets add up to the budget, the mix
+reaches it at time 1, where every source has had its target. A document being
+served at that moment is taken if that brings its source nearer its target.
 
-Running totals over the shuffled order and over finish time are built from
-sums of ranges, so no source and no time span has to fit into one task.
+Running totals over the shuffled order are built from sums of ranges, so no
+source has to fit into one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from larder.llm.words import row_key, stored, word_count
 
@@ -62,8 +64,10 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
              seed: int = 17) -> DataFrame:
     """How many words the mix takes of every row of ``docs``.
 
-    Returns id, size in words, source_size, target, taken and copies, the
-    number of times the whole text is taken. Null texts and texts without
+    Returns id, size in words, source_size, target, taken, copies (the number
+    of times the whole text is taken) and finish, the time at which the first
+    copy is served, by which the rows are sorted. A source misses its target
+    by at most half of its longest document. Null texts and texts without
     words have size 0 and take nothing. Rows without a source form a source,
     the last. The order depends on ids, sizes and ``seed`` alone, so reruns
     agree.
@@ -86,44 +90,15 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source"
                         .withColumn("served", F.col("served") + F.sum("size").over(within))
                         .drop("stretch", "source"), "queues")
 
-    def finish(copy: Column) -> Column:
-        return (copy * F.col("source_size") + F.col("served")) / F.col("target")
-
-    copies = (queued.filter("size > 0")
-                    .withColumn("copy", F.explode(F.array(*map(F.lit, range(most_repeats)))))
-                    .select("size", finish(F.col("copy")).alias("finish"), "source_rank", "served"))
-    last = _last_taken(copies, queued, budget_share, bits)
-    taken = F.lit(0)
-    if last is not None:
-        cut = F.struct(F.lit(last[0]), F.lit(last[1]), F.lit(last[2]).cast("long"))
-        for copy in range(most_repeats):
-            key = F.struct(finish(F.lit(copy)), F.col("source_rank"), F.col("served"))
-            taken = taken + F.when((F.col("size") > 0) & (key <= cut), 1).otherwise(0)
-    return (queued.withColumn("copies", taken.cast("int"))
+    # Half of a document's words before the target means that taking it ends nearer the target than leaving it.
+    middle = F.col("served") - F.col("size") / 2
+    taken = sum((F.when(copy * F.col("source_size") + middle <= F.col("target"), 1).otherwise(0)
+                 for copy in range(most_repeats)), F.lit(0))
+    return (queued.withColumn("copies", F.when(F.col("size") > 0, taken).otherwise(0).cast("int"))
+                  .withColumn("finish", F.when(F.col("copies") > 0, F.col("served") / F.col("target")))
+                  .orderBy(F.asc_nulls_last("finish"), "source_rank", "served", "id")
                   .select(F.col("id").alias(id_col), "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
-                          (F.col("size") * F.col("copies")).alias("taken"), "copies"))
-
-
-def _last_taken(copies: DataFrame, queued: DataFrame, budget_share: float, bits: int) -> tuple | None:
-    """(finish, source_rank, served) of the last document within the budget.
-
-    Finish times are cut into equal spans; sums of spans show in which one
-    the budget ends, and only that one is put in order.
-    """
-    budget = budget_share * (queued.agg(F.sum("size")).first()[0] or 0)
-    spans = copies.withColumn("span", F.floor(F.col("finish") * (1 << bits)))
-    sums = spans.groupBy("span").agg(F.sum("size").alias("words"))
-    ends = sums.withColumn("before", F.coalesce(F.sum("words").over(_before("span")), F.lit(0)))
-    crossed = ends.filter(F.col("before") + F.col("words") > budget).agg(F.min_by(F.struct("span", "before"), "span")).first()[0]
-    order = ("finish", "source_rank", "served")
-    if crossed is None:
-        return copies.agg(F.max(F.struct(*order))).first()[0]
-    total = F.sum("size").over(Window.partitionBy("span").orderBy(*order))
-    inside = (spans.filter(F.col("span") == crossed["span"]).withColumn("total", total + crossed["before"])
-                   .filter(F.col("total") <= budget).agg(F.max(F.struct(*order))).first()[0])
-    if inside is not None:
-        return inside
-    return spans.filter(F.col("span") < crossed["span"]).agg(F.max(F.struct(*order))).first()[0]
+                          (F.col("size") * F.col("copies")).alias("taken"), "copies", "finish"))
 
 
 def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",

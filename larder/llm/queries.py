@@ -38,7 +38,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources to target weights takes of each document."""
-    return mixing.plan_mix(read_table(spark, data_dir, "documents")).drop("copies")
+    return mixing.plan_mix(read_table(spark, data_dir, "documents")).drop("copies", "finish")
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
