@@ -10,6 +10,7 @@ holds most of its bytes, the earlier one if two hold equally many.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, functions as F
 
-from larder.llm.words import to_bytes
+from larder.llm.words import to_bytes, valid_text
 
 # How byte-level vocabularies of this family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,19 +30,42 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
+# The splitting pattern tries every end of a run of white space, and its engine
+# gives up on runs of a million. Longer ones than this are cut out beforehand.
+_LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
+
+def _split_long_blanks(text: str) -> Iterator[tuple[str, bool]]:
+    """(part, whether it is one run of white space) where the pattern splits anyway.
+
+    The pattern takes such a run whole at the end of a text and otherwise
+    leaves its last character to what follows.
+    """
+    at = 0
+    for run in _LONG_BLANK.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        yield text[at:run.start()], False
+        yield text[run.start():stop], True
+        at = stop
+    yield text[at:], False
+
+
 class SpanEncoder:
     """A byte-level encoder that also gives each token's span of bytes."""
 
     def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.unsplit = tiktoken.Encoding("whole", pat_str=r"\s+", mergeable_ranks=table, special_tokens={})
         self.sizes = np.zeros(max(table.values()) + 1, np.int64)
         for token, rank in table.items():
             self.sizes[rank] = len(token)
 
     def ends(self, text: str) -> np.ndarray:
         """Byte position behind each token of the text."""
-        return np.cumsum(self.sizes[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        tokens = [self.unsplit.encode_to_numpy(part, disallowed_special=()) if blank
+                  else self.encoding.encode_to_numpy(part, disallowed_special=()) for part, blank in _split_long_blanks(text)]
+        return np.cumsum(self.sizes[np.concatenate(tokens)])
 
 
 def allot(token_ends: np.ndarray, section_ends: np.ndarray) -> np.ndarray:
@@ -89,7 +113,7 @@ def section_token_counts(docs: DataFrame, ranks: bytes, id_col: str = "doc_id",
                      *[pa.array(np.concatenate([np.zeros(0, np.int64), *c]).astype(np.int64)) for c in (section, begins, ends, counts)]],
                     ["id", "section", "start", "stop", "n_tokens"])
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    slim = docs.select(F.col(id_col).alias("id"), valid_text(F.col(text_col)).alias("text"))
     id_type = slim.schema["id"].dataType.simpleString()
     return slim.mapInArrow(run, f"id {id_type}, section bigint, start bigint, stop bigint, n_tokens bigint"
                            ).withColumnRenamed("id", id_col)

@@ -124,11 +124,13 @@ def top_by_product(vectors: DataFrame, queries: DataFrame, k: int = 20, shard_ro
     Both tables have the columns id (bigint) and vector (array of whole
     numbers as double). Returns query_id, rank from 1, vec_id and score; ties
     go to the smaller id, and rows with the query's own id do not count. Rows
-    with a null id take no part. Queries and vectors meet in blocks, so
-    memory does not grow with either table.
+    with a null id take no part. Of several queries with one id, the one
+    whose vector is smallest, component by component, is answered; repeated
+    ``vectors`` each count. Queries and vectors meet in blocks, so memory does
+    not grow with either table.
     """
     vectors = stored(vectors.filter("id is not null").select("id", "vector"), "vectors")
-    queries = stored(queries.filter("id is not null").select("id", "vector"), "queries")
+    queries = stored(queries.filter("id is not null").groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     shards, blocks = parts_for(vectors.count(), shard_rows), parts_for(queries.count(), query_rows)
     sharded = vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
     blocked = queries.withColumn("block", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(blocks)).cast("int"))

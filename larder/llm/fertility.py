@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.pieces import SPACE, PieceCodec
-from larder.llm.words import row_key, stored, tidy, to_bytes
+from larder.llm.words import row_key, stored, tidy, to_bytes, valid_text
 
 _WHITE = b" \t\n\r\x0b\x0c"
 _SYMBOLS = b"#*$%&|<>"
@@ -120,7 +120,7 @@ def measure(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str
                                              ["id", "lang", *_COUNTS, *_MEASURES])
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"),
-                       F.col(text_col).alias("text"))
+                       valid_text(F.col(text_col)).alias("text"))
     schema = ", ".join([f"id {slim.schema['id'].dataType.simpleString()}", "lang string",
                         *[f"{c} bigint" for c in _COUNTS], *[f"{c} double" for c in _MEASURES]])
     return slim.mapInArrow(tidy(run), schema)

@@ -25,7 +25,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from larder.llm.words import parts_for, stored, tidy, to_bytes
+from larder.llm.words import parts_for, stored, tidy, to_bytes, valid_text
 
 _TOGETHER = 12 << 20      # bytes of text whose tokens are packed together
 _GROUP_BYTES = 10 << 20   # bytes of text behind one group
@@ -279,7 +279,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     texts are scored under a model that has seen them.
     """
     half = F.when(held_out, 2).otherwise(F.pmod(F.xxhash64(F.col(id_col), F.lit(9)), F.lit(2))).cast("tinyint")
-    slim = docs.select(F.col(id_col).alias("id"), half.alias("half"), F.col(text_col).alias("text"))
+    slim = docs.select(F.col(id_col).alias("id"), half.alias("half"), valid_text(F.col(text_col)).alias("text"))
     total_bytes = slim.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     lots = _with_totals(slim, parts_for(total_bytes, _GROUP_BYTES))
     n0, n1, vocabulary = lots.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n0", "n1", "known")]).first()

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from larder.llm.suffixsort import SubstringHash, same_bytes, sort_suffixes
-from larder.llm.words import parts_for, tidy, tidy_group, to_bytes
+from larder.llm.words import parts_for, tidy, tidy_group, to_bytes, valid_text
 
 _KEY = 12
 _BLOCK = 1 << 19           # bytes hashed at a time
@@ -352,9 +352,9 @@ def _with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> Dat
     unique = ids.filter("id is not null and count > 1").isEmpty()
     mark = F.lit(0).cast("bigint") if unique else F.xxhash64(F.col(text_col))
     same_row = ["id"] if unique else ["id", "mark"]
-    slim = docs.select(key.alias("id"), mark.alias("mark"), F.col(text_col).alias("text"))
+    slim = docs.select(key.alias("id"), mark.alias("mark"), valid_text(F.col(text_col)).alias("text"))
     spans = removed_spans(slim, length).groupBy(*same_row).agg(F.collect_list("span").alias("spans"))
-    text = F.arrow_udf(_pressed, "binary")(F.col(text_col))
+    text = F.arrow_udf(_pressed, "binary")(valid_text(F.col(text_col)))
     whole = docs.select(key.alias("id"), mark.alias("mark"), text.alias("text"), F.struct("*").dropFields(text_col).alias("doc"))
     return whole.join(spans, same_row, "left").select("text", "doc", "spans")
 

@@ -5,8 +5,9 @@ the piece they would form, and always merges the best pair, the leftmost
 among equals. A word and the space marks in front of it are encoded
 together: no piece of such a vocabulary continues past a word into the next
 space mark, so words never influence each other and repeated words are
-encoded once per task. Every word's ids and decoded text are compared with
-the sentencepiece library, batch by batch, before they are used.
+encoded once per task. Every word's ids are compared with those of the
+sentencepiece library, batch by batch, before they are used, and the library
+decodes them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import StringType
 
-from larder.llm.words import tidy
+from larder.llm.words import tidy, valid_text
 
 SPACE = "▁"
 _CHUNK = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -41,7 +43,7 @@ def read_model(path: str) -> bytes:
 
 
 class PieceCodec:
-    """Encoder and decoder for one vocabulary, built from its file's content."""
+    """Encoder for one vocabulary, built from its file's content, beside the library that decodes."""
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -111,13 +113,9 @@ class PieceCodec:
                     heappush(agenda, (rank(joined, _NEVER), a, b, len(joined)))
         return [s for s in symbols if s is not None]
 
-    def decode_chunk(self, ids: list[int]) -> str:
-        """Text of one word's ids; space marks become spaces."""
-        if self.byte_ids.isdisjoint(ids):
-            return "".join([self.text_of[i] for i in ids]).replace(SPACE, " ")
-        raw = b"".join([bytes([int(self.text_of[i][3:5], 16)]) if i in self.byte_ids
-                        else self.text_of[i].replace(SPACE, " ").encode("utf-8") for i in ids])
-        return raw.decode("utf-8", "replace")
+    def decode(self, ids: list[list[int]]) -> list[str]:
+        """Text of every list of ids, without the space that the encoder puts in front."""
+        return self.library.decode(ids, num_threads=1) if ids else []
 
     def encode_checked(self, chunks: list[str]) -> list[list[int]]:
         """Ids of every chunk, compared with the library in one batch.
@@ -159,9 +157,7 @@ def decode_documents(encoded: DataFrame, model: bytes, id_col: str = "doc_id", i
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = PieceCodec(model)
         for batch in batches:
-            texts = [codec.decode_chunk(ids.as_py() or []) for ids in batch.column(1)]
-            # The first space mark was put in front of the text by the encoder.
-            texts = [t[1:] if t.startswith(" ") else t for t in texts]
+            texts = codec.decode([ids or [] for ids in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["id", "text"])
 
     return _mapped(encoded, run, id_col, ids_col, "text string")
@@ -193,7 +189,9 @@ def encoding_digests(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
 
 
 def _mapped(docs: DataFrame, run, id_col: str, value_col: str, columns: str) -> DataFrame:
-    slim = docs.select(F.col(id_col).alias("id"), F.col(value_col).alias("value"))
+    value = F.col(value_col)
+    is_text = isinstance(docs.schema[value_col].dataType, StringType)
+    slim = docs.select(F.col(id_col).alias("id"), (valid_text(value) if is_text else value).alias("value"))
     id_type = slim.schema["id"].dataType.simpleString()
     return slim.mapInArrow(tidy(run), f"id {id_type}, {columns}").withColumnRenamed("id", id_col)
 
@@ -213,7 +211,8 @@ def _encoded(batches: Iterator[pa.RecordBatch], model: bytes, form: Callable, ro
             new = set().union(*split).difference(known)
             known.update((c, older[c]) for c in new.intersection(older))
             fresh = list(new.difference(older))
-            for chunk, ids in zip(fresh, codec.encode_checked(fresh)):
-                known[chunk] = form(ids), codec.decode_chunk(ids)
+            encoded = codec.encode_checked(fresh)
+            for chunk, ids, decoded in zip(fresh, encoded, codec.decode(encoded)):
+                known[chunk] = form(ids), " " + decoded
                 held += len(chunk)
             yield part.column(0), ([known[c] for c in chunks] for chunks in split)

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.words import row_key, stored, to_bytes
+from larder.llm.words import row_key, stored, to_bytes, valid_text
 
 _BLOCK = 1 << 16
 
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             prints = pa.array((simhash(t.as_py(), shingle, seed) for t in batch.column(1)), pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["id", "fingerprint"])
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    slim = docs.select(F.col(id_col).alias("id"), valid_text(F.col(text_col)).alias("text"))
     id_type = slim.schema["id"].dataType.simpleString()
     return slim.mapInArrow(run, f"id {id_type}, fingerprint bigint")
 

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, functions as F
 
-from larder.llm.words import stored, to_bytes
+from larder.llm.words import stored, to_bytes, valid_text
 
 # Common insults in English, French, German and Spanish.
 INSULTS = ("idiot", "moron", "stupid", "loser", "pathetic", "worthless", "disgusting", "scum", "trash", "clown",
@@ -112,7 +112,7 @@ def text_features(docs: DataFrame, lexicon: list[bytes], id_col: str = "doc_id",
             columns = np.array(rows, float).reshape(len(rows), len(FEATURES)).T
             yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, columns)], ["id", *FEATURES])
 
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    slim = docs.select(F.col(id_col).alias("id"), valid_text(F.col(text_col)).alias("text"))
     id_type = slim.schema["id"].dataType.simpleString()
     return slim.mapInArrow(run, f"id {id_type}, " + ", ".join(f"{f} double" for f in FEATURES))
 
@@ -133,15 +133,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     ``labels`` holds the rows to learn from; those with a null label, or
     without a text, are left out. The classifier is fitted on at most
     ``sample_rows`` of them, chosen by a hash of the id; a quarter of these
-    fits the calibration curve. Without labels of both kinds nothing can be
+    fits the calibration curve. An id with both labels counts as toxic. Without labels of both kinds nothing can be
     learned and every score is 0. Empty and null texts are scored like others.
     """
     turn = F.xxhash64(F.col(id_col), F.lit(3))
     chosen = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
                     .select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("label"), turn.alias("turn"))
-                    .dropDuplicates(["_id"]).orderBy("turn").limit(sample_rows))
+                    .groupBy("_id", "turn").agg(F.max("label").alias("label")).orderBy("turn").limit(sample_rows))
     chosen = stored(chosen, "labelled")
-    slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    slim = docs.select(F.col(id_col).alias("id"), valid_text(F.col(text_col)).alias("text"))
     texts = slim.join(F.broadcast(chosen), F.col("id") == F.col("_id")).select("text", F.col("label").cast("int"))
     lexicon = sorted({s.encode() for s in INSULTS} | set(_lexicon_of(texts)))
     rows = stored(text_features(docs, lexicon, id_col, text_col), "features")

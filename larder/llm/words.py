@@ -21,6 +21,11 @@ def to_bytes(text: str | None) -> bytes:
     return text.encode("utf-8", "surrogatepass") if text else b""
 
 
+def valid_text(text: Column) -> Column:
+    """The text with bytes that are not UTF-8 replaced by U+FFFD; workers can read no other text."""
+    return F.make_valid_utf8(text)
+
+
 def word_count(text: Column) -> Column:
     """Number of words of a text column; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")

@@ -9,6 +9,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -163,6 +164,27 @@ def test_mix_follows_targets(spark, odd_docs, none_docs):
     assert mixing.plan_mix(none_docs).count() == 0
 
 
+def test_mix_serves_like_plain_queues(spark):
+    """Few and long documents: every source ends as near its target as whole documents allow."""
+    rng = random.Random(11)
+    rows = [(i, "w " * rng.choice([1, 7, 30, 400]), rng.choice("aabbbcd")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    turns = dict(docs.select("doc_id", F.shiftrightunsigned(F.xxhash64(F.lit(17), "doc_id"), 2)).collect())
+    plan = {r.doc_id: r for r in mixing.plan_mix(docs).collect()}
+    for source in "abcd":
+        queue = sorted((i for i, _, s in rows if s == source), key=turns.get)
+        served, taken = 0, Counter()
+        for i in queue * 2:
+            size, target = plan[i].size, plan[i].target
+            if abs(served + size - target) <= abs(served - target):
+                taken[i] += size
+            served += size
+        assert {i: plan[i].taken for i in queue} == {i: taken[i] for i in queue}
+        assert abs(sum(taken.values()) - plan[queue[0]].target) <= max(plan[i].size for i in queue) / 2
+    finishes = [r.finish for r in mixing.plan_mix(docs).collect() if r.finish is not None]
+    assert finishes == sorted(finishes)
+
+
 def test_pieces_equal_the_library(spark, odd_docs, odd_texts, none_docs, model):
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     digest = lambda s: hashlib.sha256(s.encode()).hexdigest()
@@ -293,6 +315,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert [r[0] for r in odd.select(balltree.usable(F.col("v"))).collect()] == [False] * 4 + [True]
 
 
+def test_queries_with_one_id_are_answered_once(spark):
+    rows = [(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [5.0, 1.0]), (2, [1.0, 7.0])]
+    vectors = spark.createDataFrame(rows, "id long, vector array<double>")
+    found = balltree.top_by_product(vectors, vectors.filter("id = 0"), 20).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 2, 7), (0, 2, 1, 1)]
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, none_docs):
     rng = random.Random(7)
     rows = []
@@ -323,6 +352,29 @@ def test_token_counts_add_up(odd_docs, odd_texts, none_docs):
     assert attribution.section_token_counts(none_docs, ranks).count() == 0
 
 
+def test_long_blanks_give_the_tokens_of_the_whole_text(monkeypatch):
+    encoder = attribution.SpanEncoder(attribution.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    assert encoder.ends("a" + " " * 1_500_000 + "b" + "\n" * 1_200_000)[-1] == 2_700_002
+    monkeypatch.setattr(attribution, "_LONG_BLANK", re.compile(r"[^\S\x1c-\x1f]{3,}"))
+    rng = random.Random(12)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b1", "!", "'s", " ", "  ", "\n", "\t", "\u3000", "\x1c", "\x85"]) for _ in range(25))
+        whole = encoder.sizes[encoder.encoding.encode_ordinary(text)].cumsum()
+        assert encoder.ends(text).tolist() == whole.tolist()
+
+
+def test_texts_that_are_not_utf8_are_read_with_replacement_marks(spark, model):
+    """Bytes corrupted on purpose for the test."""
+    broken = spark.range(1).select(F.col("id").alias("doc_id"), F.lit("en").alias("lang"),
+                                   F.expr("cast(X'616263FF2064C3' as string)").alias("text"))
+    mended = broken.withColumn("text", F.lit("abc\ufffd d\ufffd"))
+    ranks = attribution.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    for job in (simhash.fingerprints, passages.repeated_passages, lambda d: pieces.encoding_digests(d, model),
+                lambda d: fertility.measure(d, model), lambda d: attribution.section_token_counts(d, ranks),
+                lambda d: toxicity.text_features(d, [b"abc"]), lambda d: language.score_texts(d, F.lit(False))):
+        assert job(broken).collect() == job(mended).collect()
+
+
 def test_roles_are_recovered(spark):
     """Chat turns made up for the test; one mark is missing."""
     state = {s: i for i, s in enumerate(transcripts.STATES)}
