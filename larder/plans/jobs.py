@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from larder import schemas
 from larder.config import ModelConfig
 from larder.operators import approx, backtest, balance as bal, contingency, contracts as con, demand as dem, forecast as fc, loading as load
-from larder.operators import meals as mea, quality, reconcile, reports as rep, risklog, riskviews as rv, sites, weekly
+from larder.operators import kitchens, meals as mea, quality, reconcile, reports as rep, risklog, riskviews as rv, sites, weekly
 from larder.plans.inputs import Inputs
 from larder.operators.common import materialize
 from larder.session import scratch_path
@@ -461,6 +461,18 @@ def supplier_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.supplier_merge_candidates(Inputs(spark, data_dir).stored_contracts)
 
 
+def unreported_meals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaps of school days without a meal record, per school."""
+    inp = Inputs(spark, data_dir)
+    return kitchens.unreported_meals(materialize(inp.stored_meals), inp.schools)
+
+
+def ingredient_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered against needed ingredients per school and week."""
+    inp = Inputs(spark, data_dir)
+    return kitchens.ingredient_stock_cover(inp.table("deliveries"), inp.stored_meals, inp.table("menu_recipe"), inp.schools)
+
+
 # --------------------------------------------------------------------- runs
 
 def new_run_store(spark: SparkSession, data_dir: str) -> TableStore:
