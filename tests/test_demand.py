@@ -6,11 +6,13 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from larder.config import ModelConfig
 from larder.operators import demand as dem
 from larder.operators import forecast as fc
+from larder.operators.common import keep_rows
 
 D = dt.date
 
@@ -106,3 +108,17 @@ def test_forest_stays_in_target_range_and_beats_the_mean(spark):
     assert rmse <= base
     comparison = {r["model"]: r for r in models.comparison.collect()}
     assert sum(r["best"] for r in comparison.values()) == 1
+
+
+def test_forest_is_fitted_in_parts_that_share_all_trees(spark):
+    rows = [(float(i % 7), float(i % 7) * 3) for i in range(200)]
+    df = spark.createDataFrame(rows, "lag_1 double, y double")
+
+    class OneFeature(ModelConfig):
+        features = ("lag_1",)
+    cfg = OneFeature(forest_trees=fc.TREES_PER_FIT + 5, forest_depth=4)
+    parts = fc.fit_forest(df, cfg, "y")
+    assert [p.getNumTrees for p in parts] == [fc.TREES_PER_FIT, 5]
+    first = fc.score_forest(parts, df.limit(1), cfg.features).first()
+    each = [t.predict(Vectors.dense(first["lag_1"])) for p in parts for t in p.trees]
+    assert first["_raw"] == pytest.approx(sum(each) / len(each))
