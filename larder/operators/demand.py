@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
 from larder.config import ModelConfig
 from larder.functions import day_of_week, strip_text
 from larder.functions import sql_text as _q
-from larder.operators.common import require_rows
+from larder.operators.common import keep_rows, materialize, require_rows
 from larder.operators.meals import MEAL_STAGE_CTE
 
 SERIES = ("school_id", "ingredient_id")
+MEALS_PER_PARTITION = 40_000
 
 
 def usable_recipes(menu_recipe: DataFrame) -> DataFrame:
@@ -36,16 +38,23 @@ def ingredient_demand(clean_meals: DataFrame, menu_recipe: DataFrame, schools: D
     ingredient: the largest headcount over its menus and the sum of
     headcount x qty_per_meal. Schools resolve by exact name; unknown ones
     drop out. Fails when no meal matches a recipe.
+
+    Meals are partitioned by school before recipes multiply them, so neither
+    the daily sums nor windows over a school's series move the longer rows.
+    The number of partitions follows the meals, which are counted first: pass
+    rows that are already kept.
     """
-    lines = clean_meals.select("school_name", "meal_date", "menu_type", "actual_meal_cnt").join(
-        usable_recipes(menu_recipe), "menu_type")
+    meals = clean_meals.select("school_name", "meal_date", "menu_type", "actual_meal_cnt")
+    recipes = usable_recipes(menu_recipe)
     if check_nonempty:
-        require_rows(lines, "ingredient demand: no meal matches a recipe")
-    daily = lines.groupBy("school_name", "meal_date", "ingredient_id").agg(
+        require_rows(meals.join(recipes, "menu_type"), "ingredient demand: no meal matches a recipe")
+    parts = max(1, math.ceil(meals.count() / MEALS_PER_PARTITION))
+    served = meals.join(schools.select("school_name", "school_id", "student_cnt"), "school_name").drop("school_name")
+    daily = served.repartition(parts, "school_id").join(recipes, "menu_type").groupBy(
+        "school_id", "student_cnt", "meal_date", "ingredient_id").agg(
         F.max("actual_meal_cnt").alias("actual_meal_cnt"),
         F.sum(F.col("actual_meal_cnt").cast("decimal(10,0)") * F.col("qty_per_meal")).alias("_demand"))
-    ids = schools.select("school_name", "school_id", "student_cnt")
-    return daily.join(ids, "school_name").select(
+    return daily.select(
         "school_id", "ingredient_id", F.col("meal_date").alias("base_date"), "actual_meal_cnt",
         "student_cnt", F.col("_demand").cast("double").alias("estimated_demand"),
         F.month("meal_date").alias("month"), day_of_week("meal_date").alias("day_of_week"))
@@ -70,14 +79,12 @@ def demand_features(demand: DataFrame, cfg: ModelConfig = ModelConfig()) -> Data
     return out.dropna(subset=list(lags))
 
 
-def split_dates(features: DataFrame, ratio: float = 0.8) -> tuple[dt.date, dt.date, int]:
-    """(train_end, test_start, n) at ``ratio`` of the distinct dates.
+def _rows_per_date(features: DataFrame) -> DataFrame:
+    """Feature rows of every date, counted in one pass over the features."""
+    return materialize(features.groupBy("base_date").agg(F.count(F.lit(1)).alias("rows")))
 
-    With n distinct dates ascending, train ends at index
-    max(0, min(floor(n x ratio) - 1, n - 2)). The distinct dates are few
-    (one per calendar day), so numbering them needs no partitioning.
-    """
-    dates = features.select("base_date").distinct()
+
+def _split_at(dates: DataFrame, ratio: float) -> tuple[dt.date, dt.date, int]:
     numbered = dates.select("base_date", (F.row_number().over(Window.orderBy("base_date")) - 1).alias("i"))
     n = dates.count()
     if n < 2:
@@ -87,6 +94,16 @@ def split_dates(features: DataFrame, ratio: float = 0.8) -> tuple[dt.date, dt.da
     return picked[i], picked[i + 1], n
 
 
+def split_dates(features: DataFrame, ratio: float = 0.8) -> tuple[dt.date, dt.date, int]:
+    """(train_end, test_start, n) at ``ratio`` of the distinct dates.
+
+    With n distinct dates ascending, train ends at index
+    max(0, min(floor(n x ratio) - 1, n - 2)). The distinct dates are few
+    (one per calendar day), so numbering them needs no partitioning.
+    """
+    return _split_at(_rows_per_date(features), ratio)
+
+
 def split_by_dates(features: DataFrame, train_end: dt.date, test_start: dt.date) -> tuple[DataFrame, DataFrame]:
     """Train rows are dated <= train_end, test rows >= test_start."""
     train = features.filter(F.col("base_date") <= F.lit(train_end))
@@ -96,10 +113,11 @@ def split_by_dates(features: DataFrame, train_end: dt.date, test_start: dt.date)
 
 def train_test_split_dates(features: DataFrame, ratio: float = 0.8) -> DataFrame:
     """One row describing the ratio split: dates and row counts."""
-    train_end, test_start, n = split_dates(features, ratio)
-    counts = features.agg(
-        F.count_if(F.col("base_date") <= F.lit(train_end)).cast("long").alias("train_rows"),
-        F.count_if(F.col("base_date") >= F.lit(test_start)).cast("long").alias("test_rows"))
+    dates = _rows_per_date(features)
+    train_end, test_start, n = _split_at(dates, ratio)
+    counts = dates.agg(
+        F.sum(F.when(F.col("base_date") <= F.lit(train_end), F.col("rows"))).alias("train_rows"),
+        F.sum(F.when(F.col("base_date") >= F.lit(test_start), F.col("rows"))).alias("test_rows"))
     return counts.select(F.lit(n).cast("long").alias("n_dates"), F.lit(train_end).alias("train_end"),
                          F.lit(test_start).alias("test_start"), "train_rows", "test_rows")
 
@@ -109,10 +127,10 @@ def manual_date_split(features: DataFrame, train_end: dt.date, test_start: dt.da
 
     Overlapping dates put a row in both splits; a gap leaves it in neither.
     """
-    train, test = split_by_dates(features, train_end, test_start)
+    key = [*SERIES, "base_date"]
+    train, test = split_by_dates(keep_rows(features.select(*key)), train_end, test_start)
     if train.isEmpty() or test.isEmpty():
         raise ValueError("manual split: the train or test split is empty")
-    key = [*SERIES, "base_date"]
     return (train.select(*key, F.lit("train").alias("split"))
                  .unionByName(test.select(*key, F.lit("test").alias("split"))))
 

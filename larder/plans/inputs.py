@@ -16,6 +16,7 @@ from larder.operators import balance as bal
 from larder.operators import contracts as con
 from larder.operators import loading as load
 from larder.operators import meals as mea
+from larder.operators.common import keep_rows
 from larder.sources.tables import read_table
 
 
@@ -55,6 +56,11 @@ class Inputs:
     def clean_meals(self) -> DataFrame:
         return mea.clean_meal_feed(self.meal_feed, check_nonempty=False)
 
+    @cached_property
+    def served_meals(self) -> DataFrame:
+        """What demand needs of the cleaned meals, kept: several steps read them."""
+        return keep_rows(self.clean_meals.select("school_name", "meal_date", "menu_type", "actual_meal_cnt"))
+
     @cached_property
     def clean_contracts(self) -> DataFrame:
         return con.clean_contract_feed(self.contract_feed, check_nonempty=False)

@@ -110,6 +110,42 @@ def test_forest_stays_in_target_range_and_beats_the_mean(spark):
     assert sum(r["best"] for r in comparison.values()) == 1
 
 
+def _counted(df, read):
+    """The rows of ``df``, each added to ``read`` when taken."""
+    def count(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+    return df.mapInPandas(count, df.schema)
+
+
+def test_ratio_split_reads_the_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    row = dem.train_test_split_dates(_counted(_series(spark, 10), read)).first()
+    assert (row["n_dates"], row["train_rows"], row["test_rows"]) == (10, 8, 2)
+    assert read.value == 10
+
+
+def test_manual_split_reads_the_features_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    rows = dem.manual_date_split(_counted(_series(spark, 10), read), D(2024, 3, 10), D(2024, 3, 10)).collect()
+    assert sorted(r["split"] for r in rows) == ["test"] * 8 + ["train"] * 3
+    assert read.value == 10
+
+
+def test_features_move_meals_between_tasks_once(spark, monkeypatch):
+    monkeypatch.setattr(dem, "MEALS_PER_PARTITION", 2)
+    meals = keep_rows(spark.createDataFrame([("가초등학교", D(2024, 3, n), 100, "중식") for n in range(4, 9)],
+                                            "school_name string, meal_date date, actual_meal_cnt int, menu_type string"))
+    recipes = keep_rows(spark.createDataFrame([("중식", 9, Decimal("0.1500")), ("중식", 8, Decimal("0.2000"))],
+                                              "menu_type string, ingredient_id long, qty_per_meal decimal(8,4)"))
+    schools = keep_rows(spark.createDataFrame([(3, "가초등학교", 640)], "school_id long, school_name string, student_cnt int"))
+    feats = dem.demand_features(dem.ingredient_demand(meals, recipes, schools))
+    plan = feats._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert sorted((r["ingredient_id"], r["lag_1"]) for r in feats.collect()) == [(8, 20.0)] * 2 + [(9, 15.0)] * 2
+
+
 def test_forest_is_fitted_in_parts_that_share_all_trees(spark):
     rows = [(float(i % 7), float(i % 7) * 3) for i in range(200)]
     df = spark.createDataFrame(rows, "lag_1 double, y double")
