@@ -158,3 +158,20 @@ def test_forest_is_fitted_in_parts_that_share_all_trees(spark):
     first = fc.score_forest(parts, df.limit(1), cfg.features).first()
     each = [t.predict(Vectors.dense(first["lag_1"])) for p in parts for t in p.trees]
     assert first["_raw"] == pytest.approx(sum(each) / len(each))
+
+
+def test_forest_reads_training_rows_where_they_lie(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    given, fit = [], fc.RandomForestRegressor.fit
+
+    def seen(model, frame):
+        given.append(frame)
+        return fit(model, frame)
+    monkeypatch.setattr(fc.RandomForestRegressor, "fit", seen)
+
+    class OneFeature(ModelConfig):
+        features = ("lag_1",)
+    in_parts = spark.sparkContext.parallelize([(float(i % 7), float(i)) for i in range(200)], 2 * cores)
+    fc.fit_forest(spark.createDataFrame(in_parts, "lag_1 double, y double"), OneFeature(forest_trees=2, forest_depth=2), "y")
+    assert "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
+    assert given[0].rdd.getNumPartitions() == cores
