@@ -65,15 +65,17 @@ def clean_contract_feed(feed: DataFrame, check_nonempty: bool = True, also: tupl
     The first row in file order supplies src_file, line_no and the columns in ``also``. End dates
     before start dates are kept. Fails when no row survives.
     """
+    require_columns(feed, ("school_name",), "contract feed")
     if check_nonempty:
         # Testing the plain scan stops at the first valid row.
         require_rows(stage_contract_feed(feed).filter(F.col("stage") == "valid"),
                      "contract feed cleaning")
-    staged = stage_contract_feed(feed, also)
+    # Rows without a school can't be valid, and may be alike.
+    staged = stage_contract_feed(feed.filter(F.col("school_name").isNotNull()), also)
     # Invalid rows never share all nine fields with a valid one, but keeping
     # validity inside the aggregate spares a second parse of every value.
     firsts = first_valid_by_order(staged, CONTRACT_KEY, FILE_ORDER, F.col("stage") == "valid",
-                                  keep=[*FILE_ORDER, *also])
+                                  keep=[*FILE_ORDER, *also], rows=feed.count())
     return firsts.select(*CONTRACT_KEY, classify_contract("raw_contract_name").alias("category"),
                          *FILE_ORDER, *also)
 

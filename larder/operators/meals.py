@@ -66,13 +66,16 @@ def clean_meal_feed(feed: DataFrame, check_nonempty: bool = True,
     The surviving row is the first valid one in file order (src_file, then
     line_no) and keeps its src_file and line_no. Fails when no row survives.
     """
+    require_columns(feed, ("school_name", "menu_type"), "meal feed")
     if check_nonempty:
         # A key survives whenever one of its rows is valid, so testing the
         # valid rows stops at the first one instead of running the shuffle.
         require_rows(valid_meal_rows(feed), "meal feed cleaning")
-    staged = stage_meal_feed(feed, waste_max)
+    # Rows without a name can't be valid; they would all meet in few tasks.
+    named = feed.filter(F.col("school_name").isNotNull() & F.col("menu_type").isNotNull())
+    staged = stage_meal_feed(named, waste_max)
     firsts = first_valid_by_order(staged, MEAL_KEY, FILE_ORDER, F.col("stage") == "valid",
-                                  keep=["actual_meal_cnt", "waste_rate", *FILE_ORDER])
+                                  keep=["actual_meal_cnt", "waste_rate", *FILE_ORDER], rows=feed.count())
     return firsts.select(
         "school_name", "meal_date", "actual_meal_cnt", "menu_type", "waste_rate",
         F.month("meal_date").alias("month"), day_of_week("meal_date").alias("day_of_week"),

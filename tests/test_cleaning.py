@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from larder.functions import classify_contract, parse_decimal_amount, parse_flexible_date, strip_text
+from larder.operators import common
 from larder.operators import contracts as con
 from larder.operators import meals as mea
 from larder.operators import sites
@@ -149,3 +150,14 @@ def test_waste_rates_follow_the_scale_of_the_feed(spark):
     rates = lambda **scale: [r["waste_rate"] for r in mea.clean_meal_feed(feed, **scale).orderBy("line_no").collect()]
     assert rates() == [0.5, 1.5, 0.0, 100.0, None]
     assert rates(waste_max=1) == [0.5, 1.0, 0.0, 1.0, None]
+
+
+def test_more_rows_are_cleaned_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PARTITION", 2)
+    meals = spark.createDataFrame([(f"가{n}초", "20240304", "100", "중식", "3", "a.csv", n) for n in range(9)],
+                                  "school_name string, meal_date string, actual_meal_cnt string, menu_type string, "
+                                  "waste_rate string, src_file string, line_no long")
+    clean = mea.clean_meal_feed(meals)
+    assert clean._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert clean.rdd.getNumPartitions() == 5
+    assert clean.count() == 9
