@@ -6,10 +6,11 @@ is decoded strictly with the next encoding (``x-windows-949``, a superset of
 EUC-KR and CP949), and a file that does not decode fails the job.
 
 A quoted field may hold line breaks, so whether a line starts a record depends
-on every quote before it. No task reads a whole file to find out: each input
-split reports how many of its lines have an odd number of quotes, and a prefix
-sum over the splits of a file tells each of them whether it starts inside a
-field. The same sums give exact line numbers.
+on every quote before it. No task reads a whole file to find out: input splits
+are taken in pieces of some thousand lines, each piece reports how many of its
+lines have an odd number of quotes, and a prefix sum over the pieces of a file
+tells each of them whether it starts inside a field. The same sums give exact
+line numbers.
 """
 
 from __future__ import annotations
@@ -22,9 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from larder.config import CSV_ENCODINGS
-from larder.operators.common import collect_bounded, materialize
+from larder.operators.common import collect_bounded, deal_by, materialize
 
-SPLIT = ("_path", "_block")
+LINES_PER_PIECE = 50_000
+PIECE = ("_path", "_block", "_piece")
 
 
 def _raw_lines(spark: SparkSession, paths) -> DataFrame:
@@ -33,23 +35,25 @@ def _raw_lines(spark: SparkSession, paths) -> DataFrame:
     # Below folders named src_file=NAME, that name stands for the file.
     name = F.col("src_file").cast("string") if "src_file" in raw.columns else F.col("_metadata.file_name")
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
+    mid = F.monotonically_increasing_id()
     return raw.select("value", F.col("_metadata.file_path").alias("_path"), name.alias("src_file"),
                       F.col("_metadata.file_block_start").alias("_block"),
-                      F.monotonically_increasing_id().alias("_mid"), (quotes % 2 == 1).alias("_turns"))
+                      mid.alias("_mid"), F.floor(mid / LINES_PER_PIECE).alias("_piece"), (quotes % 2 == 1).alias("_turns"))
 
 
-def _splits(raw: DataFrame) -> DataFrame:
-    """One row per input split: what lies before it in its file, and the file's encoding and header."""
+def _pieces(raw: DataFrame) -> DataFrame:
+    """One row per piece of an input split: what lies before it in its file, and the file's encoding and header."""
     first = F.min_by("value", F.when(F.col("_block") == 0, F.col("_mid")))
-    counted = materialize(raw.groupBy(*SPLIT).agg(
+    counted = materialize(raw.groupBy(*PIECE).agg(
         F.count(F.lit(1)).alias("_n"), F.count_if("_turns").alias("_t"),
-        F.bool_and(F.is_valid_utf8("value")).alias("_valid"), first.alias("_first")))
+        F.bool_and(F.is_valid_utf8("value")).alias("_valid"), F.min("_mid").alias("_from"), first.alias("_first")))
     file = Window.partitionBy("_path")
-    before = file.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    return counted.select(*SPLIT, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
+    before = file.orderBy("_block", "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    header = F.min_by("_first", F.when(F.col("_block") == 0, F.col("_from"))).over(file)
+    return counted.select(*PIECE, "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_lines_before"),
                           F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_turns_before"),
                           (F.sum("_t").over(file) % 2 == 1).alias("_unclosed"),
-                          F.bool_and("_valid").over(file).alias("_utf8"), F.max("_first").over(file).alias("_header"))
+                          F.bool_and("_valid").over(file).alias("_utf8"), header.alias("_header"))
 
 
 def _decoded(text: Column, encodings=CSV_ENCODINGS) -> Column:
@@ -57,18 +61,19 @@ def _decoded(text: Column, encodings=CSV_ENCODINGS) -> Column:
     return F.when(F.col("_utf8"), text).otherwise(F.decode(text.cast("binary"), other))
 
 
-def _records(raw: DataFrame, splits: DataFrame) -> DataFrame:
+def _records(raw: DataFrame, pieces: DataFrame) -> DataFrame:
     """Whole records: (_path, src_file, line_no of its first line, value)."""
-    in_split = Window.partitionBy(*SPLIT).orderBy("_mid")
-    earlier = F.coalesce(F.count_if("_turns").over(in_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    in_piece = Window.partitionBy(*PIECE).orderBy("_mid")
+    earlier = F.coalesce(F.count_if("_turns").over(in_piece.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     # After an odd number of turns a line continues a field. An opening line and
     # all that follow it up to the closing one share half the number of turns.
     turns = F.col("_turns_before") + earlier
     spans = (turns % 2 == 1) | F.col("_turns")
-    line_no = F.col("_lines_before") + F.row_number().over(in_split)
+    line_no = F.col("_lines_before") + F.row_number().over(in_piece)
     text = F.when(F.col("_unclosed"), F.raise_error(F.concat(F.lit("a quoted field is never closed in "), "_path"))
                   ).otherwise(_decoded(F.col("value")))
-    lines = raw.join(splits.drop("_header"), list(SPLIT)).select(
+    dealt = deal_by(raw, pieces.agg(F.sum("_n")).first()[0] or 0, *PIECE)
+    lines = dealt.join(pieces.drop("_header", "_n"), list(PIECE)).select(
         "_path", "src_file", line_no.alias("line_no"), text.alias("value"),
         F.when(spans, F.floor(turns / 2)).otherwise(-line_no).alias("_record"))
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"], "\n")
@@ -100,9 +105,9 @@ def land_csv_files(spark: SparkSession, paths, column_map: dict[str, str] | None
     spark.conf.set(setting, "true")
     try:
         raw = _raw_lines(spark, paths)
-        splits = _splits(raw)
-        records = _records(raw, splits)
-        headers = splits.filter(F.col("_block") == 0).select("_path", _header_names(_decoded(F.col("_header"))).alias("_names"))
+        pieces = _pieces(raw)
+        records = _records(raw, pieces)
+        headers = pieces.filter(F.col("_lines_before") == 0).select("_path", _header_names(_decoded(F.col("_header"))).alias("_names"))
         names = headers.select(F.explode("_names").alias("name"), F.size("_names").alias("width"))
         found = {r["name"]: r["width"] for r in collect_bounded(
             names.groupBy("name").agg(F.max("width").alias("width")).orderBy("name"), "CSV column names")}

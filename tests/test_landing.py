@@ -8,6 +8,7 @@ from pyspark.sql.utils import AnalysisException
 
 from larder.config import MEAL_CSV_COLUMNS
 from larder.session import shared_dir
+from larder.sources import landing
 from larder.sources.landing import land_csv_files
 
 HEADER = " 학교명,급식일자,급식인원수,식사명,잔반율\n"
@@ -89,3 +90,14 @@ def test_many_layouts_and_missing_columns(spark):
     landed = land_csv_files(spark, f"{folder}/*.csv", {"학교명": "school_name", "x1": "one"})
     assert sorted(map(tuple, landed.collect())) == [
         (f"f{i:02}.csv", 2, f"s{i}", "1" if i == 1 else None) for i in range(40)]
+
+
+def test_records_go_on_from_one_piece_of_a_split_to_the_next(spark, monkeypatch):
+    monkeypatch.setattr(landing, "LINES_PER_PIECE", 2)
+    folder = _folder(spark)
+    # Made-up names; one of them goes on over three lines and so over two pieces.
+    with open(f"{folder}/pieces.csv", "w", encoding="utf-8") as f:
+        f.write("학교명,식사명\n가나초,중식\n\"다\n라\n마초\",석식\n바사초,중식\n")
+    landed = land_csv_files(spark, f"{folder}/*.csv", MEAL_CSV_COLUMNS)
+    assert sorted((r["line_no"], r["school_name"], r["menu_type"]) for r in landed.collect()) == [
+        (2, "가나초", "중식"), (3, "다\n라\n마초", "석식"), (6, "바사초", "중식")]
