@@ -436,8 +436,9 @@ def fact_table_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     The rows at fault are written to a folder of this run, with their reasons.
     """
     inp = Inputs(spark, data_dir)
-    tables = {"meal_records": quality.uncleaned_meals(inp.meal_feed, inp.schools),
-              "contracts": quality.uncleaned_contracts(inp.contract_feed, inp.schools, inp.categories)}
+    # Kept: parsing is most of the work, and three steps read the rows.
+    tables = {"meal_records": keep_rows(quality.uncleaned_meals(inp.meal_feed, inp.schools)),
+              "contracts": keep_rows(quality.uncleaned_contracts(inp.contract_feed, inp.schools, inp.categories))}
     out = scratch_path(spark, "broken-rows")
     for name, rows in tables.items():
         quality.broken_rows(name, rows).write.parquet(f"{out}/{name}")

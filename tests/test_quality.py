@@ -5,6 +5,8 @@ from decimal import Decimal
 
 from larder import schemas
 from larder.operators import quality
+from larder.plans import jobs
+from tests.helpers import data_dir
 
 T = dt.datetime(2024, 1, 1)
 
@@ -73,3 +75,8 @@ def test_rules_of_stored_meals_and_contracts(spark):
         ("meal_records", 3, "school_id not null"),
         ("contracts", 2, "contract_amount > 0"), ("contracts", 2, "raw_contract_name at most 255 characters"),
     }
+
+
+def test_fact_rules_parse_the_feeds_once(spark):
+    plan = jobs.fact_table_rules(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "meal_feed.parquet" not in plan and "contract_feed.parquet" not in plan
