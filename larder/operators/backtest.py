@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from larder.config import ModelConfig
 from larder.functions import month_start
-from larder.operators.common import collect_bounded, materialize
+from larder.operators.common import collect_bounded, keep_rows
 from larder.operators.forecast import TARGET, floor_zero
 
 MONTHS_BEFORE_A_TEST = 12
@@ -38,8 +38,9 @@ def demand_backtest(features: DataFrame, cfg: ModelConfig) -> DataFrame:
     takes the value ``cfg.lag_days`` rows back as the prediction. Fails when
     no month can be tested.
     """
-    rows = materialize(features.withColumn("tested", month_start("base_date")))
     names = [*cfg.features, TARGET]
+    rows = keep_rows(features.select(month_start("base_date").alias("tested"),
+                                     *dict.fromkeys([*names, f"lag_{cfg.lag_days}"])))
     k = len(names)
     # Sums around the overall means keep their digits.
     means = rows.agg(*[F.avg(F.col(c).cast("double")) for c in names]).first()
