@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from larder.operators.balance import BALANCE_CTE
+from larder.operators.common import deal_by
 from larder.operators.demand import SERIES, usable_recipes
 
 
@@ -15,9 +16,14 @@ def unreported_meals(meals: DataFrame, schools: DataFrame) -> DataFrame:
     day of a region if more than half of its open schools have a record. A
     region's school days are one list, as long as its calendar, so schools
     meet lists of days and never the records of other schools.
+
+    Records and expected days are dealt out by school, in as many partitions
+    as the records ask for. They are counted first: pass rows that are kept.
     """
-    daily = (meals.groupBy("school_id", "meal_date").agg(F.sum("actual_meal_cnt").alias("served"))
-                  .join(schools.select("school_id", "region"), "school_id"))
+    rows = meals.count()
+    daily = (deal_by(meals.select("school_id", "meal_date", "actual_meal_cnt"), rows, "school_id")
+             .groupBy("school_id", "meal_date").agg(F.sum("actual_meal_cnt").alias("served"))
+             .join(schools.select("school_id", "region"), "school_id"))
     spans = daily.groupBy("region", "school_id").agg(
         F.min("meal_date").alias("opened"), F.max("meal_date").alias("closed"), F.avg("served").alias("usual"))
 
@@ -35,8 +41,9 @@ def unreported_meals(meals: DataFrame, schools: DataFrame) -> DataFrame:
     expected = spans.join(school_days, "region").select("school_id", F.explode(
         F.filter("days", lambda d: d.between(F.col("opened"), F.col("closed")))).alias("day"))
     sent = daily.select("school_id", F.col("meal_date").alias("day"), F.lit(True).alias("sent"))
-    marked = (expected.withColumn("sent", F.lit(False)).unionByName(sent)
-                      .groupBy("school_id", "day").agg(F.max("sent").alias("sent")))
+    # On a school day most open schools have records, so fewer than twice the records are expected.
+    marked = (deal_by(expected.withColumn("sent", F.lit(False)).unionByName(sent), 3 * rows, "school_id")
+              .groupBy("school_id", "day").agg(F.max("sent").alias("sent")))
     # The number of records before a missed day is the same throughout a gap.
     before = Window.partitionBy("school_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     gaps = (marked.withColumn("gap", F.count_if("sent").over(before)).filter(~F.col("sent"))

@@ -465,7 +465,8 @@ def supplier_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreported_meals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps of school days without a meal record, per school."""
     inp = Inputs(spark, data_dir)
-    return kitchens.unreported_meals(materialize(inp.stored_meals), inp.schools)
+    records = keep_rows(inp.stored_meals.select("school_id", "meal_date", "actual_meal_cnt"))
+    return kitchens.unreported_meals(records, inp.schools)
 
 
 def ingredient_stock_cover(spark: SparkSession, data_dir: str) -> DataFrame:

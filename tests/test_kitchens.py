@@ -1,9 +1,10 @@
 """Missing meal records and ingredient stock on rows worked out by hand."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
-from larder.operators import kitchens
+from larder.operators import common, kitchens
 
 D = dt.date
 
@@ -31,3 +32,16 @@ def test_a_deficit_carries_into_the_next_week(spark):
     schools = spark.createDataFrame([(1,)], "school_id long")
     got = kitchens.ingredient_stock_cover(deliveries, meals, recipes, schools).orderBy("week_start").collect()
     assert [tuple(r) for r in got] == [(1, 7, D(2024, 3, 4), 3, 12, -9, 0.25), (1, 7, D(2024, 3, 11), 4, 0, -5, None)]
+
+
+def test_a_task_takes_a_share_of_the_schools_not_a_region(spark, monkeypatch):
+    monkeypatch.setattr(common, "ROWS_PER_PARTITION", 10)
+    days = [D(2024, 3, d) for d in (4, 5, 6, 7, 8)]
+    rows = [(s, d, 10) for s in range(40) for d in days if s or d != days[2]]
+    meals = spark.createDataFrame(rows, "school_id long, meal_date date, actual_meal_cnt int")
+    schools = spark.createDataFrame([(s, "a") for s in range(40)], "school_id long, region string")
+    gaps = kitchens.unreported_meals(meals, schools)
+    assert [tuple(r) for r in gaps.collect()] == [(0, days[2], days[2], 1, 10.0)]
+    plan = gaps._jdf.queryExecution().optimizedPlan().toString()
+    # 199 records in partitions of 10, and three times as many rows where expected days join them.
+    assert "RepartitionByExpression [school_id" in plan and {"20", "60"} <= set(re.findall(r"\], (\d+)", plan))
