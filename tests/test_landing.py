@@ -1,6 +1,7 @@
 """Landing raw CSV files in several encodings, with exact line numbers."""
 
 import os
+import re
 import uuid
 
 import pytest
@@ -101,3 +102,20 @@ def test_records_go_on_from_one_piece_of_a_split_to_the_next(spark, monkeypatch)
     landed = land_csv_files(spark, f"{folder}/*.csv", MEAL_CSV_COLUMNS)
     assert sorted((r["line_no"], r["school_name"], r["menu_type"]) for r in landed.collect()) == [
         (2, "가나초", "중식"), (3, "다\n라\n마초", "석식"), (6, "바사초", "중식")]
+
+
+@pytest.mark.parametrize("lines", [1, 3])
+def test_only_records_shared_by_pieces_are_moved_again(spark, monkeypatch, lines):
+    monkeypatch.setattr(landing, "LINES_PER_PIECE", lines)
+    folder = _folder(spark)
+    # Made-up names over one to seven lines.
+    names = ["\n".join(f"{i}줄{k}" for k in range(i % 7 + 1)) for i in range(30)]
+    with open(f"{folder}/shared.csv", "w", encoding="utf-8") as f:
+        f.write("학교명,식사명\n" + "".join(f'"{n}",중식\n' for n in names))
+    landed = land_csv_files(spark, f"{folder}/*.csv", MEAL_CSV_COLUMNS)
+    starts = [2 + sum(n.count("\n") + 1 for n in names[:i]) for i in range(30)]
+    assert sorted((r["line_no"], r["school_name"]) for r in landed.collect()) == list(zip(starts, names))
+    # Lines that stay in their piece are joined there, without another exchange.
+    query = landed._jdf.queryExecution()
+    assert re.search(r"Aggregate \[_path#\w+, _block#\w+, _piece#\w+, src_file", query.optimizedPlan().toString())
+    assert not re.search(r"Exchange hashpartitioning\(_path#\w+, _block#\w+, _piece#\w+, src_file", query.executedPlan().toString())
