@@ -175,3 +175,20 @@ def test_forest_reads_training_rows_where_they_lie(spark, monkeypatch):
     fc.fit_forest(spark.createDataFrame(in_parts, "lag_1 double, y double"), OneFeature(forest_trees=2, forest_depth=2), "y")
     assert "Exchange" not in given[0]._jdf.queryExecution().executedPlan().toString()
     assert given[0].rdd.getNumPartitions() == cores
+
+
+def test_forest_trains_on_rows_merged_by_bin(spark):
+    rows = spark.range(20_000).select((F.col("id") % 997).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("b"),
+                                      F.lit(5.0).alias("c"), F.col("id").cast("double").alias("y"))
+    merged = fc.merge_by_bin(rows, ("a", "b", "c"), "y", 32)
+    groups, weight, total = merged.agg(F.count_distinct("a", "b", "c"), F.sum("_weight"), F.sum(F.col("y") * F.col("_weight"))).first()
+    assert (groups, merged.count()) == (64, 64 * fc.SHARES_PER_GROUP)
+    assert weight == pytest.approx(20_000)
+    assert total == pytest.approx(sum(range(20_000)))
+
+
+def test_rows_merge_on_the_side_of_the_threshold_where_a_tree_sends_them(spark, monkeypatch):
+    monkeypatch.setattr(fc, "feature_levels", lambda *_: {"a": [0.0, 10.0]})
+    rows = spark.createDataFrame([(4.0, 1.0), (5.0, 3.0), (5.5, 8.0)], "a double, y double")
+    merged = fc.merge_by_bin(rows, ("a",), "y", 2).select("a", "y").distinct().collect()
+    assert sorted(map(tuple, merged)) == [(0.0, 2.0), (10.0, 8.0)]
